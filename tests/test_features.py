@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from basketry.plans import features as pf
+from tests.conftest import data_root
 from tests.oracle import assert_same
 
 CASES = [
@@ -20,6 +23,8 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, query, sql):
-    assert_same(query(spark, sf001), sf001, sql)
+def test_matches_reference_sql(spark, folder, name, query, sql):
+    d = os.path.join(data_root(), folder)
+    assert_same(query(spark, d), d, sql)
