@@ -42,3 +42,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Reliably checkpoint `df`, cutting its lineage so a lost executor replays little."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def work_dir(spark: SparkSession, job: str) -> str:
+    """A fresh output folder for a job run: under `basketry.work.dir` if set, else the checkpoint folder."""
+    import uuid
+    base = spark.conf.get("basketry.work.dir", None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/{job}/{uuid.uuid4().hex}"
