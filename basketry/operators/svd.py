@@ -37,6 +37,9 @@ RANK = 50
 OVERSAMPLE = 10
 N_ITER = 10
 SEED = 42
+# The item basis (items x l doubles) is broadcast to tasks while it stays under this size.
+BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+CELLS_PER_TASK = 2_000_000
 
 
 @dataclass
@@ -147,8 +150,13 @@ def random_test_matrix(ids: DataFrame, width: int, seed: int) -> DataFrame:
 
 
 def fit_svd(cells: DataFrame, k: int = RANK, n_iter: int = N_ITER, oversample: int = OVERSAMPLE,
-            seed: int = SEED) -> SVDModel:
-    """Randomized rank-k SVD of the long score table (user_id, product_id, interaction_score)."""
+            seed: int = SEED, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> SVDModel:
+    """Randomized rank-k SVD of the long score table (user_id, product_id, interaction_score).
+
+    While the item basis fits `broadcast_limit`, each round is two narrow
+    passes over the user-partitioned cells with the basis broadcast;
+    beyond it, every product is a distributed join and grouped sum.
+    """
     spark = cells.sparkSession
     steps = _Steps(spark)
     x = steps.cut(cells.select("user_id", "product_id", F.col("interaction_score").cast("double").alias("x")),
@@ -161,6 +169,8 @@ def fit_svd(cells: DataFrame, k: int = RANK, n_iter: int = N_ITER, oversample: i
     if k == 0:
         empty = spark.createDataFrame([], "id string, factors array<double>")
         return SVDModel(empty.withColumnRenamed("id", "user_id"), empty.withColumnRenamed("id", "product_id"), [], 0)
+    if n_items * width * 8 <= broadcast_limit:
+        return _fit_broadcast(x, steps, k, width, n_iter, seed)
 
     def orth(m: DataFrame) -> DataFrame:
         m = steps.cut(m)
@@ -189,3 +199,106 @@ def _fix_signs(v: DataFrame, k: int) -> DataFrame:
     picks = v.agg(*[F.max_by(F.col("vec")[j], F.abs(F.col("vec")[j])).alias(f"_m{j}") for j in range(k)]).first()
     signs = F.array(*[F.lit(-1.0 if (picks[j] is not None and picks[j] < 0) else 1.0) for j in range(k)])
     return v.select("id", F.zip_with(F.col("vec"), signs, lambda a, s: a * s).alias("vec"))
+
+
+# ----------------------------------------------------------------------------- broadcast item basis
+
+def _partition_cells(pdfs, index: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    pdf = pd.concat(list(pdfs), ignore_index=True) if pdfs else pd.DataFrame()
+    if len(pdf) == 0:
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(0), np.zeros(0, dtype=object)
+    codes, users = pd.factorize(pdf["user_id"])
+    idx = pdf["product_id"].map(index).to_numpy(dtype=np.int64)
+    return codes, idx, pdf["x"].to_numpy(dtype=np.float64), np.asarray(users, dtype=object)
+
+
+def _user_rows(codes, idx, x, n_users, basis) -> np.ndarray:
+    """Y = X B for the users of one partition (one bincount per basis column)."""
+    y = np.zeros((n_users, basis.shape[1]))
+    for j in range(basis.shape[1]):
+        y[:, j] = np.bincount(codes, weights=x * basis[idx, j], minlength=n_users)
+    return y
+
+
+def _gram_pass(b_index, b_basis):
+    def fn(batches):
+        codes, idx, x, users = _partition_cells(list(batches), b_index.value)
+        if len(users) == 0:
+            return
+        y = _user_rows(codes, idx, x, len(users), b_basis.value)
+        yield pd.DataFrame({"g": [(y.T @ y).ravel()]})
+    return fn
+
+
+def _item_pass(b_index, b_basis, b_t, n_items: int):
+    def fn(batches):
+        codes, idx, x, users = _partition_cells(list(batches), b_index.value)
+        if len(users) == 0:
+            return
+        q = _user_rows(codes, idx, x, len(users), b_basis.value) @ b_t.value
+        width = q.shape[1]
+        z = np.zeros((n_items, width))
+        for j in range(width):
+            z[:, j] = np.bincount(idx, weights=x * q[codes, j], minlength=n_items)
+        present = np.unique(idx)
+        yield pd.DataFrame({"i": present.astype(np.int32), "vec": list(z[present])})
+    return fn
+
+
+def _factor_pass(b_index, b_basis):
+    def fn(batches):
+        codes, idx, x, users = _partition_cells(list(batches), b_index.value)
+        if len(users) == 0:
+            return
+        y = _user_rows(codes, idx, x, len(users), b_basis.value)
+        yield pd.DataFrame({"id": users, "vec": list(y)})
+    return fn
+
+
+def _fit_broadcast(x: DataFrame, steps: "_Steps", k: int, width: int, n_iter: int, seed: int) -> SVDModel:
+    spark = x.sparkSession
+    sc = spark.sparkContext
+    ids = sorted(r[0] for r in x.select("product_id").distinct().collect())  # bounded by the size check
+    n_items = len(ids)
+    b_index = sc.broadcast({p: i for i, p in enumerate(ids)})
+    nnz = x.count()
+    parts = max(sc.defaultParallelism, -(-nnz // CELLS_PER_TASK))
+    by_user = x.repartition(parts, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
+    by_user.count()
+    basis = np.random.default_rng(seed).uniform(-1.0, 1.0, (n_items, width))
+    live = []
+    try:
+        z = None
+        for _ in range(n_iter + 1):
+            b_basis = sc.broadcast(basis)
+            grams = by_user.mapInPandas(_gram_pass(b_index, b_basis), "g array<double>").collect()
+            g = sum((np.asarray(r["g"]).reshape(width, width) for r in grams), np.zeros((width, width)))
+            b_t = sc.broadcast(orthonormalizer((g + g.T) / 2.0))
+            rows = (by_user.mapInPandas(_item_pass(b_index, b_basis, b_t, n_items), "i int, vec array<double>")
+                    .groupBy("i").agg(F.array(*[F.sum(F.col("vec")[j]) for j in range(width)]).alias("v"))
+                    .collect())
+            z = np.zeros((n_items, width))
+            for r in rows:
+                z[r["i"]] = np.asarray(r["v"])
+            live += [b_basis, b_t]
+            gz = z.T @ z
+            basis = z @ orthonormalizer((gz + gz.T) / 2.0)
+        lam, w = np.linalg.eigh(z.T @ z)
+        order = np.argsort(lam)[::-1][:k]
+        sigma = np.sqrt(np.clip(lam[order], 0.0, None))
+        v = z @ (w[:, order] * np.where(sigma > 0, 1.0 / np.where(sigma > 0, sigma, 1.0), 0.0))
+        lead = v[np.argmax(np.abs(v), axis=0), np.arange(v.shape[1])]
+        v = v * np.where(lead < 0, -1.0, 1.0)
+        b_v = sc.broadcast(v)
+        live.append(b_v)
+        item_df = spark.createDataFrame([(p, [float(a) for a in v[i]]) for i, p in enumerate(ids)],
+                                        "id string, vec array<double>")
+        items = steps.cut(item_df, force=True)
+        users = steps.cut(by_user.mapInPandas(_factor_pass(b_index, b_v), "id string, vec array<double>"), force=True)
+    finally:
+        by_user.unpersist()
+        for b in live:
+            b.unpersist()
+    return SVDModel(users.select(F.col("id").alias("user_id"), F.col("vec").alias("factors")),
+                    items.select(F.col("id").alias("product_id"), F.col("vec").alias("factors")),
+                    [float(a) for a in sigma], k)
