@@ -182,10 +182,20 @@ def build_content_model(products: DataFrame, lite: bool = False, stop_words: lis
                       if vocab else F.array().cast("array<double>"))
         names += [f"text_{t}" for t in vocab]
         families.update(price=5, rating=5, text=len(vocab))
-    vectors = base.select("product_id", F.concat(*blocks).alias("features"))
+    vectors = _written(base.select("product_id", F.concat(*blocks).alias("features")))
     return ContentModel(vectors, names, families, vocab_df, products)
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """Write a reused intermediate once to the checkpoint folder and read it back."""
+    import uuid
+
+    from basketry.session import checkpoint_dir
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/basketry-content-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def product_vectors(products: DataFrame, stop_words: list[str] | None = None) -> DataFrame:
     return build_content_model(products, lite=False, stop_words=stop_words).vectors
 

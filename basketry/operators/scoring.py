@@ -18,15 +18,17 @@ from __future__ import annotations
 
 import math
 import sys
+import uuid
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.ranking import SCORE_DECIMALS, top_k
+from basketry.session import checkpoint_dir
 
 # The block function runs in Python workers; ship it by value so workers need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -137,14 +139,27 @@ def top_k_scores(queries: DataFrame, items: DataFrame, k: int, *, dim: int, metr
     has_allowed = "allowed" in queries.columns
     if "grp" not in items.columns:
         items = items.withColumn("grp", F.lit(None).cast("string"))
+    spark = queries.sparkSession
     q = queries.select("qid", "vec",
                        (F.col("excl") if has_excl else F.lit(None).cast("array<string>")).alias("excl"),
                        (F.col("allowed") if has_allowed else F.lit(None).cast("array<string>")).alias("allowed"))
     it = items.select("iid", "vec", F.col("grp").cast("string").alias("grp"))
+    # Both sides are computed once: counted for the block sizes, then read by the scoring pass.
+    q = q.persist(StorageLevel.MEMORY_AND_DISK)
+    it = it.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _score(spark, q, it, k, dim, metric, exclude_self, per_group, has_excl, has_allowed,
+                      query_block, item_block)
+    finally:
+        q.unpersist()
+        it.unpersist()
+
+
+def _score(spark, q, it, k, dim, metric, exclude_self, per_group, has_excl, has_allowed, query_block,
+           item_block) -> DataFrame:
     n_q, n_i = q.count(), it.count()
     if n_q == 0 or n_i == 0:
-        return queries.sparkSession.createDataFrame(
-            [], "qid string, grp string, rank int, iid string, score double")
+        return spark.createDataFrame([], "qid string, grp string, rank int, iid string, score double")
     nqb, nib = max(1, math.ceil(n_q / query_block)), max(1, math.ceil(n_i / item_block))
     qb = F.pmod(F.xxhash64("qid"), F.lit(nqb)).cast("int")
     ib = F.pmod(F.xxhash64("iid"), F.lit(nib)).cast("int")
@@ -154,6 +169,10 @@ def top_k_scores(queries: DataFrame, items: DataFrame, k: int, *, dim: int, metr
     schema = "qid string, grp string, iid string, score double"
     winners = (q_rep.groupBy("qb", "ib").cogroup(i_rep.groupBy("qb", "ib"))
                .applyInPandas(fn, schema=schema))
+    # The per-block winners (at most k per query, group and item block) are written once.
+    path = f"{checkpoint_dir(spark).rstrip('/')}/basketry-scores-{uuid.uuid4().hex}"
+    winners.write.parquet(path)
+    winners = spark.read.parquet(path)
     by = ["qid", "grp"] if per_group else ["qid"]
     scored = winners.withColumn("score", F.round("score", SCORE_DECIMALS))
     return top_k(scored, by, [F.desc("score"), F.asc("iid")], k).select("qid", "grp", "rank", "iid", "score")
