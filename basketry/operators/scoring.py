@@ -35,6 +35,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 QUERY_BLOCK = 1024
 ITEM_BLOCK = 4096
+# Items are broadcast to the query tasks while their vectors stay under this size.
+BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
 _Q = Decimal(1).scaleb(-SCORE_DECIMALS)
 
 
@@ -64,13 +66,15 @@ def _unit(m: np.ndarray) -> np.ndarray:
 
 
 def _make_block_fn(k: int, dim: int, metric: str, exclude_self: bool, per_group: bool,
-                   has_excl: bool, has_allowed: bool):
+                   has_excl: bool, has_allowed: bool, presorted: bool = False):
     def fn(qdf: pd.DataFrame, idf: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"qid": pd.Series([], dtype=object), "grp": pd.Series([], dtype=object),
-                              "iid": pd.Series([], dtype=object), "score": pd.Series([], dtype=float)})
+                              "iid": pd.Series([], dtype=object), "score": pd.Series([], dtype=float),
+                              "rank": pd.Series([], dtype="int32")})
         if len(qdf) == 0 or len(idf) == 0:
             return empty
-        idf = idf.sort_values("iid", kind="stable").reset_index(drop=True)
+        if not presorted:
+            idf = idf.sort_values("iid", kind="stable").reset_index(drop=True)
         iids = idf["iid"].to_numpy(dtype=object)
         groups = idf["grp"].to_numpy(dtype=object)
         qm, im = _stack(qdf["vec"], dim), _stack(idf["vec"], dim)
@@ -80,7 +84,7 @@ def _make_block_fn(k: int, dim: int, metric: str, exclude_self: bool, per_group:
         pos = {iid: j for j, iid in enumerate(iids)}
         group_codes, group_index = (np.unique(groups.astype(str), return_inverse=True)
                                     if per_group or has_allowed else (None, None))
-        out_q, out_g, out_i, out_s = [], [], [], []
+        out_q, out_g, out_i, out_s, out_r = [], [], [], [], []
         qids = qdf["qid"].to_numpy(dtype=object)
         for r in range(len(qdf)):
             valid = np.ones(len(iids), dtype=bool)
@@ -117,15 +121,18 @@ def _make_block_fn(k: int, dim: int, metric: str, exclude_self: bool, per_group:
                 out_g.extend(groups[sel])
                 out_i.extend(iids[sel])
                 out_s.extend(row[sel])
+                out_r.extend(range(1, len(sel) + 1))
         if not out_q:
             return empty
-        return pd.DataFrame({"qid": out_q, "grp": out_g, "iid": out_i, "score": np.asarray(out_s, dtype=float)})
+        return pd.DataFrame({"qid": out_q, "grp": out_g, "iid": out_i, "score": np.asarray(out_s, dtype=float),
+                             "rank": np.asarray(out_r, dtype=np.int32)})
     return fn
 
 
 def top_k_scores(queries: DataFrame, items: DataFrame, k: int, *, dim: int, metric: str = "dot",
                  exclude_self: bool = False, per_group: bool = False,
-                 query_block: int = QUERY_BLOCK, item_block: int = ITEM_BLOCK) -> DataFrame:
+                 query_block: int = QUERY_BLOCK, item_block: int = ITEM_BLOCK,
+                 broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Top-k items per query (and per item group when `per_group`).
 
     queries: qid string, vec array<double> [, excl array<string>] [, allowed array<string>]
@@ -149,31 +156,58 @@ def top_k_scores(queries: DataFrame, items: DataFrame, k: int, *, dim: int, metr
     it = it.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return _score(spark, q, it, k, dim, metric, exclude_self, per_group, has_excl, has_allowed,
-                      query_block, item_block)
+                      query_block, item_block, broadcast_limit)
     finally:
         q.unpersist()
         it.unpersist()
 
 
+def _broadcast_scan(fn, b_items, query_block: int, item_block: int):
+    def scan(batches):
+        items = b_items.value
+        for qdf in batches:
+            for qs in range(0, len(qdf), query_block):
+                qchunk = qdf.iloc[qs:qs + query_block]
+                for i0 in range(0, len(items), item_block):
+                    out = fn(qchunk, items.iloc[i0:i0 + item_block].reset_index(drop=True))
+                    if len(out):
+                        yield out
+    return scan
+
+
 def _score(spark, q, it, k, dim, metric, exclude_self, per_group, has_excl, has_allowed, query_block,
-           item_block) -> DataFrame:
+           item_block, broadcast_limit) -> DataFrame:
     n_q, n_i = q.count(), it.count()
     if n_q == 0 or n_i == 0:
         return spark.createDataFrame([], "qid string, grp string, rank int, iid string, score double")
+    schema = "qid string, grp string, iid string, score double, rank int"
+    by = ["qid", "grp"] if per_group else ["qid"]
+    fn = _make_block_fn(k, dim, metric, exclude_self, per_group, has_excl, has_allowed)
+    if n_i * (dim + 4) * 8 <= broadcast_limit:
+        # Small item side (size checked): score every query task against the broadcast items.
+        items_pdf = it.orderBy("iid").toPandas()
+        b_items = spark.sparkContext.broadcast(items_pdf)
+        sorted_fn = _make_block_fn(k, dim, metric, exclude_self, per_group, has_excl, has_allowed, presorted=True)
+        scored = q.mapInPandas(_broadcast_scan(sorted_fn, b_items, query_block, item_block), schema)
+        path = f"{checkpoint_dir(spark).rstrip('/')}/basketry-scores-{uuid.uuid4().hex}"
+        scored.write.parquet(path)
+        b_items.unpersist()
+        scored = spark.read.parquet(path).withColumn("score", F.round("score", SCORE_DECIMALS))
+        if n_i <= item_block:
+            return scored.select("qid", "grp", "rank", "iid", "score")
+        return top_k(scored.drop("rank"), by, [F.desc("score"), F.asc("iid")], k).select(
+            "qid", "grp", "rank", "iid", "score")
     nqb, nib = max(1, math.ceil(n_q / query_block)), max(1, math.ceil(n_i / item_block))
     qb = F.pmod(F.xxhash64("qid"), F.lit(nqb)).cast("int")
     ib = F.pmod(F.xxhash64("iid"), F.lit(nib)).cast("int")
     q_rep = q.withColumn("qb", qb).withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(nib - 1))))
     i_rep = it.withColumn("ib", ib).withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(nqb - 1))))
-    fn = _make_block_fn(k, dim, metric, exclude_self, per_group, has_excl, has_allowed)
-    schema = "qid string, grp string, iid string, score double"
     winners = (q_rep.groupBy("qb", "ib").cogroup(i_rep.groupBy("qb", "ib"))
-               .applyInPandas(fn, schema=schema))
+               .applyInPandas(fn, schema=schema).drop("rank"))
     # The per-block winners (at most k per query, group and item block) are written once.
     path = f"{checkpoint_dir(spark).rstrip('/')}/basketry-scores-{uuid.uuid4().hex}"
     winners.write.parquet(path)
     winners = spark.read.parquet(path)
-    by = ["qid", "grp"] if per_group else ["qid"]
     scored = winners.withColumn("score", F.round("score", SCORE_DECIMALS))
     return top_k(scored, by, [F.desc("score"), F.asc("iid")], k).select("qid", "grp", "rank", "iid", "score")
 

@@ -122,3 +122,23 @@ def test_vectors_profiles_and_rankings(spark, catalogue):
     for r in sorted(recs.filter("reason = 'content_based_user_profile'").collect(), key=lambda r: r["rank"]):
         got[r.user_id].append((r.product_id, r.score))
     assert {u: v for u, v in want.items() if v} == dict(got)
+
+
+def test_scorer_strategies_agree(spark, catalogue):
+    from pyspark.sql import functions as F
+
+    from basketry.operators.scoring import top_k_scores
+    products, interactions, _ = catalogue
+    model = cb.build_content_model(products)
+    q = model.vectors.select(F.col("product_id").alias("qid"), F.col("features").alias("vec"))
+    items = (model.vectors.join(products.select("product_id", "category"), "product_id")
+             .select(F.col("product_id").alias("iid"), F.col("features").alias("vec"), F.col("category").alias("grp")))
+    for per_group in (False, True):
+        runs = [top_k_scores(q, items, 4, dim=model.dim, metric="cosine", exclude_self=True, per_group=per_group),
+                top_k_scores(q, items, 4, dim=model.dim, metric="cosine", exclude_self=True, per_group=per_group,
+                             query_block=7, item_block=13),
+                top_k_scores(q, items, 4, dim=model.dim, metric="cosine", exclude_self=True, per_group=per_group,
+                             broadcast_limit=0, query_block=7, item_block=13)]
+        results = [sorted(map(tuple, r.collect()), key=str) for r in runs]
+        assert results[0] == results[1] == results[2]
+        assert len(results[0]) > 0
