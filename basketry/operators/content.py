@@ -11,8 +11,11 @@ scorer in `operators.scoring`.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,8 @@ from basketry.operators import features as fe
 from basketry.operators.quality import sample_order
 from basketry.operators.scoring import top_k_scores
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PRICE_BINS = ("budget", "mid_range", "premium", "luxury")
 # Right-closed rating bands: (upper edge, label); the lowest band starts above 0.
 RATING_BANDS = ((3.5, "low_rating"), (4.0, "good_rating"), (4.5, "high_rating"), (5.0, "excellent_rating"))
@@ -204,12 +209,26 @@ def product_vectors_lite(products: DataFrame) -> DataFrame:
     return build_content_model(products, lite=True).vectors
 
 
+PROFILE_BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
+
+
 def user_profiles(interactions: DataFrame, vectors: DataFrame, dim: int,
-                  weights: dict[str, float] | None = None) -> DataFrame:
-    """Weighted mean product vector per user over all events (unknown products add zeros)."""
+                  weights: dict[str, float] | None = None,
+                  broadcast_limit: int = PROFILE_BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Weighted mean product vector per user over all events (unknown products add zeros).
+
+    Events are first reduced to (user, product) pairs. While the product
+    vectors fit `broadcast_limit` (size checked by a count), each task
+    multiplies its users' pairs with the broadcast vectors in NumPy; beyond
+    it, the pairs join the vectors and one grouped aggregate sums every
+    position.
+    """
     pairs = (interactions.filter(F.col("user_id").isNotNull())
              .groupBy("user_id", "product_id")
              .agg(F.count(F.lit(1)).alias("_n"), F.sum(interaction_weight("interaction_type", weights)).alias("_w")))
+    n_vec = vectors.count()
+    if dim and n_vec * (dim + 4) * 8 <= broadcast_limit:
+        return _profiles_broadcast(pairs, vectors, dim)
     joined = pairs.join(vectors.select("product_id", "features"), "product_id", "left")
     v = F.col("features")
     sums = [F.sum(F.coalesce(F.col("_w") * v[j], F.lit(0.0))).alias(f"_s{j}") for j in range(dim)]
@@ -221,6 +240,46 @@ def user_profiles(interactions: DataFrame, vectors: DataFrame, dim: int,
     return agg.select("user_id", F.col("total_interactions").cast("bigint"), "total_weight", feats.alias("features"))
 
 
+def _profile_pass(b_index, b_matrix):
+    import numpy as np
+    import pandas as pd
+
+    def fn(batches):
+        parts = [b for b in batches if len(b)]
+        if not parts:
+            return
+        pdf = pd.concat(parts, ignore_index=True)
+        codes, users = pd.factorize(pdf["user_id"])
+        idx = pdf["product_id"].map(b_index.value).fillna(-1).to_numpy(dtype=np.int64)
+        w = pdf["_w"].to_numpy(dtype=np.float64)
+        n = len(users)
+        total_w = np.bincount(codes, weights=w, minlength=n)
+        total_n = np.bincount(codes, weights=pdf["_n"].to_numpy(dtype=np.float64), minlength=n)
+        mat = b_matrix.value
+        known = idx >= 0
+        sums = np.zeros((n, mat.shape[1]))
+        for j in range(mat.shape[1]):
+            sums[:, j] = np.bincount(codes[known], weights=w[known] * mat[idx[known], j], minlength=n)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            feats = np.where(total_w[:, None] > 0, sums / np.where(total_w > 0, total_w, 1.0)[:, None], 0.0)
+        yield pd.DataFrame({"user_id": np.asarray(users, dtype=object), "total_interactions": total_n.astype(np.int64),
+                            "total_weight": total_w, "features": list(feats)})
+    return fn
+
+
+def _profiles_broadcast(pairs: DataFrame, vectors: DataFrame, dim: int) -> DataFrame:
+    import numpy as np
+    spark = pairs.sparkSession
+    rows = vectors.select("product_id", "features").collect()  # bounded by the size check
+    index = {r[0]: i for i, r in enumerate(rows)}
+    matrix = np.array([r[1] for r in rows], dtype=np.float64).reshape(len(rows), dim)
+    b_index, b_matrix = spark.sparkContext.broadcast(index), spark.sparkContext.broadcast(matrix)
+    out = pairs.repartition("user_id").mapInPandas(
+        _profile_pass(b_index, b_matrix),
+        "user_id string, total_interactions bigint, total_weight double, features array<double>")
+    return _written(out)
+
+
 # ----------------------------------------------------------------------------- rankings
 
 def _rated(products: DataFrame) -> DataFrame:

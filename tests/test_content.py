@@ -142,3 +142,15 @@ def test_scorer_strategies_agree(spark, catalogue):
         results = [sorted(map(tuple, r.collect()), key=str) for r in runs]
         assert results[0] == results[1] == results[2]
         assert len(results[0]) > 0
+
+
+def test_profile_paths_agree(spark, catalogue):
+    products, interactions, _ = catalogue
+    model = cb.build_content_model(products, lite=True)
+    fast = {r.user_id: r for r in cb.user_profiles(interactions, model.vectors, model.dim).collect()}
+    joined = {r.user_id: r for r in cb.user_profiles(interactions, model.vectors, model.dim,
+                                                     broadcast_limit=0).collect()}
+    assert set(fast) == set(joined)
+    for u, r in joined.items():
+        assert (fast[u].total_interactions, fast[u].total_weight) == (r.total_interactions, r.total_weight)
+        np.testing.assert_allclose(fast[u].features, r.features, atol=1e-12)
