@@ -220,28 +220,19 @@ def _user_rows(codes, idx, x, n_users, basis) -> np.ndarray:
     return y
 
 
-def _gram_pass(b_index, b_basis):
+def _normal_pass(b_index, b_basis, n_items: int):
+    """Per task: Y = X_u Z for its users, then the per-item partial sums of X_u^T Y."""
     def fn(batches):
         codes, idx, x, users = _partition_cells(list(batches), b_index.value)
         if len(users) == 0:
             return
         y = _user_rows(codes, idx, x, len(users), b_basis.value)
-        yield pd.DataFrame({"g": [(y.T @ y).ravel()]})
-    return fn
-
-
-def _item_pass(b_index, b_basis, b_t, n_items: int):
-    def fn(batches):
-        codes, idx, x, users = _partition_cells(list(batches), b_index.value)
-        if len(users) == 0:
-            return
-        q = _user_rows(codes, idx, x, len(users), b_basis.value) @ b_t.value
-        width = q.shape[1]
-        z = np.zeros((n_items, width))
+        width = y.shape[1]
+        w = np.zeros((n_items, width))
         for j in range(width):
-            z[:, j] = np.bincount(idx, weights=x * q[codes, j], minlength=n_items)
+            w[:, j] = np.bincount(idx, weights=x * y[codes, j], minlength=n_items)
         present = np.unique(idx)
-        yield pd.DataFrame({"i": present.astype(np.int32), "vec": list(z[present])})
+        yield pd.DataFrame({"i": present.astype(np.int32), "vec": list(w[present])})
     return fn
 
 
@@ -256,6 +247,13 @@ def _factor_pass(b_index, b_basis):
 
 
 def _fit_broadcast(x: DataFrame, steps: "_Steps", k: int, width: int, n_iter: int, seed: int) -> SVDModel:
+    """Subspace iteration on X^T X with the item basis broadcast, then Rayleigh-Ritz.
+
+    Round i: W = X^T X Z_i in one narrow pass over the user-partitioned cells
+    (per-item partial sums reduced by one small grouped aggregate); the driver
+    orthonormalises the items x l basis. After n_iter rounds, H = Z^T X^T X Z
+    gives the singular values and V = Z U; user factors are X V.
+    """
     spark = x.sparkSession
     sc = spark.sparkContext
     ids = sorted(r[0] for r in x.select("product_id").distinct().collect())  # bounded by the size check
@@ -265,28 +263,28 @@ def _fit_broadcast(x: DataFrame, steps: "_Steps", k: int, width: int, n_iter: in
     parts = max(sc.defaultParallelism, -(-nnz // CELLS_PER_TASK))
     by_user = x.repartition(parts, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
     by_user.count()
-    basis = np.random.default_rng(seed).uniform(-1.0, 1.0, (n_items, width))
-    live = []
+    rng = np.random.default_rng(seed)
+    basis = rng.uniform(-1.0, 1.0, (n_items, width))
+    basis = basis @ orthonormalizer(basis.T @ basis)
+    live = [b_index]
     try:
-        z = None
-        for _ in range(n_iter + 1):
+        for r in range(n_iter + 1):
             b_basis = sc.broadcast(basis)
-            grams = by_user.mapInPandas(_gram_pass(b_index, b_basis), "g array<double>").collect()
-            g = sum((np.asarray(r["g"]).reshape(width, width) for r in grams), np.zeros((width, width)))
-            b_t = sc.broadcast(orthonormalizer((g + g.T) / 2.0))
-            rows = (by_user.mapInPandas(_item_pass(b_index, b_basis, b_t, n_items), "i int, vec array<double>")
+            live.append(b_basis)
+            rows = (by_user.mapInPandas(_normal_pass(b_index, b_basis, n_items), "i int, vec array<double>")
                     .groupBy("i").agg(F.array(*[F.sum(F.col("vec")[j]) for j in range(width)]).alias("v"))
                     .collect())
-            z = np.zeros((n_items, width))
-            for r in rows:
-                z[r["i"]] = np.asarray(r["v"])
-            live += [b_basis, b_t]
-            gz = z.T @ z
-            basis = z @ orthonormalizer((gz + gz.T) / 2.0)
-        lam, w = np.linalg.eigh(z.T @ z)
+            w = np.zeros((n_items, width))
+            for row in rows:
+                w[row["i"]] = np.asarray(row["v"])
+            if r < n_iter:
+                g = w.T @ w
+                basis = w @ orthonormalizer((g + g.T) / 2.0)
+        h = basis.T @ w
+        lam, u = np.linalg.eigh((h + h.T) / 2.0)
         order = np.argsort(lam)[::-1][:k]
         sigma = np.sqrt(np.clip(lam[order], 0.0, None))
-        v = z @ (w[:, order] * np.where(sigma > 0, 1.0 / np.where(sigma > 0, sigma, 1.0), 0.0))
+        v = basis @ u[:, order]
         lead = v[np.argmax(np.abs(v), axis=0), np.arange(v.shape[1])]
         v = v * np.where(lead < 0, -1.0, 1.0)
         b_v = sc.broadcast(v)

@@ -119,3 +119,12 @@ def test_in_sample_error_and_reload(spark, fitted, scratch):
     a = {(r.user_id, r["rank"]): (r.product_id, r.score) for r in cf.cf_scores(users, inter, prod, model, 5).collect()}
     b = {(r.user_id, r["rank"]): (r.product_id, r.score) for r in cf.cf_scores(users, inter, prod, back, 5).collect()}
     assert a == b
+
+
+def test_join_path_fits_as_well(spark, fitted):
+    _, _, _, cells, model = fitted
+    joined = fit_svd(cells, 50, broadcast_limit=0)
+    a, b = cf.error_metrics(cells, model).first(), cf.error_metrics(cells, joined).first()
+    assert a.evaluated_pairs == b.evaluated_pairs
+    assert b.rmse == pytest.approx(a.rmse, rel=0.01)
+    np.testing.assert_allclose(joined.singular_values[:10], model.singular_values[:10], rtol=1e-6)
