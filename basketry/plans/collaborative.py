@@ -16,7 +16,7 @@ from basketry.session import work_dir
 from basketry.sources import sinks
 from basketry.sources.tables import read_table
 
-# Reference SQL: shape and sparsity of the pair matrix.
+# Equivalent SQL: shape and sparsity of the pair matrix.
 MATRIX_STATS_SQL = """
 WITH p AS (SELECT DISTINCT user_id, product_id FROM interactions
            WHERE user_id IS NOT NULL AND product_id IS NOT NULL)
@@ -26,7 +26,7 @@ SELECT count(DISTINCT user_id) AS n_users, count(DISTINCT product_id) AS n_items
 FROM p
 """
 
-# Reference SQL: dense sorted indices of users and products with pairs.
+# Equivalent SQL: dense sorted indices of users and products with pairs.
 INDEX_IDS_SQL = """
 WITH p AS (SELECT user_id, product_id FROM interactions WHERE user_id IS NOT NULL AND product_id IS NOT NULL)
 SELECT 'user' AS entity, id, row_number() OVER (ORDER BY id) - 1 AS idx FROM (SELECT DISTINCT user_id AS id FROM p)
@@ -34,7 +34,7 @@ UNION ALL
 SELECT 'product', id, row_number() OVER (ORDER BY id) - 1 FROM (SELECT DISTINCT product_id AS id FROM p)
 """
 
-# Reference SQL: hash split with an evaluation sample.
+# Equivalent SQL: hash split with an evaluation sample.
 HOLDOUT_SPLIT_SQL = """
 WITH p AS (SELECT DISTINCT user_id, product_id FROM interactions
            WHERE user_id IS NOT NULL AND product_id IS NOT NULL),
@@ -45,7 +45,7 @@ SELECT s.user_id, s.product_id, s.split, e.user_id IS NOT NULL AS eval_sample
 FROM s LEFT JOIN e ON s.user_id = e.user_id AND s.product_id = e.product_id
 """
 
-# Reference SQL: factor coverage of users and products.
+# Equivalent SQL: factor coverage of users and products.
 MODEL_COVERAGE_SQL = """
 WITH p AS (SELECT DISTINCT user_id, product_id FROM interactions
            WHERE user_id IS NOT NULL AND product_id IS NOT NULL),
@@ -56,7 +56,7 @@ SELECT (SELECT count(*) FILTER (WHERE user_id IN (SELECT user_id FROM p)) / coun
          AS item_coverage
 """
 
-# Reference SQL: rating fallback for users without pairs.
+# Equivalent SQL: rating fallback for users without pairs.
 CF_COLD_START_SQL = """
 WITH cold AS (SELECT DISTINCT user_id FROM users u WHERE user_id IS NOT NULL AND NOT EXISTS (
                 SELECT 1 FROM interactions i WHERE i.user_id = u.user_id AND i.product_id IS NOT NULL)),

@@ -9,7 +9,7 @@ from basketry.operators import content as cb
 from basketry.sources import sinks
 from basketry.sources.tables import read_table
 
-# Reference SQL: standardised price with the population std.
+# Equivalent SQL: standardised price with the population std.
 PRICE_ZSCORE_SQL = """
 WITH s AS (SELECT avg(price) AS mu, stddev_pop(price) AS sd FROM products)
 SELECT product_id,
@@ -17,7 +17,7 @@ SELECT product_id,
 FROM products, s
 """
 
-# Reference SQL: right-closed quartile price bins.
+# Equivalent SQL: right-closed quartile price bins.
 PRICE_QUARTILE_BINS_SQL = """
 WITH q AS (SELECT quantile_cont(price, 0.25) AS q25, quantile_cont(price, 0.5) AS q50,
                   quantile_cont(price, 0.75) AS q75 FROM products)
@@ -27,7 +27,7 @@ SELECT product_id, price, q25, q50, q75,
 FROM products, q
 """
 
-# Reference SQL: right-closed rating bands.
+# Equivalent SQL: right-closed rating bands.
 RATING_BINS_SQL = """
 SELECT product_id, rating,
        CASE WHEN rating IS NULL OR rating <= 0 THEN NULL WHEN rating <= 3.5 THEN 'low_rating'
@@ -36,7 +36,7 @@ SELECT product_id, rating,
 FROM products
 """
 
-# Reference SQL: top ten by rating per category.
+# Equivalent SQL: top ten by rating per category.
 CATEGORY_TOP_RATED_SQL = """
 SELECT category, rank, product_id, score FROM (
   SELECT category, product_id, rating / 5.0 AS score,
@@ -44,7 +44,7 @@ SELECT category, rank, product_id, score FROM (
   FROM products WHERE rating IS NOT NULL AND category IS NOT NULL) WHERE rank <= 10
 """
 
-# Reference SQL: the highest-rated list for users without history.
+# Equivalent SQL: the highest-rated list for users without history.
 CB_COLD_START_SQL = """
 WITH cold AS (SELECT DISTINCT user_id FROM users u WHERE user_id IS NOT NULL
               AND NOT EXISTS (SELECT 1 FROM interactions i WHERE i.user_id = u.user_id)),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.operators import features as fe
 from basketry.sources.tables import read_table
 
-# Reference SQL: the five most popular products of each category.
+# Equivalent SQL: the five most popular products of each category.
 TOP_PRODUCTS_PER_CATEGORY_SQL = """
 WITH pop AS (
   SELECT product_id,
@@ -25,7 +25,7 @@ SELECT category, CAST(rank AS INTEGER) AS rank, product_id, name, popularity_sco
 FROM ranked WHERE rank <= 5
 """
 
-# Reference SQL: implicit score per (user, product) pair.
+# Equivalent SQL: implicit score per (user, product) pair.
 USER_ITEM_MATRIX_SQL = """
 SELECT user_id, product_id,
        sum(CASE interaction_type WHEN 'view' THEN 1.0 WHEN 'like' THEN 2.0 WHEN 'add_to_cart' THEN 3.0
@@ -39,7 +39,7 @@ WHERE user_id IS NOT NULL AND product_id IS NOT NULL
 GROUP BY user_id, product_id
 """
 
-# Reference SQL: per-product behaviour features.
+# Equivalent SQL: per-product behaviour features.
 ITEM_FEATURES_SQL = """
 SELECT product_id,
        count(*) AS total_interactions,
@@ -55,7 +55,7 @@ SELECT product_id,
 FROM interactions WHERE product_id IS NOT NULL GROUP BY product_id
 """
 
-# Reference SQL: per-user behaviour features.
+# Equivalent SQL: per-user behaviour features.
 USER_FEATURES_SQL = """
 SELECT user_id,
        count(*) AS total_interactions,
@@ -73,7 +73,7 @@ SELECT user_id,
 FROM interactions WHERE user_id IS NOT NULL GROUP BY user_id
 """
 
-# Reference SQL: fixed-edge price band.
+# Equivalent SQL: fixed-edge price band.
 PRICE_RANGE_SQL = """
 SELECT product_id, price,
        CASE WHEN price < 100 THEN 'budget' WHEN price < 500 THEN 'mid_range'
@@ -81,7 +81,7 @@ SELECT product_id, price,
 FROM products
 """
 
-# Reference SQL: min-max price and rating / 5.
+# Equivalent SQL: min-max price and rating / 5.
 NORMALIZE_PRODUCTS_SQL = """
 WITH s AS (SELECT min(price) AS lo, max(price) AS hi FROM products)
 SELECT product_id,
@@ -90,7 +90,7 @@ SELECT product_id,
 FROM products, s
 """
 
-# Reference SQL: per-user share of events by category.
+# Equivalent SQL: per-user share of events by category.
 CATEGORY_PREFERENCE_SQL = """
 WITH per AS (
   SELECT user_id, product_category, count(*) AS category_interactions
@@ -101,7 +101,7 @@ SELECT per.user_id, product_category, category_interactions,
 FROM per JOIN tot USING (user_id) WHERE product_category IS NOT NULL
 """
 
-# Reference SQL: per-user catalogue price statistics.
+# Equivalent SQL: per-user catalogue price statistics.
 PRICE_PREFERENCE_SQL = """
 SELECT i.user_id,
        avg(p.price) AS avg_preferred_price, min(p.price) AS min_preferred_price,
@@ -111,7 +111,7 @@ WHERE i.user_id IS NOT NULL
 GROUP BY i.user_id
 """
 
-# Reference SQL: scored pairs with user activity and product popularity.
+# Equivalent SQL: scored pairs with user activity and product popularity.
 CF_TRAINING_SET_SQL = f"""
 WITH m AS ({USER_ITEM_MATRIX_SQL}), u AS ({USER_FEATURES_SQL}), it AS ({ITEM_FEATURES_SQL})
 SELECT m.user_id, m.product_id, m.interaction_score, m.interaction_count,

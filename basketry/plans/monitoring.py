@@ -14,7 +14,7 @@ from basketry.session import work_dir
 from basketry.sources import sinks
 from basketry.sources.tables import read_table
 
-# Reference SQL: monitoring facts of every request row.
+# Equivalent SQL: monitoring facts of every request row.
 REQUEST_FACTS_SQL = """
 SELECT request_id, "timestamp", model, response_time_ms, success, user_action, conversion_value, accuracy_score,
        NOT success AS error, conversion_value > 0 AS has_conversion, coalesce(user_action, 'no_action') AS action,
@@ -22,7 +22,7 @@ SELECT request_id, "timestamp", model, response_time_ms, success, user_action, c
 FROM request_log
 """
 
-# Reference SQL: trailing metric of every rule at every request row.
+# Equivalent SQL: trailing metric of every rule at every request row.
 TRAILING_METRICS_SQL = """
 WITH f AS (SELECT request_id, "timestamp", response_time_ms, NOT success AS error,
                   conversion_value > 0 AS has_conversion FROM request_log),
@@ -40,7 +40,7 @@ SELECT f.request_id, f."timestamp", w.metric_type, w.samples,
 FROM f JOIN w ON f."timestamp" = w."timestamp"
 """
 
-# Reference SQL: tumbling five-minute cost windows.
+# Equivalent SQL: tumbling five-minute cost windows.
 COST_ANALYSIS_SQL = """
 WITH w AS (SELECT time_bucket(INTERVAL 5 MINUTE, "timestamp") AS window_start, count(*) AS n,
                   sum(conversion_value) AS rev FROM request_log GROUP BY 1),
@@ -53,7 +53,7 @@ SELECT window_start, window_end, rph AS requests_per_hour, 0.2 AS hourly_contain
 FROM c
 """
 
-# Reference SQL: advice codes per cost window.
+# Equivalent SQL: advice codes per cost window.
 COST_ADVICE_SQL = f"""
 WITH c AS ({COST_ANALYSIS_SQL})
 SELECT window_start, list_filter([CASE WHEN cost_per_request > 0.01 THEN 'high_cost_per_request' END,
@@ -62,7 +62,7 @@ SELECT window_start, list_filter([CASE WHEN cost_per_request > 0.01 THEN 'high_c
 FROM c
 """
 
-# Reference SQL: per model, its 20 latest requests at the log's end.
+# Equivalent SQL: per model, its 20 latest requests at the log's end.
 MODEL_METRICS_SQL = """
 WITH f AS (SELECT *, CASE WHEN NOT success THEN 0.0 ELSE accuracy_score END AS accuracy FROM request_log),
 r AS (SELECT *, row_number() OVER (PARTITION BY model ORDER BY "timestamp" DESC, request_id DESC) AS rn FROM f)
@@ -71,7 +71,7 @@ SELECT model, avg(response_time_ms) FILTER (WHERE rn <= 20) AS avg_response_time
 FROM r GROUP BY model
 """
 
-# Reference SQL: latency grades of the served models.
+# Equivalent SQL: latency grades of the served models.
 MODEL_GRADES_SQL = f"""
 WITH m AS ({MODEL_METRICS_SQL})
 SELECT model, avg_response_time_ms,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.operators import quality as q
 from basketry.sources.tables import read_raw, read_table
 
-# Reference SQL: rows with a missing key field per table.
+# Equivalent SQL: rows with a missing key field per table.
 NULL_KEY_COUNTS_SQL = """
 SELECT 'products' AS table_name, count(*) FILTER (WHERE product_id IS NULL OR name IS NULL OR category IS NULL)
   AS null_key_rows FROM products
@@ -15,7 +15,7 @@ UNION ALL SELECT 'users', count(*) FILTER (WHERE user_id IS NULL) FROM users
 UNION ALL SELECT 'interactions', count(*) FILTER (WHERE user_id IS NULL OR product_id IS NULL) FROM interactions
 """
 
-# Reference SQL: interaction rows with unknown users and products.
+# Equivalent SQL: interaction rows with unknown users and products.
 ORPHAN_COUNTS_SQL = """
 SELECT count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM users u WHERE u.user_id = i.user_id))
          AS unknown_user_rows,
@@ -24,7 +24,7 @@ SELECT count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM users u WHERE u.user_id
 FROM interactions i
 """
 
-# Reference SQL: the five checks with pass flags.
+# Equivalent SQL: the five checks with pass flags.
 QUALITY_REPORT_SQL = f"""
 WITH n AS ({NULL_KEY_COUNTS_SQL}), o AS ({ORPHAN_COUNTS_SQL}),
 c AS (
@@ -35,7 +35,7 @@ c AS (
 SELECT check_name, failing_rows, failing_rows = 0 AS passed FROM c
 """
 
-# Reference SQL: one-row profile of the raw tables.
+# Equivalent SQL: one-row profile of the raw tables.
 DATASET_SUMMARY_SQL = """
 SELECT (SELECT count(*) FROM products) AS product_rows,
        (SELECT count(*) FROM users) AS user_rows,
@@ -53,7 +53,7 @@ SELECT (SELECT count(*) FROM products) AS product_rows,
        (SELECT max(rating) FROM products) AS max_rating
 """
 
-# Reference SQL: sparsity of the explicit rating matrix.
+# Equivalent SQL: sparsity of the explicit rating matrix.
 RATING_SPARSITY_SQL = """
 WITH r AS (SELECT DISTINCT user_id, product_id FROM interactions
            WHERE rating IS NOT NULL AND user_id IS NOT NULL AND product_id IS NOT NULL)
@@ -64,21 +64,21 @@ SELECT count(*) AS rated_pairs, count(DISTINCT user_id) AS rated_users,
 FROM r
 """
 
-# Reference SQL: first two products of each category.
+# Equivalent SQL: first two products of each category.
 HEAD_PER_GROUP_SQL = """
 SELECT category, rank, product_id, name, brand, price, rating FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY product_id) AS INTEGER) AS rank
   FROM products WHERE category IS NOT NULL) WHERE rank <= 2
 """
 
-# Reference SQL: seeded sample of 100 users.
+# Equivalent SQL: seeded sample of 100 users.
 SAMPLE_KEYS_SQL = """
 SELECT user_id, CAST(row_number() OVER (ORDER BY md5('42:' || user_id), user_id) AS INTEGER) AS sample_rank
 FROM (SELECT DISTINCT user_id FROM users WHERE user_id IS NOT NULL)
 QUALIFY sample_rank <= 100
 """
 
-# Reference SQL: frequency of each categorical value.
+# Equivalent SQL: frequency of each categorical value.
 VALUE_DISTRIBUTION_SQL = """
 WITH v AS (
   SELECT 'products' AS table_name, 'category' AS column_name, category AS value FROM products
@@ -112,7 +112,7 @@ def _numeric_sql() -> str:
     return "\nUNION ALL ".join(parts)
 
 
-# Reference SQL: descriptive statistics of the numeric columns.
+# Equivalent SQL: descriptive statistics of the numeric columns.
 NUMERIC_PROFILE_SQL = _numeric_sql()
 
 
@@ -129,7 +129,7 @@ def _missing_sql() -> str:
     return ("SELECT *, null_cells = 0 AS complete FROM (\n" + "\nUNION ALL ".join(parts) + ")")
 
 
-# Reference SQL: missing cells per column.
+# Equivalent SQL: missing cells per column.
 MISSING_VALUES_SQL = _missing_sql()
 
 

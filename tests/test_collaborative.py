@@ -28,7 +28,7 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
-def test_matches_reference_sql(spark, folder, name, query, sql):
+def test_matches_equivalent_sql(spark, folder, name, query, sql):
     d = os.path.join(data_root(), folder)
     assert_same(query(spark, d), d, sql)
 

@@ -1,4 +1,4 @@
-"""Hybrid blends: reference SQL for tiers, hand cases for the merges, laws for the serving lists."""
+"""Hybrid blends: equivalent SQL for tiers, hand cases for the merges, laws for the serving lists."""
 
 from __future__ import annotations
 
@@ -25,12 +25,13 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
-def test_matches_reference_sql(spark, folder, name, query, sql):
+def test_matches_equivalent_sql(spark, folder, name, query, sql):
     d = os.path.join(data_root(), folder)
     assert_same(query(spark, d), d, sql)
 
 
 def test_serving_merge_keeps_larger_score(spark):
+    # Made-up candidate lists and weights.
     cf_list = spark.createDataFrame([("U1", 1, "P1", 8.0), ("U1", 2, "P2", 2.0)],
                                     "user_id string, rank int, product_id string, score double")
     cb_list = spark.createDataFrame([("U1", 1, "P1", 0.8), ("U1", 2, "P3", 0.5)],

@@ -1,4 +1,4 @@
-"""Monitoring: reference SQL on the request log, brute force for windows, hand cases for costs and health."""
+"""Monitoring: equivalent SQL on the request log, brute force for windows, hand cases for costs and health."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
-def test_matches_reference_sql(spark, folder, name, query, sql):
+def test_matches_equivalent_sql(spark, folder, name, query, sql):
     d = os.path.join(data_root(), folder)
     assert_same(query(spark, d), d, sql)
 
@@ -37,6 +37,7 @@ SCHEMA = ("request_id string, timestamp timestamp, model string, response_time_m
 
 
 def _log(spark, rows):
+    # Request rows made up by each test.
     return spark.createDataFrame(rows, SCHEMA)
 
 

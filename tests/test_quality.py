@@ -1,4 +1,4 @@
-"""Quality and profiling queries against their reference SQL, on clean and on odd tables."""
+"""Quality and profiling queries against their equivalent SQL, on clean and on odd tables."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, query, sql):
+def test_matches_equivalent_sql(spark, folder, name, query, sql):
     d = os.path.join(data_root(), folder)
     assert_same(query(spark, d), d, sql)
 
