@@ -154,3 +154,21 @@ def test_profile_paths_agree(spark, catalogue):
     for u, r in joined.items():
         assert (fast[u].total_interactions, fast[u].total_weight) == (r.total_interactions, r.total_weight)
         np.testing.assert_allclose(fast[u].features, r.features, atol=1e-12)
+
+
+def test_saved_content_model_ranks_the_same(spark, catalogue, scratch):
+    from basketry.plans import content as pc
+    from basketry.operators.scoring import top_k_scores
+    from pyspark.sql import functions as F
+    products, interactions, _ = catalogue
+    card = pc.train_content_model(spark, products, interactions, scratch).first()
+    vectors, profiles, names = pc.load_content_model(spark, scratch)
+    assert card.n_features == len(names) == len(vectors.first().features)
+    model = cb.build_content_model(products)
+    fresh = cb.user_profiles(interactions, model.vectors, model.dim)
+
+    def ranks(v, p):
+        q = p.select(F.col("user_id").alias("qid"), F.col("features").alias("vec"))
+        i = v.select(F.col("product_id").alias("iid"), F.col("features").alias("vec"))
+        return sorted(map(tuple, top_k_scores(q, i, 5, dim=len(names), metric="cosine").collect()), key=str)
+    assert ranks(vectors, profiles) == ranks(model.vectors, fresh)
