@@ -53,8 +53,9 @@ def price_zscore(products: DataFrame) -> DataFrame:
 
 def price_quartile_bins(products: DataFrame) -> DataFrame:
     """Right-closed bins by the catalogue's own exact price quartiles."""
-    qs = products.agg(F.percentile("price", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    qs = F.broadcast(qs.select(F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75")))
+    from basketry.operators.quantiles import exact_percentiles
+    qs = exact_percentiles(products, [], "price", [0.25, 0.5, 0.75])
+    qs = F.broadcast(qs.select(F.col("p0").alias("q25"), F.col("p1").alias("q50"), F.col("p2").alias("q75")))
     p = F.col("price")
     b = (F.when(p.isNull() | (p <= 0), F.lit(None).cast("string"))
          .when(p <= F.col("q25"), "budget").when(p <= F.col("q50"), "mid_range")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.ranking import top_k
+from basketry.operators.quantiles import exact_percentile_column
 
 RETAIN = 1000
 RECENT = 20
@@ -176,14 +177,14 @@ def dashboard_metrics(facts: DataFrame, as_of) -> DataFrame:
     win = dashboard_window(facts, as_of)
     m = win.agg(
         F.count(F.lit(1)).alias("window_rows"), F.avg("response_time_ms").alias("avg_response_time_ms"),
-        F.percentile("response_time_ms", F.lit(0.95)).alias("p95_response_time_ms"),
         F.avg(F.col("error").cast("double")).alias("error_rate"),
         (F.count(F.lit(1)) / F.lit(float(DASHBOARD_MINUTES))).alias("requests_per_minute"),
         F.avg(F.col("has_conversion").cast("double")).alias("conversion_rate"),
         F.sum("conversion_value").alias("total_revenue"))
     total = up_to(facts, as_of).agg(F.count(F.lit(1)).alias("total_requests"))
+    p95 = exact_percentile_column(win, [], "response_time_ms", 0.95, "p95_response_time_ms")
     z = F.lit(0.0)
-    return m.crossJoin(total).select(
+    return m.crossJoin(total).crossJoin(p95).select(
         "window_rows", F.coalesce("avg_response_time_ms", z).alias("avg_response_time_ms"),
         F.coalesce("p95_response_time_ms", z).alias("p95_response_time_ms"),
         F.coalesce("error_rate", z).alias("error_rate"), "requests_per_minute",

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from basketry.functions.hashing import keyed_md5
 from basketry.functions.ranking import top_k
+from basketry.operators.quantiles import exact_percentiles
 
 # Key fields whose absence makes a row unusable, per table.
 NULL_KEY_FIELDS = {
@@ -123,13 +124,13 @@ def numeric_profile(tables: dict[str, DataFrame], columns: dict[str, tuple[str,
         df = tables[name]
         for c in cols:
             v = F.col(c).cast("double")
-            parts.append(df.agg(
-                F.count(v).alias("value_count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-                F.min(v).alias("min"), F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-                F.max(v).alias("max"), F.sum(v).alias("total"))
-                .select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "value_count", "mean",
-                        "std", "min", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
-                        F.col("_q")[2].alias("q75"), "max", "total"))
+            moments = df.agg(F.count(v).alias("value_count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+                             F.min(v).alias("min"), F.max(v).alias("max"), F.sum(v).alias("total"))
+            qs = exact_percentiles(df.select(v.alias("_x")), [], "_x", [0.25, 0.5, 0.75])
+            parts.append(moments.crossJoin(qs)  # two one-row results
+                         .select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "value_count",
+                                 "mean", "std", "min", F.col("p0").alias("q25"), F.col("p1").alias("q50"),
+                                 F.col("p2").alias("q75"), "max", "total"))
     return reduce(DataFrame.unionByName, parts)
 
 
