@@ -37,8 +37,14 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
     the whole table is one group and the result has one row.
     """
     if not keys:
-        out = exact_percentiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, accuracy)
+        out = _grouped(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, accuracy,
+                       df.sparkSession.range(1).select(F.lit(0).alias("_all")))
         return out.drop("_all")
+    return _grouped(df, keys, value, probs, accuracy, None)
+
+
+def _grouped(df: DataFrame, keys: list[str], value: str, probs: list[float], accuracy: int,
+             groups: DataFrame | None) -> DataFrame:
     v = F.col(value).cast("double")
     base = df.select(*keys, v.alias("_v"))
     vals = base.filter(F.col("_v").isNotNull())
@@ -70,7 +76,7 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
         val = F.when(ok, F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
         parts.append(picked.select(*keys, val.alias(f"p{i}"), ok.alias(f"_ok{i}")))
     out = reduce(lambda x, y: x.join(y, keys, "full"), parts) if parts else stats.select(*keys)
-    groups = base.select(*keys).distinct()
+    groups = base.select(*keys).distinct() if groups is None else groups
     out = groups.join(out, keys, "left")
     ok_all = reduce(lambda x, y: x & y, [F.coalesce(F.col(f"_ok{i}"), F.lit(True)) for i in range(len(probs))])
     good = out.filter(ok_all).select(*keys, *[f"p{i}" for i in range(len(probs))])
