@@ -11,6 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.sources import schemas
 
 
+# CSV options that make a write and read-back lossless: microsecond timestamps, quoted multi-line text,
+# spaces kept as stored.
+CSV_OPTIONS = {
+    "header": "true",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "dateFormat": "yyyy-MM-dd",
+    "multiLine": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
@@ -22,7 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     if fmt == "parquet":
         return reader.parquet(table_path(data_dir, name, "parquet"))
     if fmt == "csv":
-        return reader.option("header", True).csv(table_path(data_dir, name, "csv"))
+        return reader.options(**CSV_OPTIONS).csv(table_path(data_dir, name, "csv"))
     if fmt == "json":
         return reader.json(table_path(data_dir, name, "json"))
     raise ValueError(f"unknown format {fmt!r}")
@@ -41,4 +54,4 @@ def read_raw(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> tuple[
 def write_raw(tables: dict[str, DataFrame], out_dir: str) -> None:
     """Write tables as header CSV under `out_dir/<name>.csv` (fails if a target exists)."""
     for name, df in tables.items():
-        df.write.mode("errorifexists").option("header", True).csv(table_path(out_dir, name, "csv"))
+        df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(table_path(out_dir, name, "csv"))
