@@ -58,26 +58,24 @@ def _grouped(df: DataFrame, keys: list[str], value: str, probs: list[float], acc
     for i, p in enumerate(probs):
         a, b = F.col("_br")[2 * i], F.col("_br")[2 * i + 1]
         pos = F.lit(float(p)) * (F.col("_n") - 1)
-        sel = stats.select(*keys, "_n", a.alias("_a"), b.alias("_b"), F.floor(pos).cast("long").alias("_lo"),
+        sel = stats.select(*keys, a.alias("_a"), b.alias("_b"), F.floor(pos).cast("long").alias("_lo"),
                            F.ceil(pos).cast("long").alias("_hi"), (pos - F.floor(pos)).alias("_frac"))
-        joined = vals.join(sel, keys)
-        below = joined.groupBy(*keys).agg(F.count(F.when(F.col("_v") < F.col("_a"), 1)).alias("_below"))
-        inside = (joined.filter((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
-                  .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
-        w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-        cum = (inside.join(below, keys).join(sel.select(*keys, "_lo", "_hi", "_frac"), keys)
-               .withColumn("_cum", F.col("_below") + F.sum("_c").over(w)))
-        picked = cum.groupBy(*keys).agg(
-            F.min(F.when(F.col("_cum") > F.col("_lo"), F.col("_v"))).alias("_vlo"),
-            F.min(F.when(F.col("_cum") > F.col("_hi"), F.col("_v"))).alias("_vhi"),
-            F.min(F.col("_cum") - F.col("_c")).alias("_start"), F.max("_cum").alias("_end"),
-            F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"), F.first("_frac").alias("_frac"))
+        # One aggregate: rows below the bracket share the null key, rows inside keep their value.
+        tagged = (vals.join(sel, keys).filter(F.col("_v") <= F.col("_b"))
+                  .select(*keys, "_lo", "_hi", "_frac", F.when(F.col("_v") >= F.col("_a"), F.col("_v")).alias("_vk")))
+        counts = tagged.groupBy(*keys, "_lo", "_hi", "_frac", "_vk").agg(F.count(F.lit(1)).alias("_c"))
+        w = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_vk")).rowsBetween(Window.unboundedPreceding, 0)
+        cum = counts.withColumn("_cum", F.sum("_c").over(w)).filter(F.col("_vk").isNotNull())
+        picked = cum.groupBy(*keys, "_lo", "_hi", "_frac").agg(
+            F.min(F.when(F.col("_cum") > F.col("_lo"), F.col("_vk"))).alias("_vlo"),
+            F.min(F.when(F.col("_cum") > F.col("_hi"), F.col("_vk"))).alias("_vhi"),
+            F.min(F.col("_cum") - F.col("_c")).alias("_start"), F.max("_cum").alias("_end"))
         ok = (F.col("_start") <= F.col("_lo")) & (F.col("_end") > F.col("_hi"))
         val = F.when(ok, F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
         parts.append(picked.select(*keys, val.alias(f"p{i}"), ok.alias(f"_ok{i}")))
     out = reduce(lambda x, y: x.join(y, keys, "full"), parts) if parts else stats.select(*keys)
     groups = base.select(*keys).distinct() if groups is None else groups
-    out = groups.join(out, keys, "left")
+    out = _written(groups.join(out, keys, "left"))  # one row per group, read twice below
     ok_all = reduce(lambda x, y: x & y, [F.coalesce(F.col(f"_ok{i}"), F.lit(True)) for i in range(len(probs))])
     good = out.filter(ok_all).select(*keys, *[f"p{i}" for i in range(len(probs))])
     missed = out.filter(~ok_all).select(*keys)
@@ -92,3 +90,12 @@ def exact_percentile_column(df: DataFrame, keys: list[str], value: str, p: float
     """One exact percentile per group, named `name`."""
     return exact_percentiles(df, keys, value, [p], accuracy).withColumnRenamed("p0", name)
 
+
+
+def _written(df: DataFrame) -> DataFrame:
+    import uuid
+
+    from basketry.session import checkpoint_dir
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/basketry-quantiles-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
