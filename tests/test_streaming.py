@@ -147,3 +147,34 @@ def test_attribution_stream_equals_batch(spark, scratch):
         assert live[k].click_through_rate == pytest.approx(r.click_through_rate)
         assert live[k].total_revenue == pytest.approx(r.total_revenue)
         assert live[k].traffic_percentage == pytest.approx(r.traffic_percentage)
+
+
+def test_window_alert_definition_matches_brute_force(spark):
+    rows = _requests(500, seed=9)
+    rules = spark.createDataFrame(RULES, RULE_SCHEMA)
+    facts = mo.request_facts(spark.createDataFrame(rows, schemas.REQUEST_LOG))
+    got = {(r.window_start, r.metric_type): (r.samples, r.severity) for r in
+           sa.window_alerts(facts, mo.rule_list(rules), None).collect()}
+    want = {}
+    t_min = min(r["timestamp"] for r in rows).replace(second=0, microsecond=0)
+    t_max = max(r["timestamp"] for r in rows)
+    for metric, warn, crit, minutes, min_samples, direction in RULES:
+        start = t_min - dt.timedelta(minutes=minutes - 1)
+        while start <= t_max:
+            end = start + dt.timedelta(minutes=minutes)
+            inside = [r for r in rows if start <= r["timestamp"] < end]
+            n = len(inside)
+            if n and n >= min_samples:
+                value = {"response_time": sum(r["response_time_ms"] for r in inside) / n,
+                         "error_rate": sum(not r["success"] for r in inside) / n,
+                         "throughput": n / minutes,
+                         "conversion_rate": sum(r["conversion_value"] > 0 for r in inside) / n}[metric]
+                above = direction == "above"
+                hit = (lambda t: value >= t) if above else (lambda t: value <= t)
+                sev = "critical" if hit(crit) else "warning" if hit(warn) else None
+                if sev:
+                    want[(start.replace(tzinfo=None), metric)] = (n, sev)
+            start += dt.timedelta(minutes=1)
+    got = {(k[0].replace(tzinfo=None), k[1]): v for k, v in got.items()}
+    assert len(want) > 0
+    assert got == want
