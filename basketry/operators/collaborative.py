@@ -140,7 +140,7 @@ def factor_users(users: DataFrame, model: SVDModel) -> DataFrame:
 def cf_cold_start(users: DataFrame, interactions: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
     """Top n by catalogue rating for users without any scored pair."""
     ids = users.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
-    cold = ids.join(scored_pairs(interactions).select("user_id"), "user_id", "left_anti")
+    cold = ids.join(scored_pairs(interactions).select("user_id").distinct(), "user_id", "left_anti")
     lst = highest_rated(products, n).select("rank", "product_id", F.col("rating").alias("score"))
     return (with_fallback_list(cold, lst)
             .select("user_id", "rank", "product_id", "score", F.lit("popular_item_cold_start").alias("reason")))

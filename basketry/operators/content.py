@@ -296,7 +296,7 @@ def highest_rated(products: DataFrame, n: int) -> DataFrame:
 def cold_users(users: DataFrame, interactions: DataFrame) -> DataFrame:
     """Distinct users with no interaction row carrying their id."""
     ids = users.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
-    seen = interactions.select("user_id").filter(F.col("user_id").isNotNull())
+    seen = interactions.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
     return ids.join(seen, "user_id", "left_anti")
 
 
