@@ -162,15 +162,15 @@ def fit_svd(cells: DataFrame, k: int = RANK, n_iter: int = N_ITER, oversample: i
     x = steps.cut(cells.select("user_id", "product_id", F.col("interaction_score").cast("double").alias("x")),
                   force=True)
     items = x.select(F.col("product_id").alias("id")).distinct()
-    n_users = x.select("user_id").distinct().count()
-    n_items = items.count()
+    shape = x.agg(F.countDistinct("user_id"), F.countDistinct("product_id"), F.count(F.lit(1))).first()
+    n_users, n_items, nnz = int(shape[0]), int(shape[1]), int(shape[2])
     k = min(k, n_users, n_items)
     width = min(k + oversample, n_users, n_items)
     if k == 0:
         empty = spark.createDataFrame([], "id string, factors array<double>")
         return SVDModel(empty.withColumnRenamed("id", "user_id"), empty.withColumnRenamed("id", "product_id"), [], 0)
     if n_items * width * 8 <= broadcast_limit:
-        return _fit_broadcast(x, steps, k, width, n_iter, seed)
+        return _fit_broadcast(x, steps, k, width, n_iter, seed, nnz)
 
     def orth(m: DataFrame) -> DataFrame:
         m = steps.cut(m)
@@ -246,7 +246,8 @@ def _factor_pass(b_index, b_basis):
     return fn
 
 
-def _fit_broadcast(x: DataFrame, steps: "_Steps", k: int, width: int, n_iter: int, seed: int) -> SVDModel:
+def _fit_broadcast(x: DataFrame, steps: "_Steps", k: int, width: int, n_iter: int, seed: int,
+                   nnz: int) -> SVDModel:
     """Subspace iteration on X^T X with the item basis broadcast, then Rayleigh-Ritz.
 
     Round i: W = X^T X Z_i in one narrow pass over the user-partitioned cells
@@ -259,7 +260,6 @@ def _fit_broadcast(x: DataFrame, steps: "_Steps", k: int, width: int, n_iter: in
     ids = sorted(r[0] for r in x.select("product_id").distinct().collect())  # bounded by the size check
     n_items = len(ids)
     b_index = sc.broadcast({p: i for i, p in enumerate(ids)})
-    nnz = x.count()
     parts = max(sc.defaultParallelism, -(-nnz // CELLS_PER_TASK))
     by_user = x.repartition(parts, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
     by_user.count()
