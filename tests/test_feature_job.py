@@ -39,3 +39,15 @@ def test_stopped_run_is_invisible(spark, sf0001, scratch):
     sinks.write_dataset(spark.range(3).toDF("user_id"), scratch, "user_item_matrix", token)
     assert sinks.latest_run(spark, scratch) == committed
     assert sinks.read_dataset(spark, scratch, "user_item_matrix").count() > 3
+
+
+def test_written_datasets_equal_their_queries(spark, sf0001, scratch):
+    from basketry.plans import features as pf
+    from tests.oracle import spark_rows
+    run_feature_job(spark, sf0001, scratch, dt.datetime(2026, 6, 30, tzinfo=dt.timezone.utc))
+    for name in ("user_item_matrix", "user_features", "item_features", "cf_training_set",
+                 "product_content_features", "user_content_preferences", "cb_training_set"):
+        written = sinks.read_dataset(spark, scratch, name)
+        query = getattr(pf, name)(spark, sf0001)
+        assert written.columns == query.columns, name
+        assert spark_rows(written) == spark_rows(query), name
