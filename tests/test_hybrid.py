@@ -93,3 +93,30 @@ def test_requests_are_validated_and_served_once(spark, served):
     big = checked.filter("reject_reason IS NULL").select("request_id", "n")
     over = out.groupBy("request_id").count().join(big, "request_id").filter("count > n").count()
     assert over == 0
+
+
+def test_served_lists_equal_the_per_user_lists(spark, served):
+    d, users, inter, prod, model, full, profiles = served
+    requests = read_table(spark, d, "rec_requests")
+    out, _ = hy.serve_recommendation_requests(requests, users, inter, prod, model, full, profiles)
+    rows = out.collect()
+    cf_lists = {(r.user_id, r["rank"]): (r.product_id, r.score) for r in hy.unseen_recommend(users, inter, prod, model,
+                                                                                             20).collect()}
+    checked = 0
+    for r in rows:
+        if r.model_type == "cf":
+            assert cf_lists[(r.user_id, r["rank"])] == (r.product_id, r.score)
+            checked += 1
+    assert checked > 0
+    hybrid = [r for r in rows if r.model_type == "hybrid"]
+    by_n = {}
+    for r in hybrid:
+        by_n.setdefault(r.request_id, []).append(r)
+    rid, lst = next(iter(by_n.items()))
+    n = len(lst)
+    user = lst[0].user_id
+    one = users.filter(F.col("user_id") == user)
+    want = [(x.product_id, x.hybrid_score) for x in sorted(
+        hy.serving_hybrid(one, inter, prod, model, full, profiles, n).collect(), key=lambda x: x["rank"])]
+    got = [(x.product_id, x.score) for x in sorted(lst, key=lambda x: x["rank"])]
+    assert got == want
