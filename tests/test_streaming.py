@@ -178,3 +178,19 @@ def test_window_alert_definition_matches_brute_force(spark):
     got = {(k[0].replace(tzinfo=None), k[1]): v for k, v in got.items()}
     assert len(want) > 0
     assert got == want
+
+
+def test_model_metric_stream_restarts_from_checkpoint(spark, scratch):
+    rows = _requests(300, seed=21)
+    src = f"{scratch}/src"
+    _write(rows[:150], schemas.REQUEST_LOG, src, 2)
+    smm.run_stream_model_metrics(spark, src, f"{scratch}/sink", f"{scratch}/ck").awaitTermination()
+    _write(rows[150:], schemas.REQUEST_LOG, src, 2, start=2)
+    smm.run_stream_model_metrics(spark, src, f"{scratch}/sink", f"{scratch}/ck").awaitTermination()
+    got = {r.model: r for r in smm.read_model_metrics(spark, f"{scratch}/sink").collect()}
+    facts = mo.request_facts(spark.createDataFrame(rows, schemas.REQUEST_LOG))
+    want = {r.model: r for r in mo.model_metrics(facts).collect()}
+    assert set(got) == set(want)
+    for m in want:
+        assert got[m].total_requests == want[m].total_requests
+        assert got[m].avg_response_time_ms == pytest.approx(want[m].avg_response_time_ms)
