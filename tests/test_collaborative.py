@@ -128,3 +128,13 @@ def test_join_path_fits_as_well(spark, fitted):
     assert a.evaluated_pairs == b.evaluated_pairs
     assert b.rmse == pytest.approx(a.rmse, rel=0.01)
     np.testing.assert_allclose(joined.singular_values[:10], model.singular_values[:10], rtol=1e-6)
+
+
+def test_holdout_evaluation_counts(spark):
+    d = os.path.join(data_root(), "sf0.001")
+    r = pcf.cf_holdout_evaluation(spark, d).first()
+    split = pcf.holdout_split(spark, d)
+    assert r.train_pairs == split.filter("split = 'train'").count()
+    assert r.test_pairs == split.filter("split = 'test'").count()
+    assert 0 < r.evaluated_pairs <= r.test_pairs
+    assert r.rmse >= r.mae > 0

@@ -112,3 +112,16 @@ def test_retraining_respects_one_day_gap(spark):
     flags = {r.model: r for r in mo.retraining_flags(metrics, log, T0).collect()}
     assert set(flags) == {"cf"}
     assert flags["cf"].reasons == ["accuracy dropped to 50.00%", "response time increased to 150.0ms"]
+
+
+def test_alert_feed_order_and_counts(spark):
+    # Made-up alerts: two requests share the latest time, so rule order decides within one request.
+    rows = [("r1", T0, "throughput", "critical", 2.0, 20.0, "m"),
+            ("r2", T0 + dt.timedelta(minutes=1), "error_rate", "warning", 0.06, 0.05, "m"),
+            ("r2", T0 + dt.timedelta(minutes=1), "response_time", "critical", 250.0, 200.0, "m"),
+            ("r3", T0 + dt.timedelta(minutes=1), "conversion_rate", "warning", 0.08, 0.1, "m")]
+    alerts = spark.createDataFrame(rows, "request_id string, timestamp timestamp, metric_type string, "
+                                         "severity string, current_value double, threshold_value double, message string")
+    feed = mo.alert_feed(alerts, n=3).first()
+    assert [a.metric_type for a in feed.recent_alerts] == ["conversion_rate", "response_time", "error_rate"]
+    assert (feed.critical_count, feed.warning_count, feed.total_alerts) == (1, 2, 4)
