@@ -40,7 +40,7 @@ def _local_index(batches):
         n += m
 
 
-def dense_index(ids: DataFrame, materialize) -> DataFrame:
+def dense_index(ids: DataFrame, materialize, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """0-based position of every distinct id in ascending order, without a single-partition sort.
 
     Ids are range-partitioned and sorted within ranges, numbered locally, and
@@ -49,7 +49,7 @@ def dense_index(ids: DataFrame, materialize) -> DataFrame:
     """
     distinct = ids.select("id").filter(F.col("id").isNotNull()).distinct()
     n = distinct.count()
-    parts = max(1, math.ceil(n / ROWS_PER_RANGE))
+    parts = max(1, math.ceil(n / rows_per_range))
     ranged = distinct.repartitionByRange(parts, "id").sortWithinPartitions("id")
     local = materialize(ranged.mapInPandas(_local_index, "id string, part int, local long"))
     sizes = sorted((r["part"], r["count"]) for r in local.groupBy("part").count().collect())

@@ -138,3 +138,21 @@ def test_holdout_evaluation_counts(spark):
     assert r.test_pairs == split.filter("split = 'test'").count()
     assert 0 < r.evaluated_pairs <= r.test_pairs
     assert r.rmse >= r.mae > 0
+
+
+def test_dense_index_across_many_ranges(spark, scratch):
+    from pyspark.sql import functions as F
+    counter = {"n": 0}
+
+    def materialize(df):
+        counter["n"] += 1
+        path = f"{scratch}/ranges-{counter['n']}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+    # Made-up ids with repeats and a null.
+    ids = spark.createDataFrame([(f"id{i % 997:04d}",) for i in range(3000)] + [(None,)], "id string")
+    got = {r.id: r.idx for r in cf.dense_index(ids, materialize, rows_per_range=50).collect()}
+    want = {v: i for i, v in enumerate(sorted({f"id{i % 997:04d}" for i in range(3000)}))}
+    assert got == want
+    assert counter["n"] == 1
+    assert ids.select(F.countDistinct("id")).first()[0] == len(got)
