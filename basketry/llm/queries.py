@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm.bpe import decode_ids, encode_texts, ids_text, read_tokenizer
 from basketry.llm.quality import score_quality, train_quality_model
 
 #: A document counts as good from this quality score on.
@@ -30,3 +31,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_quality(docs.select("doc_id", "text"), net, "score")
     return scored.select("doc_id", (id_fold(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text they decode to."""
+    config = read_tokenizer()
+    encoded = encode_texts(table(spark, data_dir, "documents").select("doc_id", "text"), config).select("doc_id", "ids")
+    digests = encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
+                             F.sha2(ids_text().cast("binary"), 256).alias("ids_sha256"))
+    return decode_ids(digests, config).select("doc_id", "n_tokens", "ids_sha256",
+                                              F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
