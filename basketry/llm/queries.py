@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.bpe import decode_ids, encode_texts, ids_text, read_tokenizer
+from basketry.llm.packing import pack_documents
 from basketry.llm.quality import score_quality, train_quality_model
 
 #: A document counts as good from this quality score on.
@@ -41,3 +42,9 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
                              F.sha2(ids_text().cast("binary"), 256).alias("ids_sha256"))
     return decode_ids(digests, config).select("doc_id", "n_tokens", "ids_sha256",
                                               F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 4096 tokens, with a checksum of each piece's ids."""
+    packed = pack_documents(table(spark, data_dir, "documents"), read_tokenizer())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
