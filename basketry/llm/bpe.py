@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 WORD_FILE = "word_bpe_49k.json"
 #: Words remembered between batches, and characters of text encoded at once.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 SLICE_CHARS = 4_000_000
 #: White space as tokenizers know it: without four control characters that str.split() adds.
 _BLANK = re.compile(r"[^\S\x1c-\x1f]+")
@@ -223,14 +224,16 @@ def encoder(config: str) -> WordEncoder:
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_CHARS) -> Iterator[tuple[pa.RecordBatch, list]]:
-    """Parts of `batch` with about `most` characters in `column` each, and the column's values."""
-    values = batch.column(column).to_pylist()
-    start = size = 0
-    for i, v in enumerate(values):
-        size += len(v or "")
-        if size >= most or i == len(values) - 1:
-            yield batch.slice(start, i + 1 - start), values[start:i + 1]
-            start, size = i + 1, 0
+    """Parts of `batch` with about `most` bytes or list items in `column` each, and the column's values."""
+    values = batch.column(column)
+    lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+    total = np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < batch.num_rows:
+        end = max(start + 1, int(np.searchsorted(total, (total[start - 1] if start else 0) + most, "right")))
+        part = batch.slice(start, end - start)
+        yield part, part.column(column).to_pylist()
+        start = end
 
 
 def encode_texts(docs: DataFrame, config: str, column: str = "ids") -> DataFrame:
@@ -264,7 +267,7 @@ def decode_ids(rows: DataFrame, config: str, ids: str = "ids", column: str = "de
         tokenizer = encoder(shared.value).tokenizer
         names = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
         for batch in batches:
-            for part, values in slices(batch, ids, SLICE_CHARS // 4):
+            for part, values in slices(batch, ids, SLICE_CHARS // 8):
                 if tokenizer.decoder is None:
                     texts = [" ".join(map(names.__getitem__, v or ())) for v in values]
                 else:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.bpe import decode_ids, encode_texts, ids_text, read_tokenizer
+from basketry.llm.minhash import near_duplicates
 from basketry.llm.packing import pack_documents
 from basketry.llm.quality import score_quality, train_quality_model
 
@@ -48,3 +49,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of 4096 tokens, with a checksum of each piece's ids."""
     packed = pack_documents(table(spark, data_dir, "documents"), read_tokenizer())
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents: three-word shingles, Jaccard similarity of 0.85 or more."""
+    return near_duplicates(table(spark, data_dir, "documents"), width=3, percent=85)
