@@ -2,10 +2,11 @@
 
 Tokenizers that drop white space encode every word by itself, so a batch of
 texts needs one encoding per distinct word. The distinct words are put into a
-trie (their sorted order is its depth-first order) and each node keeps the last
-token of its prefix's encoding. A prefix ends in exactly one token that stays
-apart from the last token before it, so a node needs only the states above it,
-and words that share a prefix share the work.
+trie and every node keeps the last token of its prefix's encoding. A prefix ends
+in exactly one token that stays apart from the last token before it, so a node
+needs only the states above it, and words that share a prefix share the work.
+States pass from each node to its children, NumPy taking the nodes of one depth
+together.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ WORD_FILE = "word_bpe_49k.json"
 #: Words remembered between batches, and characters of text encoded at once.
 REMEMBERED_WORDS = 600_000
 SLICE_CHARS = 4_000_000
+#: Longer words, which share few prefixes, are left to the tokenizer itself.
+LONG_WORD = 48
 #: White space as tokenizers know it: without four control characters that str.split() adds.
 _BLANK = re.compile(r"[^\S\x1c-\x1f]+")
 
@@ -55,7 +58,7 @@ class MergeTable:
             pair = self.ids[left], self.ids[right]
             self.rank[pair] = rank
             self.parts.setdefault(self.ids[left + right], (*pair, rank))
-        self.known: dict[tuple[int, int], bool] = {}
+        self.known: dict[int, bool] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """Tokens that lie at one end of `token` while it forms, each with the rank of the merge that takes it."""
@@ -67,117 +70,173 @@ class MergeTable:
 
     def apart(self, left: int, right: int) -> bool:
         """True if no merge joins the two across their border before it would form them."""
-        pair = left, right
-        if pair not in self.known:
-            self.known[pair] = not any(
-                (rank := self.rank.get((a, b))) is not None and rank < a_until and rank <= b_until
-                for a, a_until in self._edge(left, 1) for b, b_until in self._edge(right, 0))
-        return self.known[pair]
+        return not any((rank := self.rank.get((a, b))) is not None and rank < a_until and rank <= b_until
+                       for a, a_until in self._edge(left, 1) for b, b_until in self._edge(right, 0))
+
+    def all_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """`apart` for many pairs; answers are remembered."""
+        known, keys = self.known, (left.astype(np.int64) << 32 | right).tolist()
+        for key in set(keys).difference(known):
+            known[key] = key >= 0 and self.apart(key >> 32, key & 0xFFFFFFFF)
+        return np.fromiter(map(known.__getitem__, keys), bool, len(keys))
 
 
 class Suffixes:
-    """Automaton over the vocabulary: after reading a string, all tokens that end it, longest first."""
-
-    def __init__(self, ids: dict[str, int], word_end: str):
-        self.step: list[dict[str, int]] = [{}]
-        inner: list[list[tuple[int, int]]] = [[]]
-        final: list[list[tuple[int, int]]] = [[]]
-        for token, i in ids.items():
-            ends = token.endswith(word_end) and len(token) > len(word_end)
-            text = token[:-len(word_end)] if ends else token
+    """Automaton over the vocabulary: after reading some bytes, all tokens that end them, longest first.
+
+    Tokens inside a word and tokens that close one are kept apart (`inner`, `final`).
+    """
+
+    def __init__(self, tokens: list[tuple[bytes, int, bool]]):
+        steps: list[dict[int, int]] = [{}]
+        ends: tuple[list, list] = ([[]], [[]])
+        for text, i, closes in tokens:
             at = 0
-            for char in text:
-                at = self.step[at].setdefault(char, len(self.step))
-                if at == len(self.step):
-                    self.step.append({})
-                    inner.append([])
-                    final.append([])
-            (final if ends else inner)[at].append((len(text), i))
-        self.back = [0] * len(self.step)
-        queue = list(self.step[0].values())
+            for byte in text:
+                at = steps[at].setdefault(byte, len(steps))
+                if at == len(steps):
+                    steps.append({})
+                    ends[0].append([])
+                    ends[1].append([])
+            ends[closes][at].append((len(text), i))
+        back = [0] * len(steps)
+        queue = list(steps[0].values())
         for at in queue:
-            inner[at] += inner[self.back[at]]
-            final[at] += final[self.back[at]]
-            for char, to in list(self.step[at].items()):
-                self.back[to] = self.read(self.back[at], char)
+            for own in ends:
+                own[at] += own[back[at]]
+            for byte, to in steps[at].items():
+                up = back[at]
+                while byte not in steps[up] and up:
+                    up = back[up]
+                back[to] = steps[up].get(byte, 0)
                 queue.append(to)
-        self.inner, self.final = inner, final
-
-    def read(self, at: int, char: str) -> int:
-        while char not in self.step[at] and at:
-            at = self.back[at]
-        return self.step[at].get(char, 0)
+        edges = np.array(sorted((at << 8 | byte, to) for at, step in enumerate(steps) for byte, to in step.items()))
+        self.edges, self.targets, self.back = edges[:, 0].copy(), edges[:, 1].copy(), np.array(back)
+        self.inner, self.final = map(self._table, ends)
+
+    @staticmethod
+    def _table(ends: list[list[tuple[int, int]]]) -> tuple[np.ndarray, np.ndarray]:
+        return (np.cumsum([0] + [len(e) for e in ends]),
+                np.array([pair for own in ends for pair in own] + [(0, -1)], np.int64))
+
+    def read(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The state after one more byte for each of many states."""
+        out, todo, at = np.zeros(len(states), np.int64), np.arange(len(states)), states
+        while len(todo):
+            key = at << 8 | symbols[todo]
+            place = np.minimum(np.searchsorted(self.edges, key), len(self.edges) - 1)
+            found = self.edges[place] == key
+            out[todo[found]] = self.targets[place[found]]
+            go_on = ~found & (at > 0)
+            todo, at = todo[go_on], self.back[at[go_on]]
+        return out
 
 
 class WordEncoder:
     """Encodes texts as `tokenizers` does without special tokens added, for models that drop white space."""
 
     def __init__(self, config: str):
-        model = json.loads(config)["model"]
-        self.tokenizer = Tokenizer.from_str(config)
-        self.word_end = model.get("end_of_word_suffix")
-        if model["type"] != "BPE" or not self.word_end or model.get("dropout"):
+        parsed = json.loads(config)
+        model, end = parsed["model"], parsed["model"].get("end_of_word_suffix")
+        if model["type"] != "BPE" or not end or model.get("dropout"):
             raise ValueError("a BPE tokenizer with an end-of-word suffix and without dropout is needed")
-        self.merges = MergeTable(model)
-        self.suffixes = Suffixes(model["vocab"], self.word_end)
+        self.tokenizer = Tokenizer.from_str(config)
+        alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
+        plain = {c: ord(c) for c in alphabet if ord(c) < 256}
+        self.byte = plain | dict(zip((c for c in alphabet if ord(c) > 255), sorted(set(range(256)) - set(plain.values()))))
+        tokens = []
+        for token, i in model["vocab"].items():
+            closes = token.endswith(end) and token != end
+            text = token[:-len(end)] if closes else token
+            if all(c in self.byte for c in text):
+                tokens.append((self._bytes(text), i, closes))
+        self.merges, self.suffixes = MergeTable(model), Suffixes(tokens)
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
-        self.packed = [np.uint32(i).tobytes() for i in range(self.tokenizer.get_vocab_size())]
+        self.cut = _common_cut(parsed)
         self.words: dict[str, bytes] = {}
-        self.cut = _common_cut(json.loads(config))
-        level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.visible = {c: level.pre_tokenize_str(chr(c))[0][0] for c in range(33, 256) if _COMMON.match(chr(c))}
-
-    def encode_trie(self, pieces: Iterable[str]) -> dict[str, bytes]:
-        """Ids (little-endian 32-bit) of each distinct piece, depth-first through their trie."""
-        merges, suffixes, packed = self.merges, self.suffixes, self.packed
-        read, known, apart, step = suffixes.read, merges.known, merges.apart, suffixes.step
-        states, last, encoded = [0], [-1], [b""]
-        out, before = {}, ""
-
-        def token(depth: int, endings: list[tuple[int, int]]) -> tuple[int, int]:
-            for size, i in endings:
-                left = last[depth - size]
-                if left < 0 or (known[left, i] if (left, i) in known else apart(left, i)):
-                    return depth - size, i
-            raise ValueError("the vocabulary lacks a single character")
-
-        for piece in sorted(pieces):
-            shared, top = 0, min(len(before), len(piece)) - 1
-            while shared < top and before[shared] == piece[shared]:
-                shared += 1
-            del states[shared + 1:], last[shared + 1:], encoded[shared + 1:]
-            for depth in range(shared + 1, len(piece)):
-                char, at = piece[depth - 1], states[-1]
-                at = step[at][char] if char in step[at] else read(at, char)
-                start, i = token(depth, suffixes.inner[at])
-                states.append(at)
-                last.append(i)
-                encoded.append(encoded[start] + packed[i])
-            start, i = token(len(piece), suffixes.final[read(states[-1], piece[-1])])
-            out[piece] = encoded[start] + packed[i]
-            before = piece
-        return out
+
+    def _bytes(self, visible: str) -> bytes:
+        return bytes(map(self.byte.__getitem__, visible))
+
+    def encode_trie(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids (little-endian 32-bit) of each of the sorted distinct pieces of words."""
+        sizes = np.array([len(p) for p in pieces])
+        n, deepest = len(pieces), int(sizes.max())
+        symbols = np.array(pieces, f"S{deepest}").view(np.uint8).reshape(n, deepest).astype(np.int64)
+        equal = np.cumprod(symbols[1:] == symbols[:-1], axis=1).sum(1)
+        shared = np.concatenate([[0], np.minimum(equal, np.minimum(sizes[1:], sizes[:-1]) - 1)])
+        # Of each depth and row: the row that made the node, and that node's automaton state, last token and its start.
+        maker, state, last, start = np.zeros((4, deepest + 1, n), np.int32)
+        last[0] = -1
+
+        def ending(rows: np.ndarray, depth: int, states: np.ndarray, table: tuple) -> tuple[np.ndarray, np.ndarray]:
+            """The one token that ends each node's prefix and stays apart from the token before it."""
+            token, begins = np.zeros((2, len(rows)), np.int64)
+            todo, at = np.arange(len(rows)), table[0][states]
+            while len(todo):
+                if (at >= table[0][states[todo] + 1]).any():
+                    raise ValueError("the vocabulary lacks a single byte")
+                size, own = table[1][at].T
+                before = depth - size
+                left = last[before, maker[before, rows[todo]]]
+                fits = (before == 0) | self.merges.all_apart(left, own)
+                token[todo[fits]], begins[todo[fits]] = own[fits], before[fits]
+                todo, at = todo[~fits], at[~fits] + 1
+            return token, begins
+
+        closing, closing_start = np.zeros((2, n), np.int64)
+        for depth in range(1, deepest + 1):
+            above = lambda rows: state[depth - 1, maker[depth - 1, rows]].astype(np.int64)
+            new = np.flatnonzero((sizes > depth) & (shared < depth))
+            if len(new):
+                state[depth, new] = now = self.suffixes.read(above(new), symbols[new, depth - 1])
+                last[depth, new], start[depth, new] = ending(new, depth, now, self.suffixes.inner)
+                maker[depth, new] = new
+                np.maximum.accumulate(maker[depth], out=maker[depth])
+            done = np.flatnonzero(sizes == depth)
+            if len(done):
+                now = self.suffixes.read(above(done), symbols[done, depth - 1])
+                closing[done], closing_start[done] = ending(done, depth, now, self.suffixes.final)
+        columns, rows, at = [closing], np.arange(n), closing_start
+        counts = np.ones(n, np.int64)
+        while (at > 0).any():
+            owner = maker[at, rows]
+            columns.append(np.where(at > 0, last[at, owner], -1))
+            counts += at > 0
+            at = np.where(at > 0, start[at, owner], 0)
+        ids = np.stack(columns[::-1], axis=1)
+        flat = ids[ids >= 0].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(counts)).tolist()
+        return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
     def _learn(self, words: set[str], special: bool) -> None:
         """Encode words not seen lately, cut into pieces by the tokenizer's own rules; pieces are remembered as words."""
-        known, pieces, cuts = self.words, {}, []
+        known, cuts, pieces = self.words, [], {}
         for word in words:
-            if not word or special and self.special.search(word):
+            if not word or len(word) > LONG_WORD or special and self.special.search(word):
                 known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
             elif self.cut and _COMMON.fullmatch(word):
-                word_cut = (word,) if word.isalpha() and word.islower() else self.cut(word.lower())
-                pieces.update((p, p if p.isascii() else p.translate(self.visible)) for p in word_cut if p not in known)
-                if len(word_cut) > 1 or word_cut[0] != word:
-                    cuts.append((word, word_cut))
+                if word.isalpha() and word.islower():
+                    pieces[word] = word.encode()
+                else:
+                    own = self.cut(word.lower())
+                    cuts.append((word, own))
+                    for p in own:
+                        if p not in known:
+                            pieces[p] = p.encode()
             else:
                 text = self.tokenizer.normalizer.normalize_str(word) if self.tokenizer.normalizer else word
-                found = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-                known[word] = b"".join(map(self.encode_trie(set(found)).__getitem__, found))
-        ids = self.encode_trie(set(pieces.values()))
-        known.update((p, ids[visible]) for p, visible in pieces.items())
-        for word, word_cut in cuts:
-            known[word] = b"".join([known[p] for p in word_cut])
+                own = [(p,) for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+                cuts.append((word, own))
+                pieces.update((p, self._bytes(p[0])) for p in own)
+        if pieces:
+            order = sorted(set(pieces.values()))
+            ids = dict(zip(order, self.encode_trie(order)))
+            found = {p: ids[b] for p, b in pieces.items()}
+            known.update((p, i) for p, i in found.items() if isinstance(p, str))
+            for word, own in cuts:
+                known[word] = b"".join([found[p] if p in found else known[p] for p in own])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each whole text as little-endian 32-bit integers; a null text has none."""
@@ -190,7 +249,7 @@ class WordEncoder:
                 lower = text
             split.append(_BLANK.split(lower or ""))
         distinct = set().union(*split)
-        new = distinct - self.words.keys()
+        new = distinct.difference(self.words)
         if len(self.words) + len(new) > REMEMBERED_WORDS:
             self.words = {w: self.words[w] for w in distinct - new}
         self._learn(new, special)
@@ -264,7 +323,7 @@ def decode_ids(rows: DataFrame, config: str, ids: str = "ids", column: str = "de
     shared = kept.sparkSession.sparkContext.broadcast(config)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = encoder(shared.value).tokenizer
+        tokenizer = Tokenizer.from_str(shared.value)
         names = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
         for batch in batches:
             for part, values in slices(batch, ids, SLICE_CHARS // 8):
