@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from basketry.llm.bpe import decode_ids, encode_texts, ids_text, read_tokenizer
 from basketry.llm.minhash import near_duplicates
+from basketry.llm.neighbours import near_vectors
 from basketry.llm.packing import pack_documents
 from basketry.llm.quality import score_quality, train_quality_model
+from basketry.llm.topk import top_k
 
 #: A document counts as good from this quality score on.
 QUALITY_THRESHOLD = 0.3
@@ -54,3 +56,13 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: three-word shingles, Jaccard similarity of 0.85 or more."""
     return near_duplicates(table(spark, data_dir, "documents"), width=3, percent=85)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest-scoring other vectors for every twentieth vector."""
+    return top_k(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.9 or more."""
+    return near_vectors(table(spark, data_dir, "embeddings"))
