@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.bpe import decode_ids, encode_texts, ids_text, read_tokenizer
+from basketry.llm.language import identify_languages, learn_languages
 from basketry.llm.minhash import near_duplicates
 from basketry.llm.neighbours import near_vectors
 from basketry.llm.packing import pack_documents
@@ -66,3 +67,14 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of vectors with a cosine of 0.9 or more."""
     return near_vectors(table(spark, data_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of the documents with a known one.
+
+    Rows whose id falls in part 2 of 4 are held out of training.
+    """
+    docs = table(spark, data_dir, "documents")
+    names, model = learn_languages(docs.where(id_fold(4) != 2))
+    found = identify_languages(docs.select("doc_id", "text"), names, model)
+    return found.select("doc_id", (id_fold(4) == 2).alias("held_out"), "lang_pred", "score", "lang_shares")
