@@ -56,15 +56,20 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return starts, mix((total[ends] - total[starts]) * down[starts])
 
 
-def _sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
-    starts, words = word_hashes(b" ".join(texts))
-    bounds = np.cumsum([0] + [len(t) + 1 for t in texts])
-    cuts = np.searchsorted(starts, bounds)
+def combine(words: np.ndarray, width: int) -> np.ndarray:
+    """One hash for each run of `width` words."""
     n = max(0, len(words) - width + 1)
     runs = np.zeros(n, np.uint64)
     for k in range(width):
         runs += words[k:k + n] * _SEEDS[1][k]
-    runs = mix(runs)
+    return mix(runs)
+
+
+def _sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
+    starts, words = word_hashes(b" ".join(texts))
+    bounds = np.cumsum([0] + [len(t) + 1 for t in texts])
+    cuts = np.searchsorted(starts, bounds)
+    runs = combine(words, width)
     for a, b in zip(cuts[:-1], cuts[1:]):
         if b - a >= width:
             yield np.unique(runs[a:b - width + 1])
