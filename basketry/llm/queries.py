@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.bpe import decode_ids, encode_texts, ids_text, read_tokenizer
 from basketry.llm.language import identify_languages, learn_languages
+from basketry.llm.lines import remove_repeated_lines
 from basketry.llm.minhash import near_duplicates
 from basketry.llm.neighbours import near_vectors
 from basketry.llm.packing import pack_documents
@@ -78,3 +79,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     names, model = learn_languages(docs.where(id_fold(4) != 2))
     found = identify_languages(docs.select("doc_id", "text"), names, model)
     return found.select("doc_id", (id_fold(4) == 2).alias("held_out"), "lang_pred", "score", "lang_shares")
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier document or line already has, exactly or nearly."""
+    return remove_repeated_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
