@@ -12,6 +12,7 @@ from basketry.llm.minhash import near_duplicates
 from basketry.llm.neighbours import near_vectors
 from basketry.llm.packing import pack_documents
 from basketry.llm.quality import score_quality, train_quality_model
+from basketry.llm.secrets import find_secrets
 from basketry.llm.topk import top_k
 
 #: A document counts as good from this quality score on.
@@ -84,3 +85,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that an earlier document or line already has, exactly or nearly."""
     return remove_repeated_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every credential-like string of the documents, with its probability of being a real one."""
+    return find_secrets(table(spark, data_dir, "documents")).drop("text_hash")
