@@ -11,6 +11,7 @@ from basketry.llm.lines import remove_repeated_lines
 from basketry.llm.minhash import near_duplicates
 from basketry.llm.neighbours import near_vectors
 from basketry.llm.packing import pack_documents
+from basketry.llm.pii import replace_personal_data
 from basketry.llm.quality import score_quality, train_quality_model
 from basketry.llm.secrets import find_secrets
 from basketry.llm.topk import top_k
@@ -90,3 +91,9 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every credential-like string of the documents, with its probability of being a real one."""
     return find_secrets(table(spark, data_dir, "documents")).drop("text_hash")
+
+
+def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates for its personal data, drawn with the key in `basketry.surrogate.key`."""
+    key = spark.conf.get("basketry.surrogate.key", "set a key of your own").encode()
+    return replace_personal_data(table(spark, data_dir, "documents").select("doc_id", "text"), key)
