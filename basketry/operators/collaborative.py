@@ -190,7 +190,3 @@ def cf_similar_items(model: SVDModel, products: DataFrame, n: int = 10) -> DataF
                      F.col("score").alias("similarity"))
             .join(details, "similar_product_id")
             .select("product_id", "rank", "similar_product_id", "similarity", "name", "category"))
-
-
-def rank_within(df: DataFrame, by: str, n: int) -> DataFrame:
-    return top_k(df, [by], [F.desc("score"), F.asc("product_id")], n)

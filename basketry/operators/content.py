@@ -23,7 +23,9 @@ from basketry.functions.ranking import SCORE_DECIMALS, top_k
 from basketry.functions.weights import interaction_weight
 from basketry.operators import features as fe
 from basketry.operators.quality import sample_order
+from basketry.operators.quantiles import exact_percentiles
 from basketry.operators.scoring import top_k_scores
+from basketry.session import written
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -53,7 +55,6 @@ def price_zscore(products: DataFrame) -> DataFrame:
 
 def price_quartile_bins(products: DataFrame) -> DataFrame:
     """Right-closed bins by the catalogue's own exact price quartiles."""
-    from basketry.operators.quantiles import exact_percentiles
     qs = exact_percentiles(products, [], "price", [0.25, 0.5, 0.75])
     qs = F.broadcast(qs.select(F.col("p0").alias("q25"), F.col("p1").alias("q50"), F.col("p2").alias("q75")))
     p = F.col("price")
@@ -188,20 +189,10 @@ def build_content_model(products: DataFrame, lite: bool = False, stop_words: lis
                       if vocab else F.array().cast("array<double>"))
         names += [f"text_{t}" for t in vocab]
         families.update(price=5, rating=5, text=len(vocab))
-    vectors = _written(base.select("product_id", F.concat(*blocks).alias("features")))
+    vectors = written(base.select("product_id", F.concat(*blocks).alias("features")), "product_vectors")
     return ContentModel(vectors, names, families, vocab_df, products)
 
 
-def _written(df: DataFrame) -> DataFrame:
-    """Write a reused intermediate once to the checkpoint folder and read it back."""
-    import uuid
-
-    from basketry.session import checkpoint_dir
-    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/basketry-content-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def product_vectors(products: DataFrame, stop_words: list[str] | None = None) -> DataFrame:
     return build_content_model(products, lite=False, stop_words=stop_words).vectors
 
@@ -278,7 +269,7 @@ def _profiles_broadcast(pairs: DataFrame, vectors: DataFrame, dim: int) -> DataF
     out = pairs.repartition("user_id").mapInPandas(
         _profile_pass(b_index, b_matrix),
         "user_id string, total_interactions bigint, total_weight double, features array<double>")
-    return _written(out)
+    return written(out, "user_profiles")
 
 
 # ----------------------------------------------------------------------------- rankings
@@ -402,7 +393,3 @@ def evaluate_content(users: DataFrame, interactions: DataFrame, products: DataFr
                     F.try_divide(F.col("sampled_users").cast("double"), F.col("_profiled").cast("double"))
                     .alias("recommendation_coverage"),
                     (F.col("_cold") == F.least(F.lit(n), F.col("_rated"))).alias("cold_start_handled")))
-
-
-def round_score(c: Column) -> Column:
-    return F.round(c, SCORE_DECIMALS)

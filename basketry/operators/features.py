@@ -19,7 +19,6 @@ ACTIVITY_TIERS = ((50, "high"), (20, "medium"))  # at least N events -> level; e
 POPULARITY_WEIGHTS = (0.3, 0.4, 0.3)  # interactions, distinct users, purchases
 PRICE_BANDS = ((100.0, "budget"), (500.0, "mid_range"), (1000.0, "premium"))  # price < edge
 TOP_BRANDS = 10
-MAX_VOCABULARY = 10_000  # guard on vocabularies collected as plan literals
 
 
 def _count_if(cond: Column) -> Column:
@@ -136,19 +135,12 @@ def feature_name(prefix: str, c: Column) -> Column:
     return F.concat(F.lit(prefix), F.regexp_replace(F.lower(c), " ", "_"))
 
 
-def _collect_small(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_VOCABULARY + 1).collect()
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError(f"{what} has more than {MAX_VOCABULARY} entries; refusing to inline it")
-    return rows
-
-
 def category_vocabulary(products: DataFrame) -> list[tuple[str, str]]:
-    """Sorted distinct non-null categories with their feature names."""
+    """Sorted distinct non-null categories with their feature names; each becomes a flag of every product."""
     df = (products.select("category").filter(F.col("category").isNotNull()).distinct()
           .select("category", feature_name("category_", F.col("category")).alias("feature_name"))
           .orderBy("category"))
-    return [(r[0], r[1]) for r in _collect_small(df, "category vocabulary")]
+    return [(r[0], r[1]) for r in df.collect()]
 
 
 def top_brands(products: DataFrame, n: int = TOP_BRANDS) -> list[tuple[str, str]]:
@@ -161,13 +153,7 @@ def top_brands(products: DataFrame, n: int = TOP_BRANDS) -> list[tuple[str, str]
 
 
 def _one_hot_long(products: DataFrame, col: str, vocab: list[tuple[str, str]]) -> DataFrame:
-    entries = [F.struct(F.lit(fname).alias("feature_name"),
-                        F.when(F.col(col) == F.lit(value), 1.0).otherwise(0.0).alias("value"))
-               for value, fname in vocab]
-    if not entries:
-        return products.sparkSession.createDataFrame([], "product_id string, feature_name string, value double")
-    return (products.select("product_id", F.explode(F.array(*entries)).alias("e"))
-            .select("product_id", "e.feature_name", "e.value"))
+    return products.select("product_id", F.explode(_flag_map(col, vocab)).alias("feature_name", "value"))
 
 
 def category_one_hot(products: DataFrame) -> DataFrame:
@@ -209,11 +195,14 @@ def normalize_products(products: DataFrame) -> DataFrame:
 
 
 def _flag_map(col: str, vocab: list[tuple[str, str]]) -> Column:
+    """Map from feature name to flag; values whose names agree (such as case variants) share one entry."""
     if not vocab:
         return F.create_map().cast("map<string,double>")
-    keys = F.array(*[F.lit(f) for _, f in vocab])
-    vals = F.array(*[F.when(F.col(col) == F.lit(v), 1.0).otherwise(0.0) for v, _ in vocab])
-    return F.map_from_arrays(keys, vals)
+    names: dict[str, list[str]] = {}
+    for value, name in vocab:
+        names.setdefault(name, []).append(value)
+    flags = [F.when(F.col(col).isin(values), 1.0).otherwise(0.0) for values in names.values()]
+    return F.map_from_arrays(F.array(*[F.lit(n) for n in names]), F.array(*flags))
 
 
 def product_content_features(products: DataFrame, n_brands: int = TOP_BRANDS) -> DataFrame:
@@ -241,10 +230,8 @@ def category_preference(interactions: DataFrame) -> DataFrame:
 def category_preference_pivot(interactions: DataFrame, prefs: DataFrame | None = None) -> DataFrame:
     """User x category preference map with every category present (0.0 where none)."""
     prefs = category_preference(interactions) if prefs is None else prefs
-    cats = _collect_small(
-        interactions.filter(F.col("user_id").isNotNull() & F.col("product_category").isNotNull())
-        .select("product_category").distinct().orderBy("product_category"), "interaction categories")
-    cats = [r[0] for r in cats]
+    cats = [r[0] for r in interactions.filter(F.col("user_id").isNotNull() & F.col("product_category").isNotNull())
+            .select("product_category").distinct().orderBy("product_category").collect()]
     users = interactions.filter(F.col("user_id").isNotNull()).select("user_id").distinct()
     own = (prefs.groupBy("user_id")
            .agg(F.map_from_entries(F.collect_list(F.struct("product_category", "category_preference_score")))
@@ -256,12 +243,17 @@ def category_preference_pivot(interactions: DataFrame, prefs: DataFrame | None =
 
 def price_preference(interactions: DataFrame, products: DataFrame) -> DataFrame:
     """Per-user catalogue price statistics over their events (each event counted)."""
-    p = F.col("price")
-    joined = (interactions.filter(F.col("user_id").isNotNull()).select("user_id", "product_id")
-              .join(products.select("product_id", "price"), "product_id"))
-    return joined.groupBy("user_id").agg(
-        F.avg(p).alias("avg_preferred_price"), F.min(p).alias("min_preferred_price"),
-        F.max(p).alias("max_preferred_price"), F.stddev_samp(p).alias("price_preference_std"))
+    p, n = F.col("price"), F.col("_n")
+    pairs = (interactions.filter(F.col("user_id").isNotNull()).groupBy("user_id", "product_id")
+             .agg(F.count(F.lit(1)).alias("_n")).join(products.select("product_id", "price"), "product_id"))
+    sums = pairs.groupBy("user_id").agg(F.sum(F.when(p.isNotNull(), n)).alias("_rows"), F.sum(n * p).alias("_sum"),
+                                        F.min(p).alias("min_preferred_price"), F.max(p).alias("max_preferred_price"))
+    mean = F.col("_sum") / F.col("_rows")
+    spread = (pairs.join(sums.select("user_id", mean.alias("_mean")), "user_id").groupBy("user_id")
+              .agg(F.sum(n * (p - F.col("_mean")) * (p - F.col("_mean"))).alias("_squares")))
+    return sums.join(spread, "user_id").select(
+        "user_id", mean.alias("avg_preferred_price"), "min_preferred_price", "max_preferred_price",
+        F.when(F.col("_rows") > 1, F.sqrt(F.col("_squares") / (F.col("_rows") - 1))).alias("price_preference_std"))
 
 
 def user_content_preferences(interactions: DataFrame, products: DataFrame) -> DataFrame:

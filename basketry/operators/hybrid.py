@@ -149,8 +149,11 @@ def preferred_category_recommend(users: DataFrame, interactions: DataFrame, prod
     r = top_k_scores(q, items, n, dim=full.dim, metric="cosine")
     warm = r.select(F.col("qid").alias("user_id"), "rank", F.col("iid").alias("product_id"), "score",
                     F.col("grp").alias("category"))
+    # Only users without any event on a catalogue product fall back; theirs cannot be among the rated products.
     ids = users.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
-    cold = ids.join(allowed.select("user_id"), "user_id", "left_anti")
+    joined = (interactions.select("user_id", "product_id").distinct()
+              .join(products.select("product_id"), "product_id", "left_semi").select("user_id"))
+    cold = ids.join(joined, "user_id", "left_anti")
     lst = (cb.highest_rated(products, n).join(products.select("product_id", "category"), "product_id")
            .select("rank", "product_id", (F.col("rating") / 5.0).alias("score"), "category"))
     return warm.unionByName(cb.with_fallback_list(cold, lst).select("user_id", "rank", "product_id", "score", "category"))
@@ -257,7 +260,6 @@ def serve_lists(valid: DataFrame, users: DataFrame, interactions: DataFrame, pro
     cf_l = unseen_recommend(req_users, interactions, products, model, top_n)
     cb_l = preferred_category_recommend(req_users, interactions, products, full, profiles, top_n)
     w = serving_weights(req_users, interactions)
-    r = valid.alias("r")
     cf_rows = (valid.filter(F.col("model") == "cf").join(cf_l, "user_id").filter(F.col("rank") <= F.col("n"))
                .select("request_id", "rank", "user_id", "model", "product_id", "score",
                        F.lit("collaborative").alias("source")))
@@ -269,7 +271,6 @@ def serve_lists(valid: DataFrame, users: DataFrame, interactions: DataFrame, pro
     merged = merge_serving(un.join(cf_l, "user_id"), un.join(cb_l, "user_id"), w, ["user_id", "n"], F.col("n"))
     hy_rows = hy.join(merged, ["user_id", "n"]).select(
         "request_id", "rank", "user_id", "model", "product_id", F.col("hybrid_score").alias("score"), "source")
-    del r
     return cf_rows.unionByName(cb_rows).unionByName(hy_rows)
 
 

@@ -2,9 +2,10 @@
 
 Trailing windows are evaluated without a global sort: the metric of a
 request depends only on its timestamp, so the log is first reduced to one
-row per distinct timestamp (combined map-side, so a hot second is one row),
-then range windows run per time bucket of the rule's width, each bucket also
-receiving the previous bucket's rows as context. "Most recent n" sets use
+row per distinct timestamp (combined map-side, so a hot second is one row).
+Time is then cut into buckets as wide as the window, and a window's sum is
+the running total of its own bucket plus what remains of the bucket before,
+so the work grows linearly with the timestamps. "Most recent n" sets use
 row_number top-k, which Spark cuts per task before the shuffle.
 """
 
@@ -39,7 +40,6 @@ COST_WINDOW_MINUTES = 5
 HEALTH_DEDUCTIONS = (("high_response_time", 20), ("elevated_error_rate", 30), ("models_need_retraining", 15),
                      ("low_roi", 10))
 HEALTH_STATUS = ((90, "excellent"), (75, "good"), (60, "fair"))
-MAX_RULES = 1000
 
 
 def _ts(as_of) -> Column:
@@ -59,24 +59,30 @@ def up_to(df: DataFrame, as_of) -> DataFrame:
     return df if as_of is None else df.filter(F.col("timestamp") <= _ts(as_of))
 
 
-def with_copy_index(df: DataFrame) -> DataFrame:
-    """Number the exact copies of each row (rows equal in request_id are copies)."""
-    return df.withColumn("_copy", F.row_number().over(
-        Window.partitionBy("request_id", "timestamp").orderBy(F.lit(0))))
-
-
 def latest_first() -> list[Column]:
-    return [F.desc("timestamp"), F.desc("request_id"), F.asc("_copy")]
+    return [F.desc("timestamp"), F.desc("request_id")]
 
 
 def retain_recent(facts: DataFrame, n: int = RETAIN, as_of=None) -> DataFrame:
-    """Flag the latest n rows overall and per model (each copy counted)."""
-    rows = with_copy_index(up_to(facts, as_of).select("request_id", "timestamp", "model"))
-    glob = top_k(rows, [], latest_first(), n).select("request_id", "_copy", F.lit(True).alias("in_global"))
-    per = top_k(rows, ["model"], latest_first(), n).select("request_id", "_copy", F.lit(True).alias("in_model"))
-    return (rows.join(glob, ["request_id", "_copy"], "left").join(per, ["request_id", "_copy"], "left")
-            .select("request_id", "timestamp", "model", F.coalesce("in_global", F.lit(False)).alias("in_global"),
-                    F.coalesce("in_model", F.lit(False)).alias("in_model")))
+    """Flag the latest n rows overall and per model (each copy counted).
+
+    The oldest row of each latest set is its edge; every row is compared with
+    the edges, and only the copies of edge rows need to be numbered.
+    """
+    rows = up_to(facts, as_of).select("request_id", "timestamp", "model")
+    key = F.struct("timestamp", "request_id")
+
+    def edge(by: list[str], name: str) -> DataFrame:
+        latest = top_k(rows, by, latest_first(), n).groupBy(*by, key.alias("key")).agg(F.count(F.lit(1)).alias("copies"))
+        return latest.groupBy(*by).agg(F.min(F.struct("key", "copies")).alias(name))
+
+    edges = (rows.crossJoin(F.broadcast(edge([], "_global")))  # one row
+             .join(edge(["model"], "_model").withColumnRenamed("model", "_m"), F.col("model").eqNullSafe(F.col("_m")), "left"))
+    on_edge = (key == F.col("_global.key")) | (key == F.col("_model.key"))
+    copy = F.row_number().over(Window.partitionBy("timestamp", "request_id").orderBy(F.lit(0)))
+    numbered = edges.filter(~on_edge).withColumn("_copy", F.lit(0)).unionByName(edges.filter(on_edge).withColumn("_copy", copy))
+    inside = lambda e: (key > F.col(f"{e}.key")) | ((key == F.col(f"{e}.key")) & (F.col("_copy") <= F.col(f"{e}.copies")))
+    return numbered.select("request_id", "timestamp", "model", inside("_global").alias("in_global"), inside("_model").alias("in_model"))
 
 
 def metric_value(metric: Column, n: Column, lat: Column, err: Column, conv: Column, minutes: Column) -> Column:
@@ -95,25 +101,36 @@ def per_timestamp(facts: DataFrame) -> DataFrame:
 
 
 def rule_list(rules: DataFrame) -> list:
-    rows = rules.select("metric_type", "warning_threshold", "critical_threshold", "window_minutes", "min_samples",
-                        "direction").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError("too many alert rules")
-    return rows
+    """The rules of a settings table as rows."""
+    return rules.select("metric_type", "warning_threshold", "critical_threshold", "window_minutes", "min_samples",
+                        "direction").collect()
+
+
+def trailing_sums(agg: DataFrame, minutes: int) -> DataFrame:
+    """The sums of `agg` (one row per timestamp) over [t - minutes, t] at every t, both ends inclusive."""
+    width = minutes * 60_000_000
+    sums = ("_n", "_lat", "_err", "_conv")
+    us = F.unix_micros("timestamp")
+    own = agg.withColumn("_us", us).withColumn("_home", F.floor(us / F.lit(width)))
+    upto, onward = (Window.partitionBy("_home").orderBy(o).rowsBetween(Window.unboundedPreceding, 0)
+                    for o in (F.asc("_us"), F.desc("_us")))
+    own = own.select("timestamp", "_home", "_us", F.struct(*[F.sum(c).over(upto).alias(c) for c in sums]).alias("_now"),
+                     F.struct(*[F.sum(c).over(onward).alias(c) for c in sums]).alias("_rest"))
+    # What a bucket still holds from some row on counts in the next bucket until that row is a full window old.
+    old = own.select(F.lit(None).cast("timestamp").alias("timestamp"), (F.col("_home") + 1).alias("_home"),
+                     (F.col("_us") + width).alias("_us"), F.lit(None).cast(own.schema["_now"].dataType).alias("_now"), "_rest")
+    later = Window.partitionBy("_home").orderBy(F.desc("_us")).rangeBetween(Window.unboundedPreceding, 0)
+    both = own.withColumn("_rest", F.lit(None).cast(own.schema["_rest"].dataType)).unionByName(old)
+    both = both.withColumn("_rest", F.last("_rest", ignorenulls=True).over(later)).filter(F.col("timestamp").isNotNull())
+    return both.select("timestamp", *[(F.col(f"_now.{c}") + F.coalesce(F.col(f"_rest.{c}"), F.lit(0))).alias(c) for c in sums])
 
 
 def timestamp_metrics(facts: DataFrame, rules: DataFrame) -> DataFrame:
     """Per (distinct timestamp, rule): samples and value over [t - window, t], both ends inclusive."""
-    agg = per_timestamp(facts).withColumn("_us", F.unix_micros("timestamp"))
+    agg = per_timestamp(facts.filter(F.col("timestamp").isNotNull()))
     parts = []
     for rule in rule_list(rules):
-        width = int(rule["window_minutes"]) * 60_000_000
-        b = F.floor(F.col("_us") / F.lit(width))
-        spread = agg.withColumn("_own", b).withColumn("_home", F.explode(F.array(b, b + 1)))
-        frame = Window.partitionBy("_home").orderBy("_us").rangeBetween(-width, 0)
-        s = spread.select("timestamp", "_home", "_own",
-                          *[F.sum(c).over(frame).alias(c) for c in ("_n", "_lat", "_err", "_conv")])
-        s = s.filter(F.col("_home") == F.col("_own"))
+        s = trailing_sums(agg, int(rule["window_minutes"]))
         n = F.col("_n")
         value = metric_value(F.lit(rule["metric_type"]), n, F.col("_lat"), F.col("_err"), F.col("_conv"),
                              F.lit(int(rule["window_minutes"])))
@@ -144,9 +161,10 @@ def severity(value: Column, direction: Column, warning: Column, critical: Column
 
 
 def alert_message(metric: Column, sev: Column, value: Column, threshold: Column) -> Column:
-    """'<metric> <severity>: <value, 3 decimals> exceeds <threshold>'."""
+    """'<metric> <severity>: <value, 3 decimals> exceeds <threshold in shortest decimal form>'."""
+    plain = F.regexp_replace(F.regexp_replace(threshold.cast("string").cast("decimal(38,17)").cast("string"), "0+$", ""), r"\.$", ".0")
     return F.concat(metric, F.lit(" "), sev, F.lit(": "), F.format_string("%.3f", value), F.lit(" exceeds "),
-                    threshold.cast("string"))
+                    plain)
 
 
 def threshold_alerts(metrics: DataFrame, rules: DataFrame) -> DataFrame:
@@ -194,7 +212,7 @@ def dashboard_metrics(facts: DataFrame, as_of) -> DataFrame:
 
 def model_metrics(facts: DataFrame, as_of=None, last: int = RECENT) -> DataFrame:
     """Per model: mean latency and accuracy of its latest `last` rows, and its row count."""
-    rows = with_copy_index(up_to(facts, as_of))
+    rows = up_to(facts, as_of)
     recent = top_k(rows, ["model"], latest_first(), last)
     m = recent.groupBy("model").agg(F.avg("response_time_ms").alias("avg_response_time_ms"),
                                     F.avg("accuracy").alias("avg_accuracy_score"))

@@ -56,10 +56,12 @@ def orphan_counts(interactions: DataFrame, users: DataFrame, products: DataFrame
     known_u = users.select("user_id").filter(F.col("user_id").isNotNull()).distinct().withColumn("_ku", F.lit(1))
     known_p = (products.select("product_id").filter(F.col("product_id").isNotNull()).distinct()
                .withColumn("_kp", F.lit(1)))
-    flagged = (interactions.select("user_id", "product_id")
-               .join(known_u, "user_id", "left").join(known_p, "product_id", "left"))
-    return flagged.agg(F.count(F.when(F.col("_ku").isNull(), 1)).alias("unknown_user_rows"),
-                       F.count(F.when(F.col("_kp").isNull(), 1)).alias("unknown_product_rows"))
+    # One row per distinct id meets the dimension table, so neither a hot nor a missing id gathers events.
+    unknown = lambda key, known, flag: (
+        interactions.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).join(known, key, "left")
+        .agg(F.coalesce(F.sum(F.when(F.col(flag).isNull(), F.col("_n"))), F.lit(0))))
+    users_unknown = unknown("user_id", known_u, "_ku").toDF("unknown_user_rows")
+    return users_unknown.crossJoin(unknown("product_id", known_p, "_kp").toDF("unknown_product_rows"))  # two one-row results
 
 
 def quality_report(products: DataFrame, users: DataFrame, interactions: DataFrame) -> DataFrame:
@@ -121,16 +123,18 @@ def numeric_profile(tables: dict[str, DataFrame], columns: dict[str, tuple[str,
     columns = NUMERIC_COLUMNS if columns is None else columns
     parts = []
     for name, cols in columns.items():
-        df = tables[name]
-        for c in cols:
-            v = F.col(c).cast("double")
-            moments = df.agg(F.count(v).alias("value_count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-                             F.min(v).alias("min"), F.max(v).alias("max"), F.sum(v).alias("total"))
-            qs = exact_percentiles(df.select(v.alias("_x")), [], "_x", [0.25, 0.5, 0.75])
-            parts.append(moments.crossJoin(qs)  # two one-row results
-                         .select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "value_count",
-                                 "mean", "std", "min", F.col("p0").alias("q25"), F.col("p1").alias("q50"),
-                                 F.col("p2").alias("q75"), "max", "total"))
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("_x")) for c in cols])
+        long = tables[name].select(F.inline(cells))
+        v = F.col("_x")
+        moments = long.groupBy("column_name").agg(
+            F.count(v).alias("value_count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+            F.min(v).alias("min"), F.max(v).alias("max"), F.sum(v).alias("total"))
+        names = tables[name].sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+        qs = exact_percentiles(long, ["column_name"], "_x", [0.25, 0.5, 0.75])
+        parts.append(names.join(moments, "column_name", "left").join(qs, "column_name", "left")
+                     .select(F.lit(name).alias("table_name"), "column_name",
+                             F.coalesce("value_count", F.lit(0)).alias("value_count"), "mean", "std", "min",
+                             F.col("p0").alias("q25"), F.col("p1").alias("q50"), F.col("p2").alias("q75"), "max", "total"))
     return reduce(DataFrame.unionByName, parts)
 
 

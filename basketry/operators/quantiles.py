@@ -1,21 +1,18 @@
 """Exact interpolated percentiles per group without gathering a group's values in one task.
 
 Spark's exact `percentile` keeps every distinct value of a group in one
-aggregation buffer, so a hot group (one arm holding a third of all traffic,
-or a whole-table quartile) lands in a single task. Here the exact value at
-position p * (n - 1) of each group's sorted values is found in two passes:
+aggregation buffer, so a hot group (one arm with a third of all traffic, or a
+whole-table quartile) lands in a single task. Here the value at position
+p * (n - 1) of each group's sorted values is found in two passes:
 
-1. `percentile_approx` gives, per group, values a <= b whose ranks bracket
-   the target ranks (its rank error is at most n / accuracy; the bracket is
-   widened by a safety factor);
-2. one grouped count of the rows below a, and (value, count) pairs of the
-   rows inside [a, b] (about n * 2 * margin / accuracy rows per group, each
-   distinct value once), from which the two neighbouring order statistics
-   are read and interpolated.
+1. `percentile_approx` gives each group's brackets, values a <= b whose ranks
+   enclose the target ranks of every percentile at once;
+2. one grouped count, combined inside each task, of the rows below a bracket and
+   of the distinct values inside it gives the two neighbouring order statistics.
 
 The result equals `percentile` (linear interpolation, as NumPy and DuckDB's
-`quantile_cont`) when the bracket holds, which the rank check confirms; a
-group whose bracket misses falls back to Spark's exact aggregate.
+`quantile_cont`). A rank check confirms the brackets; groups that fail it are
+done again with wider ones, which reach from minimum to maximum in the end.
 """
 
 from __future__ import annotations
@@ -25,6 +22,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.session import written
+
 ACCURACY = 100_000
 MARGIN = 10.0  # bracket half-width in units of the sketch's rank error
 
@@ -34,68 +33,50 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
     """Per group of `keys`: columns p0, p1, ... with the exact interpolated percentiles of `value`.
 
     Null values are ignored; a group with no values gets nulls. With no keys,
-    the whole table is one group and the result has one row.
+    the whole table is one group and the result has one row. Groups are few
+    (arms, models, columns): their brackets are broadcast to the rows.
     """
     if not keys:
-        out = _grouped(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, accuracy,
-                       df.sparkSession.range(1).select(F.lit(0).alias("_all")))
-        return out.drop("_all")
-    return _grouped(df, keys, value, probs, accuracy, None)
-
-
-def _grouped(df: DataFrame, keys: list[str], value: str, probs: list[float], accuracy: int,
-             groups: DataFrame | None) -> DataFrame:
-    v = F.col(value).cast("double")
-    base = df.select(*keys, v.alias("_v"))
-    vals = base.filter(F.col("_v").isNotNull())
-    d = MARGIN / accuracy
-    edges = []
-    for p in probs:
-        edges += [max(0.0, p - d), min(1.0, p + d)]
+        whole = exact_percentiles(df.select(value, F.lit(0).alias("_all")), ["_all"], value, probs, accuracy)
+        return df.sparkSession.range(1).select(F.lit(0).alias("_all")).join(whole, "_all", "left").drop("_all")
+    base = df.select(*keys, F.col(value).cast("double").alias("_v"))
+    todo, margin, done = base.filter(F.col("_v").isNotNull()), MARGIN / accuracy, []
+    while True:
+        found = written(_bracketed(todo, keys, probs, margin, accuracy), "percentiles")
+        done.append(found.filter("_ok").drop("_ok"))
+        missed = found.filter("NOT _ok").select(*keys)
+        if margin >= 1.0 or not missed.limit(1).count():
+            break
+        todo, margin = todo.join(F.broadcast(missed), keys, "left_semi"), min(1.0, margin * 100)
+    return base.select(*keys).distinct().join(reduce(DataFrame.unionByName, done), keys, "left")
+
+
+def _bracketed(vals: DataFrame, keys: list[str], probs: list[float], margin: float, accuracy: int) -> DataFrame:
+    """Percentiles p0, p1, ... of every group, and `_ok`: whether all its brackets held."""
+    edges = [e for p in probs for e in (max(0.0, p - margin), min(1.0, p + margin))]
     stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
                                     F.percentile_approx("_v", edges, accuracy).alias("_br"))
-    parts = []
-    for i, p in enumerate(probs):
-        a, b = F.col("_br")[2 * i], F.col("_br")[2 * i + 1]
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        sel = stats.select(*keys, a.alias("_a"), b.alias("_b"), F.floor(pos).cast("long").alias("_lo"),
-                           F.ceil(pos).cast("long").alias("_hi"), (pos - F.floor(pos)).alias("_frac"))
-        # One aggregate: rows below the bracket share the null key, rows inside keep their value.
-        tagged = (vals.join(sel, keys).filter(F.col("_v") <= F.col("_b"))
-                  .select(*keys, "_lo", "_hi", "_frac", F.when(F.col("_v") >= F.col("_a"), F.col("_v")).alias("_vk")))
-        counts = tagged.groupBy(*keys, "_lo", "_hi", "_frac", "_vk").agg(F.count(F.lit(1)).alias("_c"))
-        w = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_vk")).rowsBetween(Window.unboundedPreceding, 0)
-        cum = counts.withColumn("_cum", F.sum("_c").over(w)).filter(F.col("_vk").isNotNull())
-        picked = cum.groupBy(*keys, "_lo", "_hi", "_frac").agg(
-            F.min(F.when(F.col("_cum") > F.col("_lo"), F.col("_vk"))).alias("_vlo"),
-            F.min(F.when(F.col("_cum") > F.col("_hi"), F.col("_vk"))).alias("_vhi"),
-            F.min(F.col("_cum") - F.col("_c")).alias("_start"), F.max("_cum").alias("_end"))
-        ok = (F.col("_start") <= F.col("_lo")) & (F.col("_end") > F.col("_hi"))
-        val = F.when(ok, F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
-        parts.append(picked.select(*keys, val.alias(f"p{i}"), ok.alias(f"_ok{i}")))
-    out = reduce(lambda x, y: x.join(y, keys, "full"), parts) if parts else stats.select(*keys)
-    groups = base.select(*keys).distinct() if groups is None else groups
-    out = _written(groups.join(out, keys, "left"))  # one row per group, read twice below
-    ok_all = reduce(lambda x, y: x & y, [F.coalesce(F.col(f"_ok{i}"), F.lit(True)) for i in range(len(probs))])
-    good = out.filter(ok_all).select(*keys, *[f"p{i}" for i in range(len(probs))])
-    missed = out.filter(~ok_all).select(*keys)
-    fallback = (base.join(missed, keys, "left_semi").groupBy(*keys)
-                .agg(F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs])).alias("_q"))
-                .select(*keys, *[F.col("_q")[i].alias(f"p{i}") for i in range(len(probs))]))
-    return good.unionByName(fallback)
+    v, br = F.col("_v"), F.col("_br")
+    # A row below a bracket counts under the null value, a row inside under its own.
+    entries = F.array_compact(F.array(*[
+        F.when(v <= br[2 * i + 1], F.struct(F.lit(i).alias("_i"), F.when(v >= br[2 * i], v).alias("_x")))
+        for i in range(len(probs))]))
+    counts = (vals.join(F.broadcast(stats), keys).select(*keys, "_n", F.inline(entries))
+              .groupBy(*keys, "_n", "_i", "_x").agg(F.count(F.lit(1)).alias("_c")))
+    upto = Window.partitionBy(*keys, "_i").orderBy(F.asc_nulls_first("_x")).rowsBetween(Window.unboundedPreceding, 0)
+    pos = F.array(*[F.lit(float(p)) for p in probs])[F.col("_i")] * (F.col("_n") - 1)
+    lo, hi = F.floor(pos), F.ceil(pos)
+    ranked = counts.withColumn("_cum", F.sum("_c").over(upto)).filter(F.col("_x").isNotNull())
+    picked = ranked.groupBy(*keys, "_i").agg(
+        F.min(F.when(F.col("_cum") > lo, F.col("_x"))).alias("_vlo"),
+        F.min(F.when(F.col("_cum") > hi, F.col("_x"))).alias("_vhi"), F.max(pos - lo).alias("_part"),
+        ((F.min(F.col("_cum") - F.col("_c")) <= F.max(lo)) & (F.max("_cum") > F.max(hi))).alias("_held"))
+    val = F.col("_vlo") + F.col("_part") * (F.col("_vhi") - F.col("_vlo"))
+    return picked.groupBy(*keys).agg(*[F.max(F.when(F.col("_i") == i, val)).alias(f"p{i}") for i in range(len(probs))],
+                                     (F.every("_held") & (F.count(F.lit(1)) == len(probs))).alias("_ok"))
 
 
 def exact_percentile_column(df: DataFrame, keys: list[str], value: str, p: float, name: str,
                             accuracy: int = ACCURACY) -> DataFrame:
     """One exact percentile per group, named `name`."""
     return exact_percentiles(df, keys, value, [p], accuracy).withColumnRenamed("p0", name)
-
-
-
-def _written(df: DataFrame) -> DataFrame:
-    import uuid
-
-    from basketry.session import checkpoint_dir
-    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/basketry-quantiles-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)

@@ -2,19 +2,18 @@
 
 X is kept as its long table of non-zero cells (user_id, product_id, x);
 missing cells are 0 and X is not centred. The fit is randomized subspace
-iteration with oversampling (Halko, Martinsson and Tropp, 2011):
-
-    Y = X Omega;  repeat: Z = orth(X^T Q), Q = orth(X Z);  Z = X^T Q
-    Z^T Z = W S^2 W^T  ->  V = Z W S^-1 (items x k),  user factors = X V
-
-Each product X M (or X^T M) is a join of the cells with the tall factor
-table M on one id, then a grouped sum per factor position: plain JVM
-aggregates, combined map-side, so a product or user holding a third of all
-cells is collapsed inside each task before the shuffle. Only l x l Gram
-matrices (l = k + oversampling) reach the driver; orthonormalisation applies
-an l x l transform to each row with an Arrow-batched pandas UDF. Every step's
-result is written to the session's checkpoint folder and read back, so the
-lineage stays one step long and a lost executor replays one step.
+iteration with oversampling (Halko, Martinsson and Tropp, 2011) on the items:
+
+    repeat: Z = orth(X^T (X Z));  then  Y = X Z,  Y^T Y = W S^2 W^T,
+    item factors V = Z W,  user factors X V = Y W
+
+The steps are the same at every size. X Z and X^T Y are joins of the cells
+with a tall factor table on one id and a grouped sum per factor position:
+plain JVM aggregates, combined map-side, so a product or user holding a third
+of all cells is collapsed inside each task before the shuffle. Factor tables
+stay distributed; only l x l matrices (l = k + oversampling) reach the driver.
+Step results are cached, and every few steps written to the session's
+checkpoint folder, so a lost executor replays little.
 """
 
 from __future__ import annotations
@@ -37,9 +36,6 @@ RANK = 50
 OVERSAMPLE = 10
 N_ITER = 10
 SEED = 42
-# The item basis (items x l doubles) is broadcast to tasks while it stays under this size.
-BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
-CELLS_PER_TASK = 2_000_000
 
 
 @dataclass
@@ -150,153 +146,39 @@ def random_test_matrix(ids: DataFrame, width: int, seed: int) -> DataFrame:
 
 
 def fit_svd(cells: DataFrame, k: int = RANK, n_iter: int = N_ITER, oversample: int = OVERSAMPLE,
-            seed: int = SEED, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> SVDModel:
-    """Randomized rank-k SVD of the long score table (user_id, product_id, interaction_score).
-
-    While the item basis fits `broadcast_limit`, each round is two narrow
-    passes over the user-partitioned cells with the basis broadcast;
-    beyond it, every product is a distributed join and grouped sum.
-    """
+            seed: int = SEED) -> SVDModel:
+    """Randomized rank-k SVD of the long score table (user_id, product_id, interaction_score)."""
     spark = cells.sparkSession
     steps = _Steps(spark)
     x = steps.cut(cells.select("user_id", "product_id", F.col("interaction_score").cast("double").alias("x")),
                   force=True)
-    items = x.select(F.col("product_id").alias("id")).distinct()
-    shape = x.agg(F.countDistinct("user_id"), F.countDistinct("product_id"), F.count(F.lit(1))).first()
-    n_users, n_items, nnz = int(shape[0]), int(shape[1]), int(shape[2])
+    n_users, n_items = x.agg(F.countDistinct("user_id"), F.countDistinct("product_id")).first()
     k = min(k, n_users, n_items)
     width = min(k + oversample, n_users, n_items)
     if k == 0:
         empty = spark.createDataFrame([], "id string, factors array<double>")
         return SVDModel(empty.withColumnRenamed("id", "user_id"), empty.withColumnRenamed("id", "product_id"), [], 0)
-    if n_items * width * 8 <= broadcast_limit:
-        return _fit_broadcast(x, steps, k, width, n_iter, seed, nnz)
 
     def orth(m: DataFrame) -> DataFrame:
         m = steps.cut(m)
         return transform_rows(m, orthonormalizer(gram(m, width)))
 
-    q = orth(multiply(x, random_test_matrix(items, width, seed), "product_id", "user_id", width))
+    z = orth(random_test_matrix(x.select(F.col("product_id").alias("id")).distinct(), width, seed))
     for _ in range(n_iter):
-        z = orth(multiply(x, q, "user_id", "product_id", width))
-        q = orth(multiply(x, z, "product_id", "user_id", width))
-    q = steps.cut(q)
-    z = steps.cut(multiply(x, q, "user_id", "product_id", width))
-    lam, w = np.linalg.eigh(gram(z, width))
+        z = orth(multiply(x, multiply(x, z, "product_id", "user_id", width), "user_id", "product_id", width))
+    z = steps.cut(z, force=True)
+    y = steps.cut(multiply(x, z, "product_id", "user_id", width), force=True)
+    lam, w = np.linalg.eigh(gram(y, width))
     order = np.argsort(lam)[::-1][:k]
     sigma = np.sqrt(np.clip(lam[order], 0.0, None))
-    proj = w[:, order] * np.where(sigma > 0, 1.0 / np.where(sigma > 0, sigma, 1.0), 0.0)
-    v = steps.cut(transform_rows(z, proj))
-    v = steps.cut(_fix_signs(v, k), force=True)
-    u = steps.cut(multiply(x, v, "product_id", "user_id", k), force=True)
-    return SVDModel(u.select(F.col("id").alias("user_id"), F.col("vec").alias("factors")),
-                    v.select(F.col("id").alias("product_id"), F.col("vec").alias("factors")),
-                    [float(s) for s in sigma], k)
-
-
-def _fix_signs(v: DataFrame, k: int) -> DataFrame:
-    """Make each component's largest-magnitude loading positive (deterministic factors)."""
-    picks = v.agg(*[F.max_by(F.col("vec")[j], F.abs(F.col("vec")[j])).alias(f"_m{j}") for j in range(k)]).first()
-    signs = F.array(*[F.lit(-1.0 if (picks[j] is not None and picks[j] < 0) else 1.0) for j in range(k)])
-    return v.select("id", F.zip_with(F.col("vec"), signs, lambda a, s: a * s).alias("vec"))
-
+    signs = _signs(transform_rows(z, w[:, order]), k)
+    factors = lambda tall, name: steps.cut(transform_rows(tall, w[:, order] * signs), force=True).select(
+        F.col("id").alias(name), F.col("vec").alias("factors"))
+    return SVDModel(factors(y, "user_id"), factors(z, "product_id"), [float(v) for v in sigma], k)
 
-# ----------------------------------------------------------------------------- broadcast item basis
 
-def _partition_cells(pdfs, index: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    pdf = pd.concat(list(pdfs), ignore_index=True) if pdfs else pd.DataFrame()
-    if len(pdf) == 0:
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0), np.zeros(0, dtype=object)
-    codes, users = pd.factorize(pdf["user_id"])
-    idx = pdf["product_id"].map(index).to_numpy(dtype=np.int64)
-    return codes, idx, pdf["x"].to_numpy(dtype=np.float64), np.asarray(users, dtype=object)
-
-
-def _user_rows(codes, idx, x, n_users, basis) -> np.ndarray:
-    """Y = X B for the users of one partition (one bincount per basis column)."""
-    y = np.zeros((n_users, basis.shape[1]))
-    for j in range(basis.shape[1]):
-        y[:, j] = np.bincount(codes, weights=x * basis[idx, j], minlength=n_users)
-    return y
-
-
-def _normal_pass(b_index, b_basis, n_items: int):
-    """Per task: Y = X_u Z for its users, then the per-item partial sums of X_u^T Y."""
-    def fn(batches):
-        codes, idx, x, users = _partition_cells(list(batches), b_index.value)
-        if len(users) == 0:
-            return
-        y = _user_rows(codes, idx, x, len(users), b_basis.value)
-        width = y.shape[1]
-        w = np.zeros((n_items, width))
-        for j in range(width):
-            w[:, j] = np.bincount(idx, weights=x * y[codes, j], minlength=n_items)
-        present = np.unique(idx)
-        yield pd.DataFrame({"i": present.astype(np.int32), "vec": list(w[present])})
-    return fn
-
-
-def _factor_pass(b_index, b_basis):
-    def fn(batches):
-        codes, idx, x, users = _partition_cells(list(batches), b_index.value)
-        if len(users) == 0:
-            return
-        y = _user_rows(codes, idx, x, len(users), b_basis.value)
-        yield pd.DataFrame({"id": users, "vec": list(y)})
-    return fn
-
-
-def _fit_broadcast(x: DataFrame, steps: "_Steps", k: int, width: int, n_iter: int, seed: int,
-                   nnz: int) -> SVDModel:
-    """Subspace iteration on X^T X with the item basis broadcast, then Rayleigh-Ritz.
-
-    Round i: W = X^T X Z_i in one narrow pass over the user-partitioned cells
-    (per-item partial sums reduced by one small grouped aggregate); the driver
-    orthonormalises the items x l basis. After n_iter rounds, H = Z^T X^T X Z
-    gives the singular values and V = Z U; user factors are X V.
-    """
-    spark = x.sparkSession
-    sc = spark.sparkContext
-    ids = sorted(r[0] for r in x.select("product_id").distinct().collect())  # bounded by the size check
-    n_items = len(ids)
-    b_index = sc.broadcast({p: i for i, p in enumerate(ids)})
-    parts = max(sc.defaultParallelism, -(-nnz // CELLS_PER_TASK))
-    by_user = x.repartition(parts, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
-    by_user.count()
-    rng = np.random.default_rng(seed)
-    basis = rng.uniform(-1.0, 1.0, (n_items, width))
-    basis = basis @ orthonormalizer(basis.T @ basis)
-    live = [b_index]
-    try:
-        for r in range(n_iter + 1):
-            b_basis = sc.broadcast(basis)
-            live.append(b_basis)
-            rows = (by_user.mapInPandas(_normal_pass(b_index, b_basis, n_items), "i int, vec array<double>")
-                    .groupBy("i").agg(F.array(*[F.sum(F.col("vec")[j]) for j in range(width)]).alias("v"))
-                    .collect())
-            w = np.zeros((n_items, width))
-            for row in rows:
-                w[row["i"]] = np.asarray(row["v"])
-            if r < n_iter:
-                g = w.T @ w
-                basis = w @ orthonormalizer((g + g.T) / 2.0)
-        h = basis.T @ w
-        lam, u = np.linalg.eigh((h + h.T) / 2.0)
-        order = np.argsort(lam)[::-1][:k]
-        sigma = np.sqrt(np.clip(lam[order], 0.0, None))
-        v = basis @ u[:, order]
-        lead = v[np.argmax(np.abs(v), axis=0), np.arange(v.shape[1])]
-        v = v * np.where(lead < 0, -1.0, 1.0)
-        b_v = sc.broadcast(v)
-        live.append(b_v)
-        item_df = spark.createDataFrame([(p, [float(a) for a in v[i]]) for i, p in enumerate(ids)],
-                                        "id string, vec array<double>")
-        items = steps.cut(item_df, force=True)
-        users = steps.cut(by_user.mapInPandas(_factor_pass(b_index, b_v), "id string, vec array<double>"), force=True)
-    finally:
-        by_user.unpersist()
-        for b in live:
-            b.unpersist()
-    return SVDModel(users.select(F.col("id").alias("user_id"), F.col("vec").alias("factors")),
-                    items.select(F.col("id").alias("product_id"), F.col("vec").alias("factors")),
-                    [float(a) for a in sigma], k)
+def _signs(v: DataFrame, k: int) -> np.ndarray:
+    """Signs that make each component's loading of largest magnitude positive (ties: the larger loading)."""
+    loading = lambda j: F.col("vec")[j]
+    top = v.agg(*[F.max(F.struct(F.round(F.abs(loading(j)), 9), loading(j).alias("own"))).alias(f"_m{j}") for j in range(k)]).first()
+    return np.array([-1.0 if m["own"] < 0 else 1.0 for m in top])

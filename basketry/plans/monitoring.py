@@ -109,8 +109,9 @@ def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts raised at each request by the trailing metrics."""
-    return _alerts(spark, data_dir)
+    """Appends the alerts that the trailing metrics raise at each request to a new alert log, and returns the log."""
+    return write_alerts(spark, read_table(spark, data_dir, "request_log"), read_table(spark, data_dir, "alert_rules"),
+                        f"{work_dir(spark, 'alert_log')}/alerts")
 
 
 def write_alerts(spark: SparkSession, requests: DataFrame, rules: DataFrame, alert_log: str) -> DataFrame:

@@ -45,10 +45,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Reliably checkpoint `df`, cutting its lineage so a lost executor replays little."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def written(df: DataFrame, job: str) -> DataFrame:
+    """`df` from a Parquet table in the shared checkpoint folder: computed once, with a short lineage."""
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def work_dir(spark: SparkSession, job: str) -> str:

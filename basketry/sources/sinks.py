@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,11 +47,17 @@ def commit_run(manifest: DataFrame, root: str, token: str) -> None:
 
 
 def latest_run(spark: SparkSession, root: str) -> str | None:
-    """Token of the latest committed run under `root`, or None."""
+    """Token of the latest committed run under `root`; None if no run was ever committed there.
+
+    Only a missing folder means that. Any other failure to read is raised, so
+    that a job never takes an unreadable history for an empty one.
+    """
     try:
-        runs = spark.read.json(f"{root.rstrip('/')}/{MANIFEST}").select(F.col("run").cast("string"))
-    except Exception:
-        return None
+        runs = spark.read.schema("run string").json(f"{root.rstrip('/')}/{MANIFEST}").select("run")
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
     row = runs.agg(F.max("run")).first()
     return row[0] if row else None
 

@@ -121,13 +121,19 @@ def test_in_sample_error_and_reload(spark, fitted, scratch):
     assert a == b
 
 
-def test_join_path_fits_as_well(spark, fitted):
-    _, _, _, cells, model = fitted
-    joined = fit_svd(cells, 50, broadcast_limit=0)
-    a, b = cf.error_metrics(cells, model).first(), cf.error_metrics(cells, joined).first()
-    assert a.evaluated_pairs == b.evaluated_pairs
-    assert b.rmse == pytest.approx(a.rmse, rel=0.01)
-    np.testing.assert_allclose(joined.singular_values[:10], model.singular_values[:10], rtol=1e-6)
+def test_lists_do_not_depend_on_partitions_or_joins(spark, fitted):
+    users, inter, prod, cells, model = fitted
+    want = {(r.user_id, r.rank): r.product_id for r in cf.cf_recommend(users, inter, prod, model, 10).collect()}
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        other = fit_svd(cells.repartition(5), 50)
+        got = {(r.user_id, r.rank): r.product_id for r in cf.cf_recommend(users, inter, prod, other, 10).collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == want
 
 
 def test_holdout_evaluation_counts(spark):
