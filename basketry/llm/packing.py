@@ -23,6 +23,8 @@ from basketry.llm.bpe import encoder, slices
 #: Documents packed together; each group leaves at most about one sequence partly empty.
 GROUP_DOCS = 16384
 FULL_PER_GROUP = 512
+#: The emptiest sequences, which give pieces away in each round of the local search; all fuller ones take.
+GIVERS = 32
 _BINS = 1 << 20
 
 
@@ -85,14 +87,12 @@ def pack(sizes: np.ndarray, capacity: int) -> list[list[int]]:
     while changed and len(bins) > fewest:
         changed = False
         bins.sort(key=fill, reverse=True)
-        giver = bins[-1]
-        for taker in bins[:-1]:
-            while giver and (gap := capacity - fill(taker)) and fill(giver) <= capacity - gap:
-                if not _exchange(giver, taker, gap, sizes):
-                    break
-                changed = True
-        if not giver:
-            bins.pop()
+        for at in range(len(bins) - 1, max(0, len(bins) - GIVERS), -1):
+            giver = bins[at]
+            for taker in bins[:at]:
+                while giver and fill(giver) <= fill(taker) < capacity and _exchange(giver, taker, capacity - fill(taker), sizes):
+                    changed = True
+        bins = [b for b in bins if b]
     return bins
 
 
