@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.llm.graph import written
+
 #: Runs of 12 or more key characters with a digit, or 24 or more without.
 CANDIDATE = r"(?<![\w+/=-])(?:(?=[A-Za-z_+/=-]*+[0-9])[\w+/=-]{12,}+|[\w+/=-]{24,}+)"
 CREDENTIAL = r"(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|private.?key|auth|credential)"
@@ -43,15 +45,18 @@ def candidates(docs: DataFrame) -> DataFrame:
     """
     if "source" not in docs.columns:
         docs = docs.withColumn("source", F.lit(None).cast("string"))
-    found, gaps = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), F.split("text", CANDIDATE, -1)
-    rows = docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", F.xxhash64("text").alias("text_hash"), "source", found.alias("f"), gaps.alias("g"))
-    sizes = F.zip_with(F.slice("g", 1, F.size("f")), "f", lambda g, f: F.struct(F.length(g).alias("gap"), F.length(f).alias("own")))
-    rows = rows.withColumn("sizes", sizes)
-    start = lambda i: F.aggregate(F.slice("sizes", 1, i), F.lit(0), lambda n, s: n + s["gap"] + s["own"]) + F.get("sizes", i)["gap"]
-    one = F.transform(F.sequence(F.lit(0), F.size("f") - 1), lambda i: F.struct(
-        start(i).alias("start"), F.get("f", i).alias("candidate"), F.right(F.get("g", i), F.lit(NEAR)).alias("before"),
-        F.left(F.get("g", i + 1), F.lit(NEAR)).alias("after")))
-    return rows.select("doc_id", "text_hash", "source", F.inline(one))
+    rows = docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", F.xxhash64("text").alias("text_hash"), "source", "text")
+    cut = F.struct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("f"), F.split("text", CANDIDATE, -1).alias("g"))
+
+    def places(r):
+        """One struct per candidate; `r` holds both arrays, so each pattern runs once per text."""
+        sizes = F.zip_with(F.slice(r["g"], 1, F.size(r["f"])), r["f"], lambda g, f: F.length(g) + F.length(f))
+        start = lambda i: F.aggregate(F.slice(sizes, 1, i), F.lit(0), lambda n, s: n + s) + F.length(F.get(r["g"], i))
+        return F.transform(r["f"], lambda f, i: F.struct(
+            start(i).alias("start"), f.alias("candidate"), F.right(F.get(r["g"], i), F.lit(NEAR)).alias("before"),
+            F.left(F.get(r["g"], i + 1), F.lit(NEAR)).alias("after")))
+
+    return rows.select("doc_id", "text_hash", "source", F.inline(F.flatten(F.transform(F.array(cut), places))))
 
 
 def describe(found: DataFrame, words: DataFrame) -> DataFrame:
@@ -95,7 +100,7 @@ def find_secrets(docs: DataFrame, least: float = 0.5) -> DataFrame:
     occurs twice has its findings twice. Where the corpus cannot supply both kinds
     of labels, candidates assigned to a credential's name count as credentials.
     """
-    found = describe(candidates(docs), dictionary(docs))
+    found = written(describe(written(candidates(docs), "candidates"), dictionary(docs)), "findings")
     forest = train_forest(label_findings(found))
     if forest is None:
         scored = found.withColumn("p", F.col("assigned"))
