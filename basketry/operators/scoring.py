@@ -3,12 +3,12 @@
 Every recommender here ranks items for many queries at once (users against
 products, products against products, users against users). Scoring every
 pair row by row would shuffle |queries| x |items| rows; instead both sides
-are hashed into blocks of bounded size, each query block meets each item
-block in one cogrouped task, NumPy multiplies the two small matrices, and
-the task keeps only the k best items per query (and group) before anything
-leaves it. A final window top-k merges the per-block winners. No task holds
-more than one query block and one item block, whatever the table sizes, and
-no candidate cap is applied: every item of every block is scored.
+are hashed into blocks sized for a task's memory, each query block meets each
+item block in one cogrouped task, NumPy multiplies the two matrices in small
+steps, and the task keeps only the k best items per query (and group) before
+anything leaves it. A final window top-k merges the per-block winners. No task
+holds more than one query block and one item block, whatever the table sizes,
+and no candidate cap is applied: every item of every block is scored.
 
 Ranking uses scores rounded half-up to 6 decimals (as Spark's `round`
 does), ties broken by item id ascending.
@@ -16,9 +16,7 @@ does), ties broken by item id ascending.
 
 from __future__ import annotations
 
-import math
 import sys
-import uuid
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
@@ -28,111 +26,87 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.ranking import SCORE_DECIMALS, top_k
-from basketry.session import checkpoint_dir
+from basketry.session import written
 
 # The block function runs in Python workers; ship it by value so workers need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-QUERY_BLOCK = 1024
-ITEM_BLOCK = 4096
-# Items are broadcast to the query tasks while their vectors stay under this size.
-BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
-_Q = Decimal(1).scaleb(-SCORE_DECIMALS)
+# Rows of a block (about 50 MB of vectors with 128 positions), and the least that is worth a task.
+BLOCK_ROWS = 50_000
+LEAST_QUERIES = 512
+# Scores held at once in a task.
+STEP_SCORES = 4_000_000
 
 
 def round_half_up(x: np.ndarray, decimals: int = SCORE_DECIMALS) -> np.ndarray:
     """Round like Spark's `round` on doubles (half-up on the shortest decimal form)."""
     r = np.round(x, decimals)
     scaled = np.abs(x) * (10.0 ** decimals)
-    near = np.abs(scaled - np.floor(scaled) - 0.5) < 1e-4
+    near = np.abs(scaled - np.floor(scaled) - 0.5) < 1e-6
     if near.any():
         q = Decimal(1).scaleb(-decimals)
-        idx = np.nonzero(near)
-        r[idx] = [float(Decimal(repr(float(v))).quantize(q, rounding=ROUND_HALF_UP)) for v in x[idx]]
+        r[near] = [float(Decimal(repr(float(v))).quantize(q, rounding=ROUND_HALF_UP)) for v in x[near]]
     return r
 
 
-def _stack(vectors: pd.Series, dim: int) -> np.ndarray:
-    if len(vectors) == 0:
-        return np.zeros((0, dim))
-    return np.vstack([np.asarray(v, dtype=np.float64) if v is not None else np.zeros(dim) for v in vectors])
+def _stack(vectors: pd.Series, dim: int, unit: bool) -> np.ndarray:
+    m = np.vstack([np.zeros(dim) if v is None else v for v in vectors]).astype(np.float64)
+    if unit:
+        n = np.linalg.norm(m, axis=1, keepdims=True)
+        m = m / np.where(n > 0, n, 1.0)
+    return m
 
 
-def _unit(m: np.ndarray) -> np.ndarray:
-    n = np.linalg.norm(m, axis=1, keepdims=True)
-    with np.errstate(invalid="ignore", divide="ignore"):
-        u = np.where(n > 0, m / np.where(n > 0, n, 1.0), 0.0)
-    return u
+def _mark(lists: pd.Series, names: pd.Index) -> np.ndarray:
+    """(rows x names): whether a row's list holds the name; null lists hold none."""
+    out = np.zeros((len(lists), len(names)), dtype=bool)
+    own = [() if v is None else v for v in lists]
+    row = np.repeat(np.arange(len(own)), [len(v) for v in own])
+    at = names.get_indexer([name for v in own for name in v])
+    out[row[at >= 0], at[at >= 0]] = True
+    return out
 
 
-def _make_block_fn(k: int, dim: int, metric: str, exclude_self: bool, per_group: bool,
-                   has_excl: bool, has_allowed: bool, presorted: bool = False):
+def _best(scores: np.ndarray, valid: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) of each row's k best valid scores; columns stand in id order, so ties go to the first."""
+    n = scores.shape[1]
+    steps = np.rint(round_half_up(scores) * 10.0 ** SCORE_DECIMALS).astype(np.int64)
+    key = np.where(valid, n * steps - np.arange(n), np.iinfo(np.int64).min)
+    at = np.argpartition(-(key + 1), k, axis=1)[:, :k] if k < n else np.broadcast_to(np.arange(n), scores.shape)
+    row = np.repeat(np.arange(len(scores)), at.shape[1])
+    keep = valid[row, at.ravel()]
+    return row[keep], at.ravel()[keep]
+
+
+def _block_fn(k: int, dim: int, metric: str, exclude_self: bool, per_group: bool):
     def fn(qdf: pd.DataFrame, idf: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"qid": pd.Series([], dtype=object), "grp": pd.Series([], dtype=object),
-                              "iid": pd.Series([], dtype=object), "score": pd.Series([], dtype=float),
-                              "rank": pd.Series([], dtype="int32")})
-        if len(qdf) == 0 or len(idf) == 0:
-            return empty
-        if not presorted:
+        parts = []
+        if len(qdf) and len(idf):
             idf = idf.sort_values("iid", kind="stable").reset_index(drop=True)
-        iids = idf["iid"].to_numpy(dtype=object)
-        groups = idf["grp"].to_numpy(dtype=object)
-        qm, im = _stack(qdf["vec"], dim), _stack(idf["vec"], dim)
-        if metric == "cosine":
-            qm, im = _unit(qm), _unit(im)
-        scores = qm @ im.T
-        pos = {iid: j for j, iid in enumerate(iids)}
-        group_codes, group_index = (np.unique(groups.astype(str), return_inverse=True)
-                                    if per_group or has_allowed else (None, None))
-        out_q, out_g, out_i, out_s, out_r = [], [], [], [], []
-        qids = qdf["qid"].to_numpy(dtype=object)
-        for r in range(len(qdf)):
-            valid = np.ones(len(iids), dtype=bool)
-            if exclude_self:
-                j = pos.get(qids[r])
-                if j is not None:
-                    valid[j] = False
-            if has_excl:
-                ex = qdf["excl"].iat[r]
-                if ex is not None:
-                    for e in ex:
-                        j = pos.get(e)
-                        if j is not None:
-                            valid[j] = False
-            if has_allowed:
-                al = qdf["allowed"].iat[r]
-                al = set() if al is None else {str(a) for a in al}
-                valid &= np.array([g in al for g in group_codes])[group_index] if len(group_codes) else valid
-            row = scores[r]
-            parts = ([np.nonzero(valid & (group_index == g))[0] for g in range(len(group_codes))]
-                     if per_group else [np.nonzero(valid)[0]])
-            for cand in parts:
-                if len(cand) == 0:
-                    continue
-                vals = row[cand]
-                if len(cand) > k:
-                    kth = np.partition(vals, len(vals) - k)[len(vals) - k]
-                    keep = vals >= kth - 2e-6
-                    cand, vals = cand[keep], vals[keep]
-                rounded = round_half_up(vals.copy())
-                order = np.lexsort((cand, -rounded))[:k]
-                sel = cand[order]
-                out_q.extend([qids[r]] * len(sel))
-                out_g.extend(groups[sel])
-                out_i.extend(iids[sel])
-                out_s.extend(row[sel])
-                out_r.extend(range(1, len(sel) + 1))
-        if not out_q:
-            return empty
-        return pd.DataFrame({"qid": out_q, "grp": out_g, "iid": out_i, "score": np.asarray(out_s, dtype=float),
-                             "rank": np.asarray(out_r, dtype=np.int32)})
+            items, ids = _stack(idf["vec"], dim, metric == "cosine"), pd.Index(idf["iid"])
+            codes, groups = pd.factorize(idf["grp"])
+            columns = [np.flatnonzero(codes == g) for g in range(len(groups))] if per_group else [np.arange(len(idf))]
+            step = max(1, STEP_SCORES // len(idf))
+            for at in range(0, len(qdf), step):
+                q = qdf.iloc[at:at + step]
+                scores = _stack(q["vec"], dim, metric == "cosine") @ items.T
+                valid = ~_mark(q["excl"], ids)
+                if exclude_self:
+                    valid &= ~_mark(q["qid"].map(lambda name: (name,)), ids)
+                if q["restricted"].any():
+                    allowed = np.hstack([_mark(q["allowed"], pd.Index(groups)), np.zeros((len(q), 1), dtype=bool)])
+                    valid &= allowed[:, codes] | ~q["restricted"].to_numpy()[:, None]
+                for own in columns:
+                    row, col = _best(scores[:, own], valid[:, own], k)
+                    parts.append(pd.DataFrame({"qid": q["qid"].to_numpy()[row], "grp": idf["grp"].to_numpy()[own[col]],
+                                               "iid": idf["iid"].to_numpy()[own[col]], "score": scores[row, own[col]]}))
+        return pd.concat(parts) if parts else pd.DataFrame({"qid": [], "grp": [], "iid": [], "score": []}).astype(
+            {"qid": object, "grp": object, "iid": object, "score": float})
     return fn
 
 
 def top_k_scores(queries: DataFrame, items: DataFrame, k: int, *, dim: int, metric: str = "dot",
-                 exclude_self: bool = False, per_group: bool = False,
-                 query_block: int = QUERY_BLOCK, item_block: int = ITEM_BLOCK,
-                 broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+                 exclude_self: bool = False, per_group: bool = False, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Top-k items per query (and per item group when `per_group`).
 
     queries: qid string, vec array<double> [, excl array<string>] [, allowed array<string>]
@@ -142,86 +116,31 @@ def top_k_scores(queries: DataFrame, items: DataFrame, k: int, *, dim: int, metr
     """
     if k <= 0:
         raise ValueError("k must be positive")
-    has_excl = "excl" in queries.columns
-    has_allowed = "allowed" in queries.columns
-    if "grp" not in items.columns:
-        items = items.withColumn("grp", F.lit(None).cast("string"))
-    spark = queries.sparkSession
-    q = queries.select("qid", "vec",
-                       (F.col("excl") if has_excl else F.lit(None).cast("array<string>")).alias("excl"),
-                       (F.col("allowed") if has_allowed else F.lit(None).cast("array<string>")).alias("allowed"))
-    it = items.select("iid", "vec", F.col("grp").cast("string").alias("grp"))
-    # Both sides are computed once: counted for the block sizes, then read by the scoring pass.
-    q = q.persist(StorageLevel.MEMORY_AND_DISK)
-    it = it.persist(StorageLevel.MEMORY_AND_DISK)
+    none = F.lit(None).cast("array<string>")
+    q = queries.select("qid", "vec", F.col("excl") if "excl" in queries.columns else none.alias("excl"),
+                       F.col("allowed") if "allowed" in queries.columns else none.alias("allowed"),
+                       F.lit("allowed" in queries.columns).alias("restricted"))
+    it = items.select("iid", "vec", (F.col("grp") if "grp" in items.columns else F.lit(None)).cast("string").alias("grp"))
+    # Both sides are computed once: counted for the number of blocks, then read by the scoring pass.
+    q, it = q.persist(StorageLevel.MEMORY_AND_DISK), it.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _score(spark, q, it, k, dim, metric, exclude_self, per_group, has_excl, has_allowed,
-                      query_block, item_block, broadcast_limit)
+        n_q, n_i = q.count(), it.count()
+        tasks = min(q.sparkSession.sparkContext.defaultParallelism, -(-n_q // LEAST_QUERIES))
+        nqb, nib = max(1, tasks, -(-n_q // block_rows)), max(1, -(-n_i // block_rows))
+        block = lambda name, n: F.pmod(F.xxhash64(name), F.lit(n)).cast("int")
+        each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+        left = q.withColumn("qb", block("qid", nqb)).withColumn("ib", each(nib))
+        right = it.withColumn("ib", block("iid", nib)).withColumn("qb", each(nqb))
+        winners = left.groupBy("qb", "ib").cogroup(right.groupBy("qb", "ib")).applyInPandas(
+            _block_fn(k, dim, metric, exclude_self, per_group), "qid string, grp string, iid string, score double")
+        scored = written(winners, "scores").withColumn("score", F.round("score", SCORE_DECIMALS))
     finally:
         q.unpersist()
         it.unpersist()
-
-
-def _broadcast_scan(fn, b_items, query_block: int, item_block: int):
-    def scan(batches):
-        items = b_items.value
-        for qdf in batches:
-            for qs in range(0, len(qdf), query_block):
-                qchunk = qdf.iloc[qs:qs + query_block]
-                for i0 in range(0, len(items), item_block):
-                    out = fn(qchunk, items.iloc[i0:i0 + item_block].reset_index(drop=True))
-                    if len(out):
-                        yield out
-    return scan
-
-
-def _score(spark, q, it, k, dim, metric, exclude_self, per_group, has_excl, has_allowed, query_block,
-           item_block, broadcast_limit) -> DataFrame:
-    n_q, n_i = q.count(), it.count()
-    if n_q == 0 or n_i == 0:
-        return spark.createDataFrame([], "qid string, grp string, rank int, iid string, score double")
-    schema = "qid string, grp string, iid string, score double, rank int"
-    by = ["qid", "grp"] if per_group else ["qid"]
-    fn = _make_block_fn(k, dim, metric, exclude_self, per_group, has_excl, has_allowed)
-    if n_i * (dim + 4) * 8 <= broadcast_limit:
-        # Small item side (size checked): score every query task against the broadcast items.
-        items_pdf = it.orderBy("iid").toPandas()
-        b_items = spark.sparkContext.broadcast(items_pdf)
-        sorted_fn = _make_block_fn(k, dim, metric, exclude_self, per_group, has_excl, has_allowed, presorted=True)
-        scored = q.mapInPandas(_broadcast_scan(sorted_fn, b_items, query_block, item_block), schema)
-        path = f"{checkpoint_dir(spark).rstrip('/')}/basketry-scores-{uuid.uuid4().hex}"
-        scored.write.parquet(path)
-        b_items.unpersist()
-        scored = spark.read.parquet(path).withColumn("score", F.round("score", SCORE_DECIMALS))
-        if n_i <= item_block:
-            return scored.select("qid", "grp", "rank", "iid", "score")
-        return top_k(scored.drop("rank"), by, [F.desc("score"), F.asc("iid")], k).select(
-            "qid", "grp", "rank", "iid", "score")
-    nqb, nib = max(1, math.ceil(n_q / query_block)), max(1, math.ceil(n_i / item_block))
-    qb = F.pmod(F.xxhash64("qid"), F.lit(nqb)).cast("int")
-    ib = F.pmod(F.xxhash64("iid"), F.lit(nib)).cast("int")
-    q_rep = q.withColumn("qb", qb).withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(nib - 1))))
-    i_rep = it.withColumn("ib", ib).withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(nqb - 1))))
-    winners = (q_rep.groupBy("qb", "ib").cogroup(i_rep.groupBy("qb", "ib"))
-               .applyInPandas(fn, schema=schema).drop("rank"))
-    # The per-block winners (at most k per query, group and item block) are written once.
-    path = f"{checkpoint_dir(spark).rstrip('/')}/basketry-scores-{uuid.uuid4().hex}"
-    winners.write.parquet(path)
-    winners = spark.read.parquet(path)
-    scored = winners.withColumn("score", F.round("score", SCORE_DECIMALS))
-    return top_k(scored, by, [F.desc("score"), F.asc("iid")], k).select("qid", "grp", "rank", "iid", "score")
-
-
-def vector_norm(c: Column) -> Column:
-    return F.sqrt(F.aggregate(c, F.lit(0.0), lambda acc, x: acc + x * x))
+    return top_k(scored, ["qid", "grp"] if per_group else ["qid"], [F.desc("score"), F.asc("iid")], k).select(
+        "qid", "grp", "rank", "iid", "score")
 
 
 def dot(a: Column, b: Column) -> Column:
     """Dot product of two equal-length double arrays, as a JVM expression."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
-
-
-def cosine(a: Column, b: Column) -> Column:
-    """Cosine of two arrays; 0 when either is all zero."""
-    den = vector_norm(a) * vector_norm(b)
-    return F.when(den > 0, dot(a, b) / den).otherwise(F.lit(0.0))

@@ -124,7 +124,7 @@ def test_vectors_profiles_and_rankings(spark, catalogue):
     assert {u: v for u, v in want.items() if v} == dict(got)
 
 
-def test_scorer_strategies_agree(spark, catalogue):
+def test_scores_do_not_depend_on_blocks(spark, catalogue):
     from pyspark.sql import functions as F
 
     from basketry.operators.scoring import top_k_scores
@@ -134,13 +134,10 @@ def test_scorer_strategies_agree(spark, catalogue):
     items = (model.vectors.join(products.select("product_id", "category"), "product_id")
              .select(F.col("product_id").alias("iid"), F.col("features").alias("vec"), F.col("category").alias("grp")))
     for per_group in (False, True):
-        runs = [top_k_scores(q, items, 4, dim=model.dim, metric="cosine", exclude_self=True, per_group=per_group),
-                top_k_scores(q, items, 4, dim=model.dim, metric="cosine", exclude_self=True, per_group=per_group,
-                             query_block=7, item_block=13),
-                top_k_scores(q, items, 4, dim=model.dim, metric="cosine", exclude_self=True, per_group=per_group,
-                             broadcast_limit=0, query_block=7, item_block=13)]
+        runs = [top_k_scores(q, items, 4, dim=model.dim, metric="cosine", exclude_self=True, per_group=per_group,
+                             block_rows=rows) for rows in (50_000, 13)]
         results = [sorted(map(tuple, r.collect()), key=str) for r in runs]
-        assert results[0] == results[1] == results[2]
+        assert results[0] == results[1]
         assert len(results[0]) > 0
 
 
