@@ -31,6 +31,26 @@ OUTPUT_SCHEMA = ("model string, avg_response_time_ms double, avg_accuracy_score
 STATE_SCHEMA = "payload string"
 
 
+ROWS_SCHEMA = "model string, ts_us long, request_id string, response_time_ms double, accuracy double, others long"
+
+
+def _latest_rows(last: int):
+    """Per task and model: the latest `last` rows, the first of them with the number of `others` left out."""
+    def fn(batches):
+        kept = None
+        for pdf in batches:
+            rows = pdf.assign(others=0) if kept is None else pd.concat([kept, pdf.assign(others=0)])
+            rows = rows.sort_values(["ts_us", "request_id"], ascending=False)
+            n = rows.groupby("model", dropna=False).agg(size=("others", "size"), others=("others", "sum"))
+            kept = rows.groupby("model", dropna=False).head(last).assign(others=0)
+            first = ~kept.duplicated("model")
+            left = n["others"] + (n["size"] - last).clip(lower=0)
+            kept.loc[first, "others"] = left.reindex(kept.loc[first, "model"]).to_numpy()
+        if kept is not None:
+            yield kept
+    return fn
+
+
 def _update(last: int):
     def fn(key, batches, state):
         if state.exists:
@@ -39,7 +59,7 @@ def _update(last: int):
             st = {"rows": [], "total": 0, "version": 0}
         rows = st["rows"]
         for pdf in batches:
-            st["total"] += len(pdf)
+            st["total"] += len(pdf) + int(pdf["others"].sum())
             for ts, rid, rt, acc in zip(pdf["ts_us"], pdf["request_id"], pdf["response_time_ms"], pdf["accuracy"]):
                 rows.append([int(ts), str(rid), float(rt), None if pd.isna(acc) else float(acc)])
         rows.sort(key=lambda r: (r[0], r[1]), reverse=True)
@@ -62,6 +82,8 @@ def model_metric_updates(facts: DataFrame, last: int = LAST) -> DataFrame:
     """Current figures of every model touched by a batch, with a per-model version."""
     rows = facts.select("model", F.unix_micros("timestamp").alias("ts_us"), "request_id", "response_time_ms",
                         "accuracy")
+    # Each task sends at most `last` rows per model on, so a busy model does not pass its whole traffic to one task.
+    rows = rows.mapInPandas(_latest_rows(last), ROWS_SCHEMA)
     return rows.groupBy("model").applyInPandasWithState(
         _update(last), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
