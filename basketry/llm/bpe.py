@@ -20,7 +20,6 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,8 +41,9 @@ def read_tokenizer(path: str | None = None) -> str:
         return f.read()
 
 
-#: Visible ASCII and the letters of Latin-1: NFC leaves them as they are, and every library has the same classes for them.
-_COMMON = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+#: Lower-case texts of ASCII and Latin-1 letters: NFC leaves them as they are, and every library has the same classes for them.
+_LETTERS = "[a-zß-öø-ÿ]"
+_COMMON = re.compile("[\\t\\n\\r -~ß-öø-ÿ]*")
 
 
 class MergeTable:
@@ -210,59 +210,51 @@ class WordEncoder:
         ends = (4 * np.cumsum(counts)).tolist()
         return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
-    def _learn(self, words: set[str], special: bool) -> None:
-        """Encode words not seen lately, cut into pieces by the tokenizer's own rules; pieces are remembered as words."""
-        known, cuts, pieces = self.words, [], {}
+    def _learn(self, pieces: set[str], words: set[str], special: bool) -> None:
+        """Encode what was not seen lately: pieces, and words that the tokenizer's own rules still have to cut."""
+        known, cuts = self.words, {}
+        visible = {p: p.encode() for p in pieces}
         for word in words:
             if not word or len(word) > LONG_WORD or special and self.special.search(word):
-                known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-            elif self.cut and _COMMON.fullmatch(word):
-                if word.isalpha() and word.islower():
-                    pieces[word] = word.encode()
-                else:
-                    own = self.cut(word.lower())
-                    cuts.append((word, own))
-                    for p in own:
-                        if p not in known:
-                            pieces[p] = p.encode()
+                known[word] = self._whole(word)
             else:
                 text = self.tokenizer.normalizer.normalize_str(word) if self.tokenizer.normalizer else word
-                own = [(p,) for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-                cuts.append((word, own))
-                pieces.update((p, self._bytes(p[0])) for p in own)
-        if pieces:
-            order = sorted(set(pieces.values()))
+                cuts[word] = [self._bytes(p) for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        for piece in [p for p, b in visible.items() if len(b) > LONG_WORD]:
+            del visible[piece]
+            known[piece] = self._whole(piece)
+        order = sorted({*visible.values(), *(b for own in cuts.values() for b in own)})
+        if order:
             ids = dict(zip(order, self.encode_trie(order)))
-            found = {p: ids[b] for p, b in pieces.items()}
-            known.update((p, i) for p, i in found.items() if isinstance(p, str))
-            for word, own in cuts:
-                known[word] = b"".join([found[p] if p in found else known[p] for p in own])
+            known.update((p, ids[b]) for p, b in visible.items())
+            known.update((w, b"".join([ids[b] for b in own])) for w, own in cuts.items())
+
+    def _whole(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each whole text as little-endian 32-bit integers; a null text has none."""
-        special, split = False, []
+        """Ids of each whole text as little-endian 32-bit integers; a null text has none.
+
+        Common texts are cut into pieces at once, all others word by word.
+        """
+        special, split, pieces, words = False, [], set(), set()
         for text in texts:
             lower = (text or "").lower()
-            if self.special.search(lower):
-                special, lower = True, text
-            elif not self.cut or not _is_latin(lower):
-                lower = text
-            split.append(_BLANK.split(lower or ""))
-        distinct = set().union(*split)
-        new = distinct.difference(self.words)
-        if len(self.words) + len(new) > REMEMBERED_WORDS:
-            self.words = {w: self.words[w] for w in distinct - new}
-        self._learn(new, special)
+            marked = self.special.search(lower)
+            if self.cut and not marked and _COMMON.fullmatch(lower):
+                split.append(self.cut(lower))
+                pieces.update(split[-1])
+            else:
+                special |= marked is not None
+                split.append(_BLANK.split(text or ""))
+                words.update(split[-1])
+        new_pieces = pieces.difference(self.words)
+        new_words = words.difference(self.words, new_pieces)
+        if len(self.words) + len(new_pieces) + len(new_words) > REMEMBERED_WORDS:
+            self.words = {w: self.words[w] for w in pieces | words if w in self.words}
+        self._learn(new_pieces, new_words, special)
         get = self.words.__getitem__
-        return [b"".join(map(get, words)) for words in split]
-
-
-def _is_latin(text: str) -> bool:
-    """True if all characters are in Latin-1, where every library changes case alike."""
-    try:
-        return text.isascii() or bool(text.encode("latin-1"))
-    except UnicodeEncodeError:
-        return False
+        return [b"".join(map(get, own)) for own in split]
 
 
 def _common_cut(config: dict):
@@ -270,9 +262,15 @@ def _common_cut(config: dict):
     rules = (config.get("normalizer") or {}).get("normalizers", [])
     cuts = (config.get("pre_tokenizer") or {}).get("pretokenizers", [])
     if ([r["type"] for r in rules] == ["NFC", "Replace", "Lowercase"] and rules[1]["pattern"] == {"Regex": r"\s+"}
-            and [c["type"] for c in cuts] == ["Split", "ByteLevel"] and "Regex" in cuts[0]["pattern"]
+            and [c["type"] for c in cuts] == ["Split", "ByteLevel"] and re.search(r"\[[^]]*\\p\{L\}[^]]*\]", cuts[0]["pattern"].get("Regex", ""))
             and cuts[0]["behavior"] == "Removed" and cuts[0]["invert"] and not cuts[1]["use_regex"]):
-        return regex.compile(cuts[0]["pattern"]["Regex"]).findall
+        pattern = cuts[0]["pattern"]["Regex"].replace(r"[\p{L}]", _LETTERS).replace(r"[\p{N}]", "[0-9]")
+        pattern = pattern.replace(r"\p{L}", _LETTERS[1:-1]).replace(r"\p{N}", "0-9")
+        letters = _LETTERS + "+"
+        before, found, after = pattern.partition("|" + letters)
+        if found and all(p[:1] == "'" for p in before.split("|")):
+            pattern = f"{letters}|{before}{after}"  # no text matches both, and most pieces are letters
+        return re.compile(pattern).findall
     return None
 
 
