@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.session import checkpoint_dir, work_dir
+from basketry.session import work_dir
 
 
 def written(df: DataFrame, job: str) -> DataFrame:
@@ -15,10 +17,10 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def cut(df: DataFrame) -> DataFrame:
-    """`df` reliably checkpointed, so that a lost executor replays little."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+def release(df: DataFrame) -> None:
+    """Let Spark remove the shuffle files of finished steps now; it does so only when the JVM collects its garbage."""
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
 
 
 def _stars(edges: DataFrame) -> DataFrame:
@@ -44,11 +46,11 @@ def components(edges: DataFrame) -> DataFrame:
     edges is only ever reduced by a minimum.
     """
     ends = edges.where("a is not null and b is not null and a <> b")
-    now = cut(ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    now = written(ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     state = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
     before = state(now)
     while before[0]:
-        now = cut(_stars(now))
+        now = written(_stars(now), "edges")
         after = state(now)
         if after == before:
             break

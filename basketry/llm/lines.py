@@ -14,19 +14,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from basketry.llm.bpe import slices
-from basketry.llm.graph import components, written
+from basketry.llm.graph import components, release, written
 from basketry.llm.members import among, bitmap
 from basketry.llm.shingles import combine, mix, word_hashes
 
 #: Hashed counters that rank tokens by rarity.
-COUNTERS = 1 << 17
+COUNTERS = 1 << 15
 #: Documents whose prefixes are matched in one task, and lines of a family compared at once.
 DOCS_PER_BUCKET, BLOCK = 4000, 4096
+SLICE = 1 << 20
 
 
 class Lines:
@@ -54,33 +57,61 @@ class Lines:
         self.key = sums.view(np.int64)
 
 
-def _counts(docs: DataFrame, width: int) -> np.ndarray:
-    """How often tokens occur over all documents, by hashed counter."""
+def _places(docs: DataFrame, width: int) -> DataFrame:
+    """doc_id, __text, line and key of every line; the last rows of each task, without an id, hold its token counters (line, key)."""
+    schema = T.StructType([docs.schema["doc_id"], *(T.StructField(n, T.LongType()) for n in ("__text", "line", "key"))])
+    id_type = to_arrow_type(schema[0].dataType)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for _, texts in slices(batch, "text", 1 << 20):
-                total += np.bincount((Lines(texts, width).tokens % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+            for part, texts in slices(batch, "text", SLICE):
+                lines = Lines(texts, width)
+                total += np.bincount((lines.tokens % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+                owner = pa.array(lines.doc)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(owner), part.column("__text").take(owner),
+                                                  pa.array(lines.number.astype(np.int64)), pa.array(lines.key)], schema.names)
         at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "n"])
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(at), id_type), pa.nulls(len(at), pa.int64()), pa.array(at), pa.array(total[at])],
+                                         schema.names)
+
+    return docs.mapInArrow(run, schema)
+
 
-    found = docs.select("text").mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+def _counts(places: DataFrame) -> np.ndarray:
+    """How often tokens occur over all documents, by hashed counter."""
+    found = places.where("doc_id is null").groupBy("line").agg(F.sum("key").alias("n")).toArrow()
     out = np.zeros(COUNTERS, np.int64)
-    out[found.column("at").to_numpy()] = found.column("n").to_numpy()
+    out[found.column("line").to_numpy()] = found.column("n").to_numpy()
     return out
 
 
 def _sorted_sets(lines: Lines, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(line row, token, place) of each line's distinct tokens, from rare to common."""
-    rarity = counts[(lines.tokens % np.uint64(COUNTERS)).astype(np.int64)]
-    order = np.lexsort((lines.tokens, rarity, lines.row))
+    rarity = np.log2(counts[(lines.tokens % np.uint64(COUNTERS)).astype(np.int64)] + 1).astype(np.uint64)
+    bits = np.uint64(6 + int(lines.row[-1] if len(lines.row) else 0).bit_length())
+    order = np.argsort(lines.row.astype(np.uint64) << (np.uint64(70) - bits) | rarity << (np.uint64(64) - bits) | lines.tokens >> bits)
     row, token = lines.row[order], lines.tokens[order]
     new = np.concatenate([[True], (row[1:] != row[:-1]) | (token[1:] != token[:-1])]) if len(row) else np.zeros(0, bool)
     row, token = row[new], token[new]
     return row, token, np.arange(len(row)) - np.searchsorted(row, row)
 
 
-_ENTRY = np.dtype([("token", "<u8"), ("key", "<i8"), ("size", "<u4")])
+#: A token's upper half, the line's key and the size of its set (up to 65,535); rare clashes only widen a family.
+_ENTRY = np.dtype([("token", "<u4"), ("key", "<i8"), ("size", "<u2")])
+
+
+def _roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each linked key with the smallest one it reaches here, so that a task sends one edge per key and not one per pair."""
+    keys, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = at[:len(a)], at[len(a):]
+    root = np.arange(len(keys))
+    while (root[a] != root[b]).any():
+        low = np.minimum(root[a], root[b])
+        for end in (root[a], root[b], a, b):
+            np.minimum.at(root, end, low)
+        root = root[root]
+    return keys[root != np.arange(len(keys))], keys[root][root != np.arange(len(keys))]
 
 
 def _families(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -> DataFrame:
@@ -91,16 +122,18 @@ def _families(docs: DataFrame, counts: np.ndarray, width: int, percent: int) ->
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held = []
-            for _, texts in slices(batch, "text", 1 << 20):
+            for _, texts in slices(batch, "text", SLICE):
                 lines = Lines(texts, width)
                 row, token, place = _sorted_sets(lines, shared.value)
                 size = np.bincount(row, minlength=len(lines.key))[row]
                 keep = place <= size - -(-size * percent // 100)
                 entries = np.zeros(keep.sum(), _ENTRY)
-                entries["token"], entries["key"], entries["size"] = token[keep], lines.key[row[keep]], size[keep]
+                entries["token"], entries["key"] = token[keep] >> np.uint64(32), lines.key[row[keep]]
+                entries["size"] = np.minimum(size[keep], 65535)
                 held.append(entries)
-            entries = np.unique(np.concatenate(held)) if held else np.zeros(0, _ENTRY)
-            bucket = (entries["token"] >> np.uint64(20)) % np.uint64(buckets)
+            entries = np.concatenate(held) if held else np.zeros(0, _ENTRY)
+            entries = entries[np.unique(mix(entries["token"].astype(np.uint64)) ^ entries["key"].astype(np.uint64), return_index=True)[1]]
+            bucket = entries["token"] % np.uint32(buckets)
             order = np.argsort(bucket, kind="stable")
             names, first = np.unique(bucket[order], return_index=True)
             parts = np.split(entries[order], first[1:]) if len(names) else []
@@ -108,12 +141,15 @@ def _families(docs: DataFrame, counts: np.ndarray, width: int, percent: int) ->
                                              ["bucket", "entries"])
 
     def meet(table: pa.Table) -> pa.Table:
-        entries = np.unique(np.frombuffer(b"".join(table.column("entries").to_pylist()), _ENTRY))
+        entries = np.frombuffer(b"".join(table.column("entries").to_pylist()), _ENTRY)
+        entries = entries[np.argsort(entries["token"])]
+        same = np.concatenate([[False], entries["token"][1:] == entries["token"][:-1], [False]])
+        entries = entries[same[1:] | same[:-1]]  # a token of one line alone joins nothing
         entries = entries[np.lexsort((entries["key"], entries["size"], entries["token"]))]
         a, b = entries[:-1], entries[1:]
         near = (a["token"] == b["token"]) & (a["key"] != b["key"]) & (100 * a["size"].astype(np.int64) >= percent * b["size"].astype(np.int64))
-        pairs = np.unique(np.stack([a["key"][near], b["key"][near]]), axis=1)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
+        keys, roots = _roots(a["key"][near], b["key"][near])
+        return pa.table({"a": keys, "b": roots})
 
     blobs = docs.select("text").mapInArrow(prefixes, "bucket long, entries binary")
     return components(blobs.groupBy("bucket").applyInArrow(meet, "a long, b long"))
@@ -151,11 +187,12 @@ def later_matches(first: list[tuple], sets: list[np.ndarray], percent: int, late
 def _similar(docs: DataFrame, families: DataFrame, counts: np.ndarray, width: int, percent: int) -> DataFrame:
     """(key, late) for the lines of families (key, component, first) that have a similar earlier line."""
     shared = docs.sparkSession.sparkContext.broadcast((counts, bitmap(families, F.col("key"))))
+    tasks = max(1, families.count() // BLOCK)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own_counts, wanted = shared.value
         for batch in batches:
-            for _, texts in slices(batch, "text", 1 << 20):
+            for _, texts in slices(batch, "text", SLICE):
                 lines = Lines(texts, width)
                 keys, one = np.unique(lines.key, return_index=True)
                 one = one[among(keys, wanted)]
@@ -173,17 +210,25 @@ def _similar(docs: DataFrame, families: DataFrame, counts: np.ndarray, width: in
                .withColumn("own", F.pmod(F.col("key"), F.col("blocks")))
                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
                .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-               .select("component", "low", "high", "own", "key", "first.*", "tokens"))
-
-    def verify(group: tuple, table: pa.Table) -> pa.Table:
-        _, low, high = (k.as_py() for k in group)
+               .withColumn("task", F.when(F.col("blocks") == 1, F.pmod("component", F.lit(tasks))).otherwise(F.col("component")))
+               .select("task", "component", "low", "high", "own", "key", "first.*", "tokens"))
+
+    def verify(table: pa.Table) -> pa.Table:
+        rows: dict[int, list[int]] = {}
+        for i, component in enumerate(table.column("component").to_pylist()):
+            rows.setdefault(component, []).append(i)
+        low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
         first = list(zip(table.column("doc_id").to_pylist(), table.column("line").to_pylist()))
-        tokens = [np.array(t, np.int64) for t in table.column("tokens").to_pylist()]
-        side = None if low == high else table.column("own").to_numpy() == high
-        late = later_matches(first, tokens, percent, side)
-        return pa.table({"key": table.column("key").to_numpy()[late]})
+        ends = np.cumsum(pc.list_value_length(table.column("tokens")).to_numpy())
+        sets = np.split(pc.list_flatten(table.column("tokens")).to_numpy(), ends[:-1])
+        own, key = table.column("own").to_numpy(), table.column("key").to_numpy()
+        late = np.zeros(len(key), bool)
+        for members in rows.values():
+            late[members] = later_matches([first[i] for i in members], [sets[i] for i in members], percent,
+                                          None if low == high else own[members] == high)
+        return pa.table({"key": key[late]})
 
-    return members.groupBy("component", "low", "high").applyInArrow(verify, "key long").distinct().withColumn("late", F.lit(True))
+    return members.groupBy("task", "low", "high").applyInArrow(verify, "key long").distinct().withColumn("late", F.lit(True))
 
 
 def remove_repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -197,30 +242,22 @@ def remove_repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """
     docs = docs.drop("removed_lines").withColumn("__text", F.xxhash64("text"))
     known = docs.where("doc_id is not null and text is not null").select("doc_id", "__text", "text")
-    schema = T.StructType([docs.schema["doc_id"], T.StructField("__text", T.LongType()), T.StructField("line", T.LongType()),
-                           T.StructField("key", T.LongType())])
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, texts in slices(batch, "text", 1 << 20):
-                lines = Lines(texts, width)
-                owner = pa.array(lines.doc)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(owner), part.column("__text").take(owner),
-                                                  pa.array(lines.number.astype(np.int64)), pa.array(lines.key)], schema.names)
-
-    counts = _counts(known, width)
-    rows = written(known.mapInArrow(places, schema), "lines")
+    places = written(_places(known, width), "lines")
+    counts, rows = _counts(places), places.where("doc_id is not null")
     at = F.struct("doc_id", "line")
-    firsts = rows.groupBy("key").agg(F.min(at).alias("first"), F.count("*").alias("times"))
+    firsts = written(rows.groupBy("key").agg(F.min(at).alias("first"), F.count("*").alias("times")), "first_lines")
     families = _families(known, counts, width, percent).withColumnRenamed("node", "key").join(firsts.drop("times"), "key")
-    late = _similar(known, written(families, "line_families"), counts, width, percent)
+    # Each step ends in a small table, so that its shuffle files can go before the next one needs the disk.
+    families = written(families, "line_families")
+    release(docs)
+    late = written(_similar(known, families, counts, width, percent), "late_lines")
     goes = firsts.join(late, "key", "left").where("late or times > 1").select("key", "first", "late")
     removed = (rows.join(goes, "key").where(F.col("late").isNotNull() | (at != F.col("first"))).groupBy("doc_id", "__text")
                .agg(F.collect_set(F.col("line").cast("int")).alias("removed_lines")))
-    lines = F.split("text", "\n", -1)
-    stays = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
-    text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(stays, lambda i: F.get(lines, i)), "\n"))
+    removed = written(removed, "removed_lines")
+    release(docs)
+    stays = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("removed_lines", i))
+    text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n"))
     names = [c for c in docs.columns if c != "__text"]
     return (docs.join(removed, ["doc_id", "__text"], "left").withColumn("text", text)
             .select(*names, F.coalesce(F.array_sort("removed_lines"), F.array().cast("array<int>")).alias("removed_lines")))
