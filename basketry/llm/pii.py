@@ -22,6 +22,7 @@ from basketry.llm.bpe import slices
 from basketry.llm.graph import written
 
 _TITLES = {"f": "Mrs|Ms|Miss|Madame|Mme|Frau|Señora|Sra|Госпожа|Κυρία", "m": "Mr|Monsieur|Herr|Señor|Sr|Господин|Κύριος"}
+_NAMES = tuple(f"{kind}name" for kind in _TITLES)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: What counts as personal data; earlier kinds win where two would match.
 PATTERN = re.compile("|".join((
@@ -46,7 +47,13 @@ def normal(kind: str, value: str) -> str:
 
 
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
-    """The replacement of a normal value; another `attempt` gives another one."""
+    """The replacement of a normal value; another `attempt` gives another one.
+
+    Later attempts draw from more values, by longer names and numbers or fewer kept
+    octets, so that any number of short values find surrogates of their own.
+    """
+    longer = lambda text, every: (text * (attempt // every))[:attempt // every] + text
+
     def draw(text: str) -> Iterator[int]:
         block = 0
         while True:
@@ -62,27 +69,31 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     if kind == "email":
         name, _, host = value.partition("@")
         first, _, rest = host.partition(".")
-        return f"{letters(name, source)}@{letters(first, draw('@' + host))}.{'.'.join(letters(p, draw('@' + rest)) for p in rest.split('.')[:-1]) or 'mail'}.example"
+        return f"{letters(longer(name, 4), source)}@{letters(first, draw('@' + host))}.{'.'.join(letters(p, draw('@' + rest)) for p in rest.split('.')[:-1]) or 'mail'}.example"
     if kind == "address":
-        keep = 2 if value.startswith(("10.", "192.168.", "127.")) else 0
-        return ".".join([*value.split(".")[:keep], *(str(1 + next(source) % 254) for _ in range(4 - keep))])
+        keep = value.split(".")[:2] if value.startswith(("10.", "192.168.", "127.")) and attempt < 12 else []
+        if keep and attempt >= 4:
+            keep = ["127" if keep[0] == "127" else "10"]
+        return ".".join([*keep, *(str(1 + next(source) % 254) for _ in range(4 - len(keep)))])
     if kind == "phone":
         keep = max(0, len(value) - 10)
-        return value[:keep] + letters(value[keep:], source)
+        return value[:keep] + letters(longer(value[keep:], 16), source)
     if kind == "account":
         drawn = value[0] + letters(value[1:], source)
         check = lambda digits: sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10
         return next((drawn[:-1] + str(d) for d in range(10) if check(drawn[:-1] + str(d)) == 0)) if check(value) == 0 else drawn
-    return " ".join(letters(part, source, ending=True) for part in value.split(" "))
+    return " ".join(letters(longer(part, 4), source, ending=True) for part in value.split(" "))
 
 
 def poured(new: str, kind: str, old: str) -> str:
     """A surrogate in the format of the text it replaces: its separators, or its capitals."""
     if kind in ("phone", "account"):
         digits = iter(new)
-        return "".join(next(digits) if c.isdigit() else c for c in old)
+        return "".join(next(digits) if c.isdigit() else c for c in old) + "".join(digits)
     if len(new) == len(old):
         return "".join(n.upper() if o.isupper() else n for n, o in zip(new, old))
+    if kind in _NAMES:
+        return " ".join(n.upper() if len(o) > 1 and o.isupper() else n.capitalize() for n, o in zip(new.split(" "), old.split(" ")))
     return new.upper() if old.isupper() else new
 
 
