@@ -2,6 +2,9 @@
 
 A surrogate is drawn from a keyed hash of the detected value, so a value has the
 same surrogate wherever it occurs and nobody without the key can trace it back.
+Names are drawn word by word, so a person's surname stays the same with and
+without the first name, and a name after a title is also replaced where it stands
+alone in the same text.
 A corpus-wide check finds surrogates that two values share or that are real
 values themselves; those values draw again until all surrogates are distinct.
 """
@@ -31,6 +34,7 @@ PATTERN = re.compile("|".join((
     r"(?P<account>(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w))",
     r"(?P<phone>(?<!\w)(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})|\(\d{2,4}\)|\d{3}(?=[ .-]))[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w))",
     *(rf"(?<!\w)(?:{titles})\.? (?P<{kind}name>[^\W\d_a-zà-ÿа-яα-ω][^\W\d_]+(?: [^\W\d_a-zà-ÿа-яα-ω][^\W\d_]+)?)" for kind, titles in _TITLES.items()))))
+_WORD = re.compile(r"(?<!\w)[^\W\d_]+(?!\w)")
 #: Vowels and consonants of the scripts in which names are replaced letter by letter.
 _LETTERS = ("aeiou", "bcdfghjklmnprstvwz", "аеиоу", "бвгдзклмнпрст", "αεηιου", "βγδζκλμνπρστ")
 _VOWELS = dict.fromkeys("aàáâãäåæeèéêëiìíîïoòóôõöøuùúûüyýÿ", 0) | dict.fromkeys("аеёиоуыэюя", 2) | dict.fromkeys("αάεέηήιίοόυύωώ", 4)
@@ -82,7 +86,7 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         drawn = value[0] + letters(value[1:], source)
         check = lambda digits: sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10
         return next((drawn[:-1] + str(d) for d in range(10) if check(drawn[:-1] + str(d)) == 0)) if check(value) == 0 else drawn
-    return " ".join(letters(longer(part, 4), source, ending=True) for part in value.split(" "))
+    return letters(longer(value, 4), source, ending=True)
 
 
 def poured(new: str, kind: str, old: str) -> str:
@@ -97,9 +101,24 @@ def poured(new: str, kind: str, old: str) -> str:
     return new.upper() if old.isupper() else new
 
 
-def _found(text: str) -> Iterator[tuple[str, str, int, int]]:
-    for m in PATTERN.finditer(text):
-        yield m.lastgroup, m[m.lastgroup], *m.span(m.lastgroup)
+def _found(text: str) -> list[tuple[str, str, int, int]]:
+    """Kind, value, start and end of all personal data, in order; names count everywhere once a title introduces them."""
+    found = [(m.lastgroup, m[m.lastgroup], *m.span(m.lastgroup)) for m in PATTERN.finditer(text)]
+    named = {word: kind for kind, value, *_ in reversed(found) if kind in _NAMES for word in value.lower().split(" ")}
+    if not named:
+        return found
+    out, done = [], 0
+    for item in [*found, (None, None, len(text), len(text))]:
+        words = _WORD.finditer(text, done, item[2])
+        out += [(named[m[0].lower()], m[0], *m.span()) for m in words if m[0].lower() in named and not m[0][0].islower()]
+        out.append(item)
+        done = item[3]
+    return out[:-1]
+
+
+def _units(kind: str, value: str) -> list[tuple[str, str]]:
+    """What gets a surrogate of its own: each word of a name, or the whole value."""
+    return [("name", word) for word in value.lower().split(" ")] if kind in _NAMES else [(kind, normal(kind, value))]
 
 
 def _redrawn(docs: DataFrame, key: bytes) -> DataFrame:
@@ -109,7 +128,7 @@ def _redrawn(docs: DataFrame, key: bytes) -> DataFrame:
     def mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in slices(batch, "text"):
-                rows = [(i, *x) for i, t in enumerate(texts) for x in {(kind, normal(kind, v)) for kind, v, _, _ in _found(t or "")}]
+                rows = [(i, *x) for i, t in enumerate(texts) for x in {u for kind, v, _, _ in _found(t or "") for u in _units(kind, v)}]
                 at, kind, value = zip(*rows) if rows else ((), (), ())
                 owner = pa.array(at, pa.int64())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id").take(owner), part.column("__text").take(owner),
@@ -141,7 +160,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """`docs` with surrogates for all personal data in `text`, and `replaced`, the kind and place of each in the new text.
 
     Finds e-mail addresses, IPv4 addresses, account and card numbers, phone numbers
-    and names after a title. `key` has 1 to 64 bytes. Values that differ keep
+    and names after a title, with their other mentions in the same text. Names that
+    no title introduces stay. `key` has 1 to 64 bytes. Values that differ keep
     different surrogates over all documents. Null texts stay null; all columns and
     rows of `docs` return, and a column named `replaced` is replaced.
     """
@@ -156,8 +176,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     def one(text: str | None, attempts: dict[str, int]) -> tuple[str | None, list[dict]]:
         out, done, size, places = [], 0, 0, []
         for kind, value, start, end in _found(text or ""):
-            plain = normal(kind, value)
-            new = poured(surrogate(kind, plain, key, attempts.get(f"{kind}:{plain}", 0)), kind, value)
+            new = poured(" ".join(surrogate(k, v, key, attempts.get(f"{k}:{v}", 0)) for k, v in _units(kind, value)), kind, value)
             out += [text[done:start], new]
             places.append({"kind": kind, "start": size + start - done, "length": len(new)})
             size, done = size + start - done + len(new), end
