@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from basketry.llm.bpe import slices
 from basketry.llm.graph import components, release, written
 from basketry.llm.members import among, bitmap
-from basketry.llm.shingles import combine, mix, word_hashes
+from basketry.llm.shingles import combine, combine_all, mix, word_hashes
 
 #: Hashed counters that rank tokens by rarity.
 COUNTERS = 1 << 15
@@ -33,7 +33,7 @@ SLICE = 1 << 20
 
 
 class Lines:
-    """The lines of some texts that have at least `width` words, and their tokens in order."""
+    """The lines of some texts that have words, and their tokens in order; a line of fewer than `width` words has one, all of it."""
 
     def __init__(self, texts: list[str | None], width: int):
         data = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
@@ -44,8 +44,13 @@ class Lines:
         tokens = combine(words, width)
         n = len(tokens)
         inside = line[:n] == line[width - 1:] if n else np.zeros(0, bool)
-        self.tokens = tokens[inside]
+        begin = np.flatnonzero(np.diff(line, prepend=-1))
+        count = np.diff(np.append(begin, len(line)))
+        begin, count = begin[count < width], count[count < width]
         at = line[:n][inside]
+        between = np.searchsorted(at, line[begin])
+        self.tokens = np.insert(tokens[inside], between, combine_all(words, begin, count))
+        at = np.insert(at, between, line[begin])
         first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]])) if len(at) else np.zeros(0, int)
         self.row = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(at))))
         doc_breaks = np.cumsum([len(d) + 1 for d in data])
@@ -236,7 +241,8 @@ def remove_repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     Lines end at line feeds and are compared by their sets of `width`-word runs
     (A-Z as a-z); a Jaccard similarity of `percent` or more counts. Lines with fewer
-    than `width` words always stay, and so do rows with a null id or text. A document
+    than `width` words go when all their words repeat an earlier line. Blank lines
+    always stay, and so do rows with a null id or text. A document
     that loses all its lines keeps an empty text. Rows with equal ids and texts tie:
     they lose a line only to another row. All columns of `docs` return.
     """

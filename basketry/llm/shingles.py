@@ -65,6 +65,15 @@ def combine(words: np.ndarray, width: int) -> np.ndarray:
     return mix(runs)
 
 
+def combine_all(words: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """One hash for each short text, of all its `count` words from place `first` on."""
+    total = count.astype(np.uint64)
+    for k in range(int(count.max(initial=0))):
+        more = count > k
+        total[more] += words[first[more] + k] * _SEEDS[1][k]
+    return mix(total)
+
+
 def _sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
     starts, words = word_hashes(b" ".join(texts))
     bounds = np.cumsum([0] + [len(t) + 1 for t in texts])
