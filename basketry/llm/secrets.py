@@ -18,13 +18,20 @@ from pyspark.sql import functions as F
 
 from basketry.llm.graph import written
 
-#: Runs of 12 or more key characters with a digit, or 24 or more without.
-CANDIDATE = r"(?<![\w+/=-])(?:(?=[A-Za-z_+/=-]*+[0-9])[\w+/=-]{12,}+|[\w+/=-]{24,}+)"
 CREDENTIAL = r"(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|private.?key|auth|credential)"
+_NAME = r"(?i:token|secret|passw(?:or)?d|pwd|api.?key|access.?key|private.?key|auth|credential)\w{0,20}[\"']?\s{0,2}"
+_PADDING = r"(?:={1,2}+(?![\w+/=\"'-]))?+"
+#: Runs of 12 or more key characters with a digit, or 24 or more without; and any value from 4 characters on that is
+#: assigned to a credential's name. After a colon, as in prose, such a value is quoted or has a digit.
+CANDIDATE = (rf"(?<![\w+/-])(?:(?:(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{{12,}}+|[\w+/-]{{24,}}+){_PADDING}"
+             rf"|(?<=[=:>\"'\s])(?<=[=:>][\s\"']{{0,3}})(?:(?<={_NAME}=>?\s{{0,2}}[\"']?)|(?<={_NAME}:\s{{0,2}}[\"'])|(?<={_NAME}:\s{{0,2}})(?=[^\s\"'0-9]*+[0-9]))"
+             r"(?!(?i:none|null|true|false)\b)[^\s\"'`,;&<>(){}\[\]=:]{4,}+)")
 ASSIGNED = CREDENTIAL + r"\w*[\"']?\s*(=|:|=>)\s*[\"']?$"
 SAMPLE_PATH = r"(?i)(test|example|sample|fixture|mock|doc)"
 PLACEHOLDER = r"(?i)(example|changeme|placeholder|dummy|your|x{4}|0{6}|1234567)"
 NEAR = 40
+#: Credentials from this length on are also replaced where the same text repeats them.
+LONG = 12
 #: Frequent words that count as the dictionary, and labelled findings used of each kind.
 DICTIONARY, TRAIN_PER_LABEL = 20_000, 10_000
 FEATURES = ["length", "changes", "digits", "capitals", "variety", "words", "sample_path", "credential_near", "assigned", "quoted"]
@@ -53,7 +60,8 @@ def candidates(docs: DataFrame) -> DataFrame:
         sizes = F.zip_with(F.slice(r["g"], 1, F.size(r["f"])), r["f"], lambda g, f: F.length(g) + F.length(f))
         start = lambda i: F.aggregate(F.slice(sizes, 1, i), F.lit(0), lambda n, s: n + s) + F.length(F.get(r["g"], i))
         return F.transform(r["f"], lambda f, i: F.struct(
-            start(i).alias("start"), f.alias("candidate"), F.right(F.get(r["g"], i), F.lit(NEAR)).alias("before"),
+            start(i).alias("start"), f.alias("candidate"), F.right(F.concat(
+                F.coalesce(F.right(F.get(r["f"], i - 1), F.lit(NEAR)), F.lit("")), F.right(F.get(r["g"], i), F.lit(NEAR))), F.lit(NEAR)).alias("before"),
             F.left(F.get(r["g"], i + 1), F.lit(NEAR)).alias("after")))
 
     return rows.select("doc_id", "text_hash", "source", F.inline(F.flatten(F.transform(F.array(cut), places))))
@@ -113,8 +121,11 @@ def find_secrets(docs: DataFrame, least: float = 0.5) -> DataFrame:
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """`docs` with every credential in `text` replaced by REPLACEMENT; other rows and columns stay as they are."""
     secrets = (find_secrets(docs).where("is_secret and doc_id is not null").groupBy("doc_id", "text_hash")
-               .agg(F.collect_set("candidate").alias("__secrets")).withColumnRenamed("text_hash", "__text"))
-    text = F.aggregate(F.array_sort("__secrets", lambda a, b: F.length(b) - F.length(a)), F.col("text"),
+               .agg(F.collect_set(F.struct("start", "candidate")).alias("__secrets")).withColumnRenamed("text_hash", "__text"))
+    text = F.aggregate(F.sort_array("__secrets", asc=False), F.col("text"), lambda text, s: F.overlay(
+        text, F.lit(REPLACEMENT), s["start"] + 1, F.length(s["candidate"])))
+    long = F.array_distinct(F.filter(F.col("__secrets")["candidate"], lambda s: F.length(s) >= LONG))
+    text = F.aggregate(F.array_sort(long, lambda a, b: F.length(b) - F.length(a)), text,
                        lambda text, secret: F.replace(text, secret, F.lit(REPLACEMENT)))
     return (docs.withColumn("__text", F.xxhash64("text")).join(secrets, ["doc_id", "__text"], "left")
             .withColumn("text", F.when(F.col("__secrets").isNull(), F.col("text")).otherwise(text)).select(*docs.columns))
