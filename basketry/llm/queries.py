@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.bpe import decode_ids, encode_texts, ids_text, read_tokenizer
+from basketry.llm.divergence import source_divergence
 from basketry.llm.language import identify_languages, learn_languages
 from basketry.llm.lines import remove_repeated_lines
 from basketry.llm.minhash import near_duplicates
@@ -15,6 +16,8 @@ from basketry.llm.pii import replace_personal_data
 from basketry.llm.quality import score_quality, train_quality_model
 from basketry.llm.secrets import find_secrets
 from basketry.llm.topk import top_k
+from basketry.llm.warc import page_of, read_archives, write_archives
+from basketry.session import work_dir
 
 #: A document counts as good from this quality score on.
 QUALITY_THRESHOLD = 0.3
@@ -97,3 +100,15 @@ def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataF
     """Every document with surrogates for its personal data, drawn with the key in `basketry.surrogate.key`."""
     key = spark.conf.get("basketry.surrogate.key", "set a key of your own").encode()
     return replace_personal_data(table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
+def audited_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's word use departs from its language and from the language's other sources."""
+    return source_divergence(table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as the WARC archives hold it: all pages are written to fresh archives, and these are read back."""
+    records = read_archives(write_archives(table(spark, data_dir, "pages"), work_dir(spark, "warc")))
+    return records.where("record_type in ('response', 'revisit')").select(
+        page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_of("refers_to").alias("refers_to"))

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable(vectors: DataFrame) -> tuple[DataFrame, int]:
-    """vec_id and embedding of the rows that can be compared, and their dimension.
+def usable(vectors: DataFrame, *others: str) -> tuple[DataFrame, int]:
+    """vec_id, embedding and the columns `others` of the rows that can be compared, and their dimension.
 
     A row takes no part if its id or vector is null, or if a component is null,
     infinite or not a number. Where lengths differ, only the most common counts.
     """
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    rows = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0)).where(~bad).select("vec_id", "embedding")
+    rows = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0)).where(~bad).select("vec_id", "embedding", *others)
     sizes = rows.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
     dimension = sizes["size"] if sizes else 0
     return rows.where(F.size("embedding") == dimension), dimension

@@ -6,9 +6,9 @@ import random
 
 import pytest
 
-from tests.conftest import spark
+from tests.conftest import scratch, sf0001, spark
 
-__all__ = ["spark"]
+__all__ = ["scratch", "sf0001", "spark"]
 
 DOCS = "doc_id long, text string, lang string, source string"
 
