@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.hashing import keyed_md5, md5_prefix_int
 from basketry.functions.ranking import top_k
-from basketry.operators.content import highest_rated, seen_products, with_fallback_list
+from basketry.operators.content import barred, highest_rated, highest_rated_lists, seen_products, with_fallback_list
 from basketry.operators.scoring import dot, top_k_scores
 from basketry.operators.svd import SVDModel
 
@@ -85,12 +85,12 @@ def explained_variance(cells: DataFrame, user_factors: DataFrame, k: int) -> Dat
                                             F.sum(F.col("interaction_score") ** 2).alias("_ss"))
             .crossJoin(F.broadcast(n))
             .agg(F.sum(F.col("_ss") / F.col("_n") - (F.col("_s") / F.col("_n")) ** 2).alias("_xvar")))
-    f = F.col("factors")
+    sums = lambda value: F.expr(f"array({', '.join('sum(' + value.format(j) + ')' for j in range(k))})")
     fac = (user_factors.join(cells.select("user_id").distinct(), "user_id", "left_semi")
-           .agg(*[F.sum(f[j]).alias(f"_a{j}") for j in range(k)], *[F.sum(f[j] * f[j]).alias(f"_b{j}")
-                                                                   for j in range(k)]))
+           .agg(sums("factors[{0}]").alias("_a"), sums("factors[{0}] * factors[{0}]").alias("_b")))
     nn = F.col("_n")
-    fvar = sum((F.col(f"_b{j}") / nn - (F.col(f"_a{j}") / nn) ** 2 for j in range(k)), F.lit(0.0))
+    variances = F.zip_with("_a", "_b", lambda a, b: b / nn - (a / nn) ** 2)
+    fvar = F.aggregate(variances, F.lit(0.0), lambda total, v: total + v)
     return (cols.crossJoin(fac).crossJoin(n)
             .select(F.try_divide(fvar, F.col("_xvar")).alias("explained_variance")))
 
@@ -150,12 +150,9 @@ def cf_scores(users: DataFrame, interactions: DataFrame, products: DataFrame, mo
               exclude: str | None = None) -> DataFrame:
     """Top n catalogue items by user . item for users with factors (user_id, rank, product_id, score)."""
     q = factor_users(users, model).select(F.col("user_id").alias("qid"), F.col("factors").alias("vec"))
-    seen = seen_products(interactions, exclude)
-    if seen is not None:
-        q = q.join(seen.withColumnRenamed("user_id", "qid"), "qid", "left")
     items = (model.item_factors.join(products.select("product_id"), "product_id", "left_semi")
              .select(F.col("product_id").alias("iid"), F.col("factors").alias("vec")))
-    r = top_k_scores(q, items, n, dim=model.rank, metric="dot")
+    r = top_k_scores(q, items, n, dim=model.rank, metric="dot", excluded=barred(seen_products(interactions, exclude)))
     return r.select(F.col("qid").alias("user_id"), "rank", F.col("iid").alias("product_id"), "score")
 
 
@@ -164,8 +161,10 @@ def cf_recommend(users: DataFrame, interactions: DataFrame, products: DataFrame,
     """Collaborative top n with catalogue details; users without factors get the rating fallback."""
     warm = cf_scores(users, interactions, products, model, n, exclude).withColumn(
         "reason", F.lit("collaborative_filtering"))
-    cold = cf_cold_start(users, interactions, products, n).join(
-        model.user_factors.select("user_id"), "user_id", "left_anti")
+    ids = users.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
+    cold = highest_rated_lists(ids.join(model.user_factors.select("user_id"), "user_id", "left_anti"), products, n,
+                               seen_products(interactions, exclude))
+    cold = cold.select("user_id", "rank", "product_id", F.col("rating").alias("score"), F.lit("popular_item_cold_start").alias("reason"))
     details = products.select("product_id", "name", "category", "brand", "price", "rating")
     return warm.unionByName(cold).join(details, "product_id", "left").select(
         "user_id", "rank", "product_id", "score", "reason", "name", "category", "brand", "price", "rating")

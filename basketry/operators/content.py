@@ -3,19 +3,16 @@
 Vectors are built column-wise with JVM expressions: one-hot blocks from small
 collected vocabularies, exact quartiles from a one-row aggregate, and a
 TF-IDF block from a long (product, term) table. User profiles are weighted
-sums computed as one grouped aggregate with one sum per vector position
-(combined map-side, so a heavy user costs no more than a light one), over
-events pre-aggregated to (user, product) pairs. Rankings use the blocked
+sums over the filled positions of product vectors (combined map-side, so a
+heavy user costs no more than a light one), from events pre-aggregated to
+(user, product) pairs. Rankings use the blocked
 scorer in `operators.scoring`.
 """
 
 from __future__ import annotations
 
-import sys
 from dataclasses import dataclass
 
-from pyspark import cloudpickle
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +24,6 @@ from basketry.operators.quantiles import exact_percentiles
 from basketry.operators.scoring import top_k_scores
 from basketry.session import written
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 PRICE_BINS = ("budget", "mid_range", "premium", "luxury")
 # Right-closed rating bands: (upper edge, label); the lowest band starts above 0.
 RATING_BANDS = ((3.5, "low_rating"), (4.0, "good_rating"), (4.5, "high_rating"), (5.0, "excellent_rating"))
@@ -193,6 +188,15 @@ def build_content_model(products: DataFrame, lite: bool = False, stop_words: lis
     return ContentModel(vectors, names, families, vocab_df, products)
 
 
+def lite_view(model: ContentModel, profiles: DataFrame) -> tuple[ContentModel, DataFrame]:
+    """The lite vectors and profiles within full ones: both hold the same entries at other positions."""
+    names = model.feature_names
+    at = [*range(names.index("price_normalized") + 1), names.index("rating_normalized")]
+    features = F.array(*[F.col("features")[i] for i in at]).alias("features")
+    lite = ContentModel(model.vectors.select("product_id", features), [names[i] for i in at], {}, None, model.products)
+    return lite, profiles.select("user_id", "total_interactions", "total_weight", features)
+
+
 def product_vectors(products: DataFrame, stop_words: list[str] | None = None) -> DataFrame:
     return build_content_model(products, lite=False, stop_words=stop_words).vectors
 
@@ -201,75 +205,33 @@ def product_vectors_lite(products: DataFrame) -> DataFrame:
     return build_content_model(products, lite=True).vectors
 
 
-PROFILE_BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
-
-
 def user_profiles(interactions: DataFrame, vectors: DataFrame, dim: int,
-                  weights: dict[str, float] | None = None,
-                  broadcast_limit: int = PROFILE_BROADCAST_LIMIT_BYTES) -> DataFrame:
+                  weights: dict[str, float] | None = None) -> DataFrame:
     """Weighted mean product vector per user over all events (unknown products add zeros).
 
-    Events are first reduced to (user, product) pairs. While the product
-    vectors fit `broadcast_limit` (size checked by a count), each task
-    multiplies its users' pairs with the broadcast vectors in NumPy; beyond
-    it, the pairs join the vectors and one grouped aggregate sums every
-    position.
+    Events are first reduced to (user, product) pairs. Product vectors are mostly
+    zeros, so only their other positions join the pairs and are summed per user.
     """
     pairs = (interactions.filter(F.col("user_id").isNotNull())
              .groupBy("user_id", "product_id")
              .agg(F.count(F.lit(1)).alias("_n"), F.sum(interaction_weight("interaction_type", weights)).alias("_w")))
-    n_vec = vectors.count()
-    if dim and n_vec * (dim + 4) * 8 <= broadcast_limit:
-        return _profiles_broadcast(pairs, vectors, dim)
-    joined = pairs.join(vectors.select("product_id", "features"), "product_id", "left")
-    v = F.col("features")
-    sums = [F.sum(F.coalesce(F.col("_w") * v[j], F.lit(0.0))).alias(f"_s{j}") for j in range(dim)]
-    agg = joined.groupBy("user_id").agg(F.sum("_n").alias("total_interactions"),
-                                        F.sum("_w").alias("total_weight"), *sums)
+    filled = F.filter(F.transform("features", lambda v, i: F.struct(i.alias("at"), v.alias("value"))), lambda e: e["value"] != 0)
+    joined = pairs.join(vectors.select("product_id", filled.alias("_filled")), "product_id", "left")
+    # A row without a position carries the pair's own totals.
+    totals = F.array(F.struct(F.lit(-1).alias("at"), F.lit(1.0).alias("value")))
+    entries = joined.select("user_id", "_n", "_w", F.explode(
+        F.concat(totals, F.coalesce("_filled", F.array().cast("array<struct<at:int,value:double>>")))).alias("_e"))
+    sums = entries.groupBy("user_id", "_e.at").agg(F.sum("_n").alias("_n"), F.sum(F.col("_w") * F.col("_e.value")).alias("_s"))
+    own = F.col("at") == -1
+    agg = sums.groupBy("user_id").agg(
+        F.max(F.when(own, F.col("_n"))).cast("bigint").alias("total_interactions"),
+        F.max(F.when(own, F.col("_s"))).alias("total_weight"),
+        F.map_from_entries(F.collect_list(F.when(~own, F.struct("at", "_s")))).alias("_sums"))
     tw = F.col("total_weight")
-    feats = F.array(*[F.when(tw > 0, F.col(f"_s{j}") / tw).otherwise(F.lit(0.0)) for j in range(dim)]) \
+    mean = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), lambda j: F.coalesce(F.col("_sums")[j] / tw, F.lit(0.0))) \
         if dim else F.array().cast("array<double>")
-    return agg.select("user_id", F.col("total_interactions").cast("bigint"), "total_weight", feats.alias("features"))
-
-
-def _profile_pass(b_index, b_matrix):
-    import numpy as np
-    import pandas as pd
-
-    def fn(batches):
-        parts = [b for b in batches if len(b)]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        codes, users = pd.factorize(pdf["user_id"])
-        idx = pdf["product_id"].map(b_index.value).fillna(-1).to_numpy(dtype=np.int64)
-        w = pdf["_w"].to_numpy(dtype=np.float64)
-        n = len(users)
-        total_w = np.bincount(codes, weights=w, minlength=n)
-        total_n = np.bincount(codes, weights=pdf["_n"].to_numpy(dtype=np.float64), minlength=n)
-        mat = b_matrix.value
-        known = idx >= 0
-        sums = np.zeros((n, mat.shape[1]))
-        for j in range(mat.shape[1]):
-            sums[:, j] = np.bincount(codes[known], weights=w[known] * mat[idx[known], j], minlength=n)
-        with np.errstate(invalid="ignore", divide="ignore"):
-            feats = np.where(total_w[:, None] > 0, sums / np.where(total_w > 0, total_w, 1.0)[:, None], 0.0)
-        yield pd.DataFrame({"user_id": np.asarray(users, dtype=object), "total_interactions": total_n.astype(np.int64),
-                            "total_weight": total_w, "features": list(feats)})
-    return fn
-
-
-def _profiles_broadcast(pairs: DataFrame, vectors: DataFrame, dim: int) -> DataFrame:
-    import numpy as np
-    spark = pairs.sparkSession
-    rows = vectors.select("product_id", "features").collect()  # bounded by the size check
-    index = {r[0]: i for i, r in enumerate(rows)}
-    matrix = np.array([r[1] for r in rows], dtype=np.float64).reshape(len(rows), dim)
-    b_index, b_matrix = spark.sparkContext.broadcast(index), spark.sparkContext.broadcast(matrix)
-    out = pairs.repartition("user_id").mapInPandas(
-        _profile_pass(b_index, b_matrix),
-        "user_id string, total_interactions bigint, total_weight double, features array<double>")
-    return written(out, "user_profiles")
+    feats = F.when(tw > 0, mean).otherwise(F.array_repeat(F.lit(0.0), dim))
+    return written(agg.select("user_id", "total_interactions", "total_weight", feats.alias("features")), "user_profiles")
 
 
 # ----------------------------------------------------------------------------- rankings
@@ -296,6 +258,21 @@ def with_fallback_list(cold: DataFrame, fallback: DataFrame) -> DataFrame:
     return cold.crossJoin(F.broadcast(fallback))
 
 
+def highest_rated_lists(ids: DataFrame, products: DataFrame, n: int, seen: DataFrame | None = None) -> DataFrame:
+    """For each user_id of `ids`, the n highest-rated products outside its `seen` pairs: user_id, rank, product_id, rating."""
+    if seen is None:
+        return with_fallback_list(ids, highest_rated(products, n))
+    own = seen.join(ids, "user_id", "left_semi")
+    counts = own.groupBy("user_id").agg(F.count(F.lit(1)).alias("_seen"))
+    most = counts.agg(F.max("_seen")).first()[0] or 0
+    # The first n + s places of the common order hold n products outside any s seen ones.
+    places = F.explode(F.sequence(F.lit(1), (F.lit(n) + F.coalesce(F.col("_seen"), F.lit(0))).cast("int"))).alias("_place")
+    common = highest_rated(products, n + most).withColumnRenamed("rank", "_place")
+    open_ = (ids.join(counts, "user_id", "left").select("user_id", places).join(common, "_place")
+             .join(own, ["user_id", "product_id"], "left_anti"))
+    return top_k(open_, ["user_id"], [F.asc("_place")], n).select("user_id", "rank", "product_id", "rating")
+
+
 def cb_cold_start(users: DataFrame, interactions: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
     """Highest-rated products, scored rating / 5, for users without history."""
     lst = highest_rated(products, n).select("rank", "product_id", (F.col("rating") / 5.0).alias("score"))
@@ -320,7 +297,7 @@ def similar_products(vectors: DataFrame, dim: int, n: int = 10) -> DataFrame:
 
 
 def seen_products(interactions: DataFrame, exclude: str | None) -> DataFrame | None:
-    """(user_id, excl) lists of products to leave out: none, every interacted or every purchased one."""
+    """(user_id, product_id) pairs to leave out: none, every interacted or every purchased one."""
     if exclude in (None, "none"):
         return None
     rows = interactions.filter(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
@@ -328,15 +305,18 @@ def seen_products(interactions: DataFrame, exclude: str | None) -> DataFrame | N
         rows = rows.filter(F.col("interaction_type") == "purchase")
     elif exclude != "interacted":
         raise ValueError("exclude must be None, 'interacted' or 'purchased'")
-    return rows.groupBy("user_id").agg(F.collect_set("product_id").alias("excl"))
+    return rows.select("user_id", "product_id").distinct()
+
+
+def barred(seen: DataFrame | None) -> DataFrame | None:
+    """The seen pairs as the scorer takes them."""
+    return None if seen is None else seen.select(F.col("user_id").alias("qid"), F.col("product_id").alias("iid"))
 
 
-def profile_queries(profiles: DataFrame, users: DataFrame | None, seen: DataFrame | None) -> DataFrame:
+def profile_queries(profiles: DataFrame, users: DataFrame | None = None) -> DataFrame:
     q = profiles.select(F.col("user_id"), F.col("features").alias("vec"))
     if users is not None:
         q = q.join(users.select("user_id").distinct(), "user_id", "left_semi")
-    if seen is not None:
-        q = q.join(seen, "user_id", "left")
     return q.withColumnRenamed("user_id", "qid")
 
 
@@ -347,20 +327,30 @@ def _items(vectors: DataFrame, products: DataFrame | None = None, group: str | N
     return it
 
 
+def content_side(users: DataFrame, interactions: DataFrame, products: DataFrame, model: ContentModel,
+                 profiles: DataFrame, n: int, exclude: str | None = None) -> DataFrame:
+    """Top n by cosine(profile, product), or by rating for users without a profile: user_id, rank, product_id, score, warm."""
+    seen = seen_products(interactions, exclude)
+    items = _items(model.vectors).join(products.select(F.col("product_id").alias("iid")), "iid", "left_semi")
+    r = top_k_scores(profile_queries(profiles, users), items, n, dim=model.dim, metric="cosine", excluded=barred(seen))
+    warm = r.select(F.col("qid").alias("user_id"), "rank", F.col("iid").alias("product_id"), "score", F.lit(True).alias("warm"))
+    ids = users.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
+    cold = highest_rated_lists(ids.join(profiles.select("user_id"), "user_id", "left_anti"), products, n, seen)
+    return warm.unionByName(cold.select("user_id", "rank", "product_id", (F.col("rating") / 5.0).alias("score"), F.lit(False).alias("warm")))
+
+
 def cb_recommend(users: DataFrame, interactions: DataFrame, products: DataFrame, model: ContentModel,
                  profiles: DataFrame, n: int = 10, exclude: str | None = None) -> DataFrame:
-    """Top n by cosine(profile, product) for users with history, the rating fallback otherwise."""
-    q = profile_queries(profiles, users, seen_products(interactions, exclude))
-    r = top_k_scores(q, _items(model.vectors), n, dim=model.dim, metric="cosine")
-    warm = r.select(F.col("qid").alias("user_id"), "rank", F.col("iid").alias("product_id"), "score",
-                    F.lit("content_based_user_profile").alias("reason"))
-    return warm.unionByName(cb_cold_start(users, interactions, products, n))
+    """Top n by cosine(profile, product) for users with a profile, the rating fallback otherwise."""
+    reason = F.when(F.col("warm"), "content_based_user_profile").otherwise("cold_start_highest_rated")
+    return content_side(users, interactions, products, model, profiles, n, exclude).select(
+        "user_id", "rank", "product_id", "score", reason.alias("reason"))
 
 
 def category_recommend(users: DataFrame, interactions: DataFrame, products: DataFrame, model: ContentModel,
                        profiles: DataFrame, n: int = 10) -> DataFrame:
     """Top n per (user, category): profile cosine for users with history, category top-rated otherwise."""
-    q = profile_queries(profiles, users, None)
+    q = profile_queries(profiles, users)
     items = _items(model.vectors, products, "category").filter(F.col("grp").isNotNull())
     r = top_k_scores(q, items, n, dim=model.dim, metric="cosine", per_group=True)
     warm = r.select(F.col("qid").alias("user_id"), F.col("grp").alias("category"), "rank",
@@ -369,15 +359,14 @@ def category_recommend(users: DataFrame, interactions: DataFrame, products: Data
     return warm.unionByName(cold.select("user_id", "category", "rank", "product_id", "score"))
 
 
-def evaluate_content(users: DataFrame, interactions: DataFrame, products: DataFrame, model: ContentModel,
+def evaluate_content(interactions: DataFrame, products: DataFrame, model: ContentModel,
                      profiles: DataFrame, sample: int = 100, seed: int = 42, n: int = 10) -> DataFrame:
     """Mean similarity, category diversity and sampled coverage of the content recommender."""
     profiled = interactions.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
     picked = profiled.withColumn("_h", sample_order(F.col("user_id"), seed)).orderBy("_h", "user_id").limit(sample)
-    sampled_profiles = profiles.join(picked.select("user_id"), "user_id", "left_semi")
-    recs = cb_recommend(users.join(picked.select("user_id"), "user_id", "left_semi"),
-                        interactions, products, model, sampled_profiles, n)
-    recs = recs.filter(F.col("reason") == "content_based_user_profile")
+    # Sampled users are ranked whether or not the users table has them.
+    q = profile_queries(profiles.join(picked.select("user_id"), "user_id", "left_semi"))
+    recs = top_k_scores(q, _items(model.vectors), n, dim=model.dim, metric="cosine").select(F.col("iid").alias("product_id"), "score")
     rec_stats = (recs.join(products.select("product_id", "category"), "product_id", "left")
                  .agg(F.avg("score").alias("avg_similarity_score"),
                       F.countDistinct("category").alias("_rec_cats")))

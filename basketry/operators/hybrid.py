@@ -72,33 +72,30 @@ def _clip01(c: Column) -> Column:
     return F.least(F.greatest(c, F.lit(0.0)), F.lit(1.0))
 
 
-def lite_content_side(users: DataFrame, interactions: DataFrame, products: DataFrame, lite: cb.ContentModel,
-                      profiles: DataFrame, n: int) -> DataFrame:
-    """Top n by cosine with lite profiles, or the rating fallback without history (user_id, rank, product_id, score)."""
-    q = cb.profile_queries(profiles, users, None)
-    r = top_k_scores(q, cb._items(lite.vectors), n, dim=lite.dim, metric="cosine")
-    warm = r.select(F.col("qid").alias("user_id"), "rank", F.col("iid").alias("product_id"), "score")
-    cold = cb.cb_cold_start(users, interactions, products, n).select("user_id", "rank", "product_id", "score")
-    return warm.unionByName(cold)
+def blend(cf_side: DataFrame, cb_side: DataFrame, segments: DataFrame, keys: list[str], limit: Column) -> DataFrame:
+    """Per `keys` group, the top `limit` of both sides' first 2 * `limit` rows by clipped scores and segment weights.
 
-
-def hybrid_recommend(users: DataFrame, interactions: DataFrame, products: DataFrame, model: SVDModel,
-                     lite: cb.ContentModel, lite_profiles: DataFrame, n: int = 10) -> DataFrame:
-    """Offline blend of the top 2n collaborative and lite content candidates with segment weights."""
-    cf_side = cf.cf_scores(users, interactions, products, model, 2 * n).select(
-        "user_id", "product_id", F.col("score").alias("cf_score"))
-    cb_side = lite_content_side(users, interactions, products, lite, lite_profiles, 2 * n).select(
-        "user_id", "product_id", F.col("score").alias("cb_score"))
-    seg = user_segments(users, interactions).select("user_id", "cf_weight", "cb_weight")
-    both = cf_side.join(cb_side, ["user_id", "product_id"], "full").join(seg, "user_id")
+    cf_side / cb_side: keys + rank, product_id, score; segments: user_id, cf_weight, cb_weight.
+    """
+    side = lambda df, name: df.filter(F.col("rank") <= 2 * limit).select(*keys, "product_id", F.col("score").alias(name))
+    both = (side(cf_side, "cf_score").join(side(cb_side, "cb_score"), [*keys, "product_id"], "full")
+            .join(segments.select("user_id", "cf_weight", "cb_weight"), "user_id"))
     score = (F.col("cf_weight") * _clip01(F.coalesce(F.col("cf_score") / 10.0, F.lit(0.0)))
              + F.col("cb_weight") * _clip01(F.coalesce(F.col("cb_score"), F.lit(0.0))))
     source = (F.when(F.col("cf_score").isNotNull() & F.col("cb_score").isNotNull(), "CF+CB")
               .when(F.col("cf_score").isNotNull(), "CF").otherwise("CB"))
-    scored = both.select("user_id", "product_id", F.round(score, SCORE_DECIMALS).alias("hybrid_score"),
+    scored = both.select(*keys, "product_id", F.round(score, SCORE_DECIMALS).alias("hybrid_score"),
                          "cf_score", "cb_score", source.alias("source"))
-    ranked = top_k(scored, ["user_id"], [F.desc("hybrid_score"), F.asc("product_id")], n)
-    return ranked.select("user_id", "rank", "product_id", "hybrid_score", "cf_score", "cb_score", "source")
+    ranked = top_k(scored, keys, [F.desc("hybrid_score"), F.asc("product_id")], None)
+    return ranked.filter(F.col("rank") <= limit).select(*keys, "rank", "product_id", "hybrid_score", "cf_score", "cb_score", "source")
+
+
+def hybrid_recommend(users: DataFrame, interactions: DataFrame, products: DataFrame, model: SVDModel,
+                     lite: cb.ContentModel, lite_profiles: DataFrame, n: int = 10, exclude: str | None = None) -> DataFrame:
+    """Offline blend of the top 2n collaborative and lite content candidates with segment weights."""
+    cf_side = cf.cf_scores(users, interactions, products, model, 2 * n, exclude)
+    cb_side = cb.content_side(users, interactions, products, lite, lite_profiles, 2 * n, exclude)
+    return blend(cf_side, cb_side, user_segments(users, interactions), ["user_id"], F.lit(n))
 
 
 def compare_approaches(users: DataFrame, interactions: DataFrame, products: DataFrame, model: SVDModel,
@@ -106,7 +103,7 @@ def compare_approaches(users: DataFrame, interactions: DataFrame, products: Data
     """Collaborative, lite content and hybrid top n side by side, with name and price."""
     colla = cf.cf_recommend(users, interactions, products, model, n).select(
         "user_id", "rank", "product_id", "score").withColumn("approach", F.lit("collaborative"))
-    content = lite_content_side(users, interactions, products, lite, lite_profiles, n).withColumn(
+    content = cb.content_side(users, interactions, products, lite, lite_profiles, n).drop("warm").withColumn(
         "approach", F.lit("content_based"))
     hyb = hybrid_recommend(users, interactions, products, model, lite, lite_profiles, n).select(
         "user_id", "rank", "product_id", F.col("hybrid_score").alias("score")).withColumn("approach", F.lit("hybrid"))
@@ -142,11 +139,9 @@ def preferred_category_recommend(users: DataFrame, interactions: DataFrame, prod
                                  full: cb.ContentModel, profiles: DataFrame, n: int = DEFAULT_N) -> DataFrame:
     """Unseen products of each user's three favourite categories, by profile cosine; fallback by rating."""
     allowed = preferred_categories(interactions, products)
-    seen = cb.seen_products(interactions, "interacted")
-    q = (cb.profile_queries(profiles, users, seen)
-         .join(allowed.withColumnRenamed("user_id", "qid"), "qid"))
+    q = cb.profile_queries(profiles, users).join(allowed.withColumnRenamed("user_id", "qid"), "qid")
     items = cb._items(full.vectors, products, "category").filter(F.col("grp").isNotNull())
-    r = top_k_scores(q, items, n, dim=full.dim, metric="cosine")
+    r = top_k_scores(q, items, n, dim=full.dim, metric="cosine", excluded=cb.barred(cb.seen_products(interactions, "interacted")))
     warm = r.select(F.col("qid").alias("user_id"), "rank", F.col("iid").alias("product_id"), "score",
                     F.col("grp").alias("category"))
     # Only users without any event on a catalogue product fall back; theirs cannot be among the rated products.
@@ -285,3 +280,34 @@ def serve_recommendation_requests(requests: DataFrame, users: DataFrame, interac
     rejected = checked.filter(F.col("reject_reason").isNotNull()).select(
         "request_id", "timestamp", "user_id", "n", "model", "reject_reason")
     return served, rejected
+
+
+def recommend_for_requests(requests: DataFrame, users: DataFrame, interactions: DataFrame, products: DataFrame,
+                           model: SVDModel, full: cb.ContentModel, profiles: DataFrame,
+                           exclude: str | None = "purchased") -> tuple[DataFrame, DataFrame]:
+    """(served rows, rejected requests) from fitted models, by the offline lists that leave out purchased products.
+
+    A 'cf' request gets its user's top of `collaborative.cf_recommend`, 'cb' that of
+    `content.cb_recommend` and 'hybrid' that of `hybrid_recommend`. Excluded products
+    go before any list is cut. Each list is ranked once per requested user, at the
+    largest length asked for.
+    """
+    checked = validate_requests(requests, users)
+    valid = checked.filter(F.col("reject_reason").isNull())
+    wanted = lambda name: users.join(valid.filter(F.col("model") == name).select("user_id"), "user_id", "left_semi")
+    lite, lite_profiles = cb.lite_view(full, profiles)
+    score = "score"
+    cf_list = cf.cf_recommend(wanted("cf"), interactions, products, model, MAX_N, exclude).select("user_id", "rank", "product_id", score)
+    cb_list = cb.cb_recommend(wanted("cb"), interactions, products, full, profiles, MAX_N, exclude).select("user_id", "rank", "product_id", score)
+    hybrid = valid.filter(F.col("model") == "hybrid")
+    asked = hybrid.select("user_id", "n").distinct()
+    cf_side = cf.cf_scores(wanted("hybrid"), interactions, products, model, 2 * MAX_N, exclude)
+    cb_side = cb.content_side(wanted("hybrid"), interactions, products, lite, lite_profiles, 2 * MAX_N, exclude)
+    blended = blend(asked.join(cf_side, "user_id"), asked.join(cb_side, "user_id"), user_segments(wanted("hybrid"), interactions),
+                    ["user_id", "n"], F.col("n")).withColumnRenamed("hybrid_score", score)
+    columns = ("request_id", "rank", "user_id", F.col("model").alias("model_type"), "product_id", score)
+    served = (valid.filter(F.col("model") == "cf").join(cf_list, "user_id").filter(F.col("rank") <= F.col("n")).select(*columns)
+              .unionByName(valid.filter(F.col("model") == "cb").join(cb_list, "user_id").filter(F.col("rank") <= F.col("n")).select(*columns))
+              .unionByName(hybrid.join(blended, ["user_id", "n"]).select(*columns)))
+    rejected = checked.filter(F.col("reject_reason").isNotNull()).select("request_id", "timestamp", "user_id", "n", "model", "reject_reason")
+    return served, rejected

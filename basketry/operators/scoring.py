@@ -58,7 +58,7 @@ def _stack(vectors: pd.Series, dim: int, unit: bool) -> np.ndarray:
 
 
 def _mark(lists: pd.Series, names: pd.Index) -> np.ndarray:
-    """(rows x names): whether a row's list holds the name; null lists hold none."""
+    """(rows x names): whether a row's short list holds the name; null lists hold none."""
     out = np.zeros((len(lists), len(names)), dtype=bool)
     own = [() if v is None else v for v in lists]
     row = np.repeat(np.arange(len(own)), [len(v) for v in own])
@@ -81,44 +81,53 @@ def _best(scores: np.ndarray, valid: np.ndarray, k: int) -> tuple[np.ndarray, np
 def _block_fn(k: int, dim: int, metric: str, exclude_self: bool, per_group: bool):
     def fn(qdf: pd.DataFrame, idf: pd.DataFrame) -> pd.DataFrame:
         parts = []
+        barred, qdf = qdf[qdf["iid"].notna()], qdf[qdf["iid"].isna()]
         if len(qdf) and len(idf):
             idf = idf.sort_values("iid", kind="stable").reset_index(drop=True)
             items, ids = _stack(idf["vec"], dim, metric == "cosine"), pd.Index(idf["iid"])
             codes, groups = pd.factorize(idf["grp"])
             columns = [np.flatnonzero(codes == g) for g in range(len(groups))] if per_group else [np.arange(len(idf))]
+            row, col = pd.Index(qdf["qid"]).get_indexer(barred["qid"]), ids.get_indexer(barred["iid"])
+            if exclude_self:
+                row, col = np.append(row, np.arange(len(qdf))), np.append(col, ids.get_indexer(qdf["qid"]))
+            known = (row >= 0) & (col >= 0)
+            order = np.argsort(row[known], kind="stable")
+            row, col = row[known][order], col[known][order]
             step = max(1, STEP_SCORES // len(idf))
             for at in range(0, len(qdf), step):
                 q = qdf.iloc[at:at + step]
                 scores = _stack(q["vec"], dim, metric == "cosine") @ items.T
-                valid = ~_mark(q["excl"], ids)
-                if exclude_self:
-                    valid &= ~_mark(q["qid"].map(lambda name: (name,)), ids)
+                valid = np.ones(scores.shape, dtype=bool)
+                own = slice(*np.searchsorted(row, (at, at + step)))
+                valid[row[own] - at, col[own]] = False
                 if q["restricted"].any():
                     allowed = np.hstack([_mark(q["allowed"], pd.Index(groups)), np.zeros((len(q), 1), dtype=bool)])
-                    valid &= allowed[:, codes] | ~q["restricted"].to_numpy()[:, None]
+                    valid &= allowed[:, codes] | ~q["restricted"].to_numpy(dtype=bool)[:, None]
                 for own in columns:
-                    row, col = _best(scores[:, own], valid[:, own], k)
-                    parts.append(pd.DataFrame({"qid": q["qid"].to_numpy()[row], "grp": idf["grp"].to_numpy()[own[col]],
-                                               "iid": idf["iid"].to_numpy()[own[col]], "score": scores[row, own[col]]}))
+                    r, c = _best(scores[:, own], valid[:, own], k)
+                    parts.append(pd.DataFrame({"qid": q["qid"].to_numpy()[r], "grp": idf["grp"].to_numpy()[own[c]],
+                                               "iid": idf["iid"].to_numpy()[own[c]], "score": scores[r, own[c]]}))
         return pd.concat(parts) if parts else pd.DataFrame({"qid": [], "grp": [], "iid": [], "score": []}).astype(
             {"qid": object, "grp": object, "iid": object, "score": float})
     return fn
 
 
 def top_k_scores(queries: DataFrame, items: DataFrame, k: int, *, dim: int, metric: str = "dot",
-                 exclude_self: bool = False, per_group: bool = False, block_rows: int = BLOCK_ROWS) -> DataFrame:
+                 excluded: DataFrame | None = None, exclude_self: bool = False, per_group: bool = False,
+                 block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Top-k items per query (and per item group when `per_group`).
 
-    queries: qid string, vec array<double> [, excl array<string>] [, allowed array<string>]
-        `excl` lists item ids the query must not get; `allowed` restricts it to item groups.
+    queries: qid string (unique), vec array<double> [, allowed array<string>]
+        `allowed` restricts a query to a few item groups.
     items: iid string, vec array<double> [, grp string]
+    excluded: qid string, iid string; items the query must not get. Each pair goes only
+        to the task where both meet, so a long history is never held in one place.
     Returns qid, grp, rank, iid, score (score rounded to 6 decimals).
     """
     if k <= 0:
         raise ValueError("k must be positive")
     none = F.lit(None).cast("array<string>")
-    q = queries.select("qid", "vec", F.col("excl") if "excl" in queries.columns else none.alias("excl"),
-                       F.col("allowed") if "allowed" in queries.columns else none.alias("allowed"),
+    q = queries.select("qid", "vec", F.col("allowed") if "allowed" in queries.columns else none.alias("allowed"),
                        F.lit("allowed" in queries.columns).alias("restricted"))
     it = items.select("iid", "vec", (F.col("grp") if "grp" in items.columns else F.lit(None)).cast("string").alias("grp"))
     # Both sides are computed once: counted for the number of blocks, then read by the scoring pass.
@@ -129,7 +138,10 @@ def top_k_scores(queries: DataFrame, items: DataFrame, k: int, *, dim: int, metr
         nqb, nib = max(1, tasks, -(-n_q // block_rows)), max(1, -(-n_i // block_rows))
         block = lambda name, n: F.pmod(F.xxhash64(name), F.lit(n)).cast("int")
         each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-        left = q.withColumn("qb", block("qid", nqb)).withColumn("ib", each(nib))
+        left = q.withColumn("iid", F.lit(None).cast("string")).withColumn("qb", block("qid", nqb)).withColumn("ib", each(nib))
+        if excluded is not None:
+            pairs = excluded.select("qid", "iid").where("iid is not null").join(q.select("qid"), "qid", "left_semi")
+            left = left.unionByName(pairs.withColumn("qb", block("qid", nqb)).withColumn("ib", block("iid", nib)), allowMissingColumns=True)
         right = it.withColumn("ib", block("iid", nib)).withColumn("qb", each(nqb))
         winners = left.groupBy("qb", "ib").cogroup(right.groupBy("qb", "ib")).applyInPandas(
             _block_fn(k, dim, metric, exclude_self, per_group), "qid string, grp string, iid string, score double")

@@ -7,13 +7,14 @@ iteration with oversampling (Halko, Martinsson and Tropp, 2011) on the items:
     repeat: Z = orth(X^T (X Z));  then  Y = X Z,  Y^T Y = W S^2 W^T,
     item factors V = Z W,  user factors X V = Y W
 
-The steps are the same at every size. X Z and X^T Y are joins of the cells
-with a tall factor table on one id and a grouped sum per factor position:
-plain JVM aggregates, combined map-side, so a product or user holding a third
-of all cells is collapsed inside each task before the shuffle. Factor tables
-stay distributed; only l x l matrices (l = k + oversampling) reach the driver.
-Step results are cached, and every few steps written to the session's
-checkpoint folder, so a lost executor replays little.
+The steps are the same at every size. Cells are packed once into blocks of whole
+users and stay where they are. A step sends each block the item vectors that its
+users touched, computes X^T (X Z) for the block's own rows, and sums the blocks'
+parts per item, combined map-side. So only item vectors move, and a product that
+holds a third of all cells costs one vector per block. Factor tables stay
+distributed; only l x l matrices (l = k + oversampling) reach the driver. Step
+results are cached, and every few steps written to the session's checkpoint
+folder, so a lost executor replays little.
 """
 
 from __future__ import annotations
@@ -24,11 +25,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.session import checkpoint_dir
+from basketry.session import checkpoint_dir, written
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -36,6 +38,10 @@ RANK = 50
 OVERSAMPLE = 10
 N_ITER = 10
 SEED = 42
+# Cells of a block (about 16 MB), and the fewest that are worth a task.
+BLOCK_CELLS, LEAST_CELLS = 1_000_000, 20_000
+PACKED = pa.schema([("users", pa.list_(pa.string())), ("items", pa.list_(pa.string())), ("user", pa.list_(pa.int32())),
+                    ("item", pa.list_(pa.int32())), ("x", pa.list_(pa.float64()))])
 
 
 @dataclass
@@ -47,15 +53,64 @@ class SVDModel:
     rank: int
 
 
-def _sums(key: str, width: int, value: str = "x", vec: str = "vec") -> tuple:
-    return tuple(F.sum(F.col(value) * F.col(vec)[j]).alias(f"_s{j}") for j in range(width))
-
-
-def multiply(cells: DataFrame, factors: DataFrame, on: str, out: str, width: int) -> DataFrame:
-    """sum over `on` of x * factors[on] grouped by `out`: X M (on=product_id) or X^T M (on=user_id)."""
-    joined = cells.join(factors.select(F.col("id").alias(on), "vec"), on)
-    agg = joined.groupBy(out).agg(*_sums(out, width))
-    return agg.select(F.col(out).alias("id"), F.array(*[F.col(f"_s{j}") for j in range(width)]).alias("vec"))
+@dataclass
+class Blocks:
+    """The cells of X by blocks of users, and the items that each block needs."""
+    cells: DataFrame            # block, users, items, user, item, x: the last three hold one entry per cell
+    needs: DataFrame            # at (a block), id
+
+
+def _numbered(column: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """Distinct names, and each row's place among them."""
+    coded = column.combine_chunks().dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy()
+
+
+def _pack(table: pa.Table) -> pa.Table:
+    (users, user), (items, item) = (_numbered(table.column(n)) for n in ("user_id", "product_id"))
+    rows = {"users": users, "items": items, "user": user, "item": item, "x": table.column("x").to_numpy()}
+    return pa.table({"block": [table.column("block")[0].as_py()]} | {n: pa.array([v], PACKED.field(n).type) for n, v in rows.items()})
+
+
+def pack(x: DataFrame, n_cells: int) -> Blocks:
+    """Blocks of whole users with about BLOCK_CELLS cells each, or fewer where tasks would idle."""
+    cores = x.sparkSession.sparkContext.defaultParallelism
+    n = max(-(-n_cells // BLOCK_CELLS), min(cores, -(-n_cells // LEAST_CELLS)))
+    dealt = x.withColumn("block", F.pmod(F.xxhash64("user_id"), F.lit(n)).cast("long"))
+    schema = "block long, users array<string>, items array<string>, user array<int>, item array<int>, x array<double>"
+    cells = written(dealt.groupBy("block").applyInArrow(_pack, schema), "svd_cells")
+    return Blocks(cells.repartition(n, "block").persist(StorageLevel.MEMORY_AND_DISK),
+                  cells.select(F.col("block").alias("at"), F.explode("items").alias("id")).persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def multiply(blocks: Blocks, z: DataFrame, turn: np.ndarray, back: bool) -> DataFrame:
+    """X (Z T) by user, or with `back` X^T (X (Z T)) by item, for item vectors Z (id, vec) and a small matrix T (`turn`)."""
+    width = turn.shape[1]
+
+    def step(cells: pa.Table, vectors: pa.Table) -> pa.Table:
+        ids, out = [], []
+        place = pd.Index(vectors.column("id").to_pylist())
+        flat = vectors.column("vec").combine_chunks().flatten().to_numpy().reshape(len(vectors), -1) @ turn
+        for row in range(len(cells)):
+            name = lambda n: cells.column(n)[row].values
+            items, users = name("items"), name("users")
+            user, item, x = (name(n).to_numpy() for n in ("user", "item", "x"))
+            own = np.asfortranarray(flat[place.get_indexer(items.to_pylist())])
+            result = np.empty((len(items) if back else len(users), width))
+            for j in range(width):
+                y = np.bincount(user, x * own[item, j], len(users))
+                result[:, j] = np.bincount(item, x * y[user], len(items)) if back else y
+            ids.append(items if back else users)
+            out.append(result)
+        return pa.table({"id": pa.concat_arrays(ids) if ids else pa.array([], pa.string()),
+                         "vec": pa.FixedSizeListArray.from_arrays(np.concatenate(out).ravel(), width).cast(pa.list_(pa.float64()))
+                         if ids else pa.array([], pa.list_(pa.float64()))})
+
+    sent = blocks.needs.join(z, "id").select("at", "id", "vec")
+    parts = blocks.cells.groupBy("block").cogroup(sent.groupBy("at")).applyInArrow(step, "id string, vec array<double>")
+    if not back:
+        return parts  # a user's cells all lie in one block
+    return parts.groupBy("id").agg(F.expr(f"array({', '.join(f'sum(vec[{j}])' for j in range(width))})").alias("vec"))
 
 
 def _gram_partials(width: int):
@@ -152,22 +207,21 @@ def fit_svd(cells: DataFrame, k: int = RANK, n_iter: int = N_ITER, oversample: i
     steps = _Steps(spark)
     x = steps.cut(cells.select("user_id", "product_id", F.col("interaction_score").cast("double").alias("x")),
                   force=True)
-    n_users, n_items = x.agg(F.countDistinct("user_id"), F.countDistinct("product_id")).first()
+    n_users, n_items, n_cells = x.agg(F.countDistinct("user_id"), F.countDistinct("product_id"), F.count(F.lit(1))).first()
     k = min(k, n_users, n_items)
     width = min(k + oversample, n_users, n_items)
     if k == 0:
         empty = spark.createDataFrame([], "id string, factors array<double>")
         return SVDModel(empty.withColumnRenamed("id", "user_id"), empty.withColumnRenamed("id", "product_id"), [], 0)
 
-    def orth(m: DataFrame) -> DataFrame:
-        m = steps.cut(m)
-        return transform_rows(m, orthonormalizer(gram(m, width)))
-
-    z = orth(random_test_matrix(x.select(F.col("product_id").alias("id")).distinct(), width, seed))
+    blocks = pack(x, n_cells)
+    z = steps.cut(random_test_matrix(x.select(F.col("product_id").alias("id")).distinct(), width, seed))
     for _ in range(n_iter):
-        z = orth(multiply(x, multiply(x, z, "product_id", "user_id", width), "user_id", "product_id", width))
-    z = steps.cut(z, force=True)
-    y = steps.cut(multiply(x, z, "product_id", "user_id", width), force=True)
+        z = steps.cut(multiply(blocks, z, orthonormalizer(gram(z, width)), back=True))
+    z = steps.cut(transform_rows(z, orthonormalizer(gram(z, width))), force=True)
+    y = steps.cut(multiply(blocks, z, np.eye(width), back=False), force=True)
+    for held in (blocks.cells, blocks.needs):
+        held.unpersist()
     lam, w = np.linalg.eigh(gram(y, width))
     order = np.argsort(lam)[::-1][:k]
     sigma = np.sqrt(np.clip(lam[order], 0.0, None))
@@ -179,6 +233,6 @@ def fit_svd(cells: DataFrame, k: int = RANK, n_iter: int = N_ITER, oversample: i
 
 def _signs(v: DataFrame, k: int) -> np.ndarray:
     """Signs that make each component's loading of largest magnitude positive (ties: the larger loading)."""
-    loading = lambda j: F.col("vec")[j]
-    top = v.agg(*[F.max(F.struct(F.round(F.abs(loading(j)), 9), loading(j).alias("own"))).alias(f"_m{j}") for j in range(k)]).first()
+    own = ", ".join(f"max(struct(round(abs(vec[{j}]), 9) as size, vec[{j}] as own))" for j in range(k))
+    top = v.agg(F.expr(f"array({own})")).first()[0]
     return np.array([-1.0 if m["own"] < 0 else 1.0 for m in top])

@@ -116,9 +116,10 @@ def save_cf_model(spark: SparkSession, model: SVDModel, card: DataFrame, output_
 
 def load_cf_model(spark: SparkSession, model_dir: str) -> SVDModel:
     """Reload the factors of the latest committed collaborative model."""
-    u = sinks.read_dataset(spark, model_dir, "user_factors")
-    v = sinks.read_dataset(spark, model_dir, "item_factors")
-    sv = [r[0] for r in sinks.read_dataset(spark, model_dir, "singular_values").orderBy("component").collect()]
+    token = sinks.committed_run(spark, model_dir)
+    u = sinks.read_dataset(spark, model_dir, "user_factors", token)
+    v = sinks.read_dataset(spark, model_dir, "item_factors", token)
+    sv = [r[0] for r in sinks.read_dataset(spark, model_dir, "singular_values", token).orderBy("component").collect()]
     return SVDModel(u, v, sv, len(sv))
 
 

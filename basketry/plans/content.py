@@ -146,7 +146,7 @@ def cb_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offline quality figures of the content recommender."""
-    return cb.evaluate_content(*_warm(spark, data_dir))
+    return cb.evaluate_content(*_warm(spark, data_dir)[1:])
 
 
 def train_content_model(spark: SparkSession, products: DataFrame, interactions: DataFrame, output_dir: str,
@@ -179,9 +179,10 @@ def train_content_model(spark: SparkSession, products: DataFrame, interactions:
 
 def load_content_model(spark: SparkSession, model_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
     """Reload saved product vectors, user profiles and feature names of the latest committed model."""
-    vectors = sinks.read_dataset(spark, model_dir, "product_vectors")
-    profiles = sinks.read_dataset(spark, model_dir, "user_profiles")
-    names = [r[0] for r in sinks.read_dataset(spark, model_dir, "feature_names").orderBy("position").collect()]
+    token = sinks.committed_run(spark, model_dir)
+    vectors = sinks.read_dataset(spark, model_dir, "product_vectors", token)
+    profiles = sinks.read_dataset(spark, model_dir, "user_profiles", token)
+    names = [r.feature_name for r in sinks.read_dataset(spark, model_dir, "feature_names", token).orderBy("position").collect()]
     return vectors, profiles, names
 
 

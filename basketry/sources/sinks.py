@@ -62,19 +62,23 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
     return row[0] if row else None
 
 
+def committed_run(spark: SparkSession, root: str) -> str:
+    """Token of the latest committed run; raises an error if there is none."""
+    token = latest_run(spark, root)
+    if token is None:
+        raise FileNotFoundError(f"no committed run under {root}")
+    return token
+
+
 def read_dataset(spark: SparkSession, root: str, name: str, token: str | None = None,
                  fmt: str = "parquet") -> DataFrame:
     """Read one dataset of the latest committed run (or of `token`)."""
-    token = token or latest_run(spark, root)
-    if token is None:
-        raise FileNotFoundError(f"no committed run under {root}")
+    token = token or committed_run(spark, root)
     return spark.read.format(fmt).load(dataset_path(root, name, token))
 
 
 def read_manifest(spark: SparkSession, root: str, token: str | None = None) -> DataFrame:
-    token = token or latest_run(spark, root)
-    if token is None:
-        raise FileNotFoundError(f"no committed run under {root}")
+    token = token or committed_run(spark, root)
     return spark.read.json(dataset_path(root, MANIFEST, token))
 
 

@@ -141,16 +141,37 @@ def test_scores_do_not_depend_on_blocks(spark, catalogue):
         assert len(results[0]) > 0
 
 
-def test_profile_paths_agree(spark, catalogue):
+def test_profiles_match_weighted_means(spark, catalogue):
+    """Every entry of every profile, worked out in NumPy from the stored vectors."""
     products, interactions, _ = catalogue
-    model = cb.build_content_model(products, lite=True)
-    fast = {r.user_id: r for r in cb.user_profiles(interactions, model.vectors, model.dim).collect()}
-    joined = {r.user_id: r for r in cb.user_profiles(interactions, model.vectors, model.dim,
-                                                     broadcast_limit=0).collect()}
-    assert set(fast) == set(joined)
-    for u, r in joined.items():
-        assert (fast[u].total_interactions, fast[u].total_weight) == (r.total_interactions, r.total_weight)
-        np.testing.assert_allclose(fast[u].features, r.features, atol=1e-12)
+    model = cb.build_content_model(products)
+    vectors = {r.product_id: np.array(r.features) for r in model.vectors.collect()}
+    want = {}
+    for r in interactions.where("user_id is not null").collect():
+        weight = brute.WEIGHTS.get(r.interaction_type, 1.0)
+        n, total, features = want.get(r.user_id, (0, 0.0, np.zeros(model.dim)))
+        want[r.user_id] = (n + 1, total + weight, features + weight * vectors.get(r.product_id, np.zeros(model.dim)))
+    got = {r.user_id: r for r in cb.user_profiles(interactions, model.vectors, model.dim).collect()}
+    assert set(got) == set(want)
+    for user, (n, total, features) in want.items():
+        assert (got[user].total_interactions, got[user].total_weight) == (n, total)
+        np.testing.assert_allclose(got[user].features, features / total, atol=1e-12)
+
+
+def test_evaluation_ranks_users_without_a_row(spark, catalogue):
+    """The sample comes from the events, so users missing from the users table count too."""
+    products, interactions, _ = catalogue
+    model = cb.build_content_model(products)
+    profiles = cb.user_profiles(interactions, model.vectors, model.dim)
+    events = interactions.where("user_id is not null").select("user_id").distinct()
+    got = cb.evaluate_content(interactions, products, model, profiles, sample=10**6).first()
+    recs = cb.cb_recommend(events, interactions, products, model, profiles)
+    categories = products.where("category is not null").select("product_id", "category")
+    want = recs.join(categories, "product_id", "left").agg({"score": "avg"}).first()[0]
+    shown = recs.join(categories, "product_id").select("category").distinct().count()
+    assert got.sampled_users == events.count() and got.recommendation_coverage == 1.0
+    assert got.avg_similarity_score == pytest.approx(want)
+    assert got.category_diversity == shown / categories.select("category").distinct().count()
 
 
 def test_saved_content_model_ranks_the_same(spark, catalogue, scratch):
