@@ -359,6 +359,26 @@ def category_recommend(users: DataFrame, interactions: DataFrame, products: Data
     return warm.unionByName(cold.select("user_id", "category", "rank", "product_id", "score"))
 
 
+def category_page_recommend(requests: DataFrame, products: DataFrame, model: ContentModel, profiles: DataFrame,
+                            n: int = 10) -> DataFrame:
+    """Top n of a category for each distinct (user_id, category) request, with catalogue details.
+
+    Shoppers with a profile get the category's products by cosine, everyone else, a
+    null user_id too, its highest-rated ones. Profiles meet only the products of the
+    categories asked for, so the work follows the requests.
+    """
+    asked = requests.select("user_id", "category").filter(F.col("category").isNotNull()).distinct()
+    known = asked.join(profiles.select("user_id", F.col("features").alias("vec")), "user_id")
+    q = known.select(F.col("user_id").alias("qid"), F.col("category").alias("grp"), "vec")
+    items = _items(model.vectors, products, "category").join(asked.select(F.col("category").alias("grp")), "grp", "left_semi")
+    r = top_k_scores(q, items, n, dim=model.dim, metric="cosine", same_group=True)
+    warm = r.select(F.col("qid").alias("user_id"), F.col("grp").alias("category"), "rank", F.col("iid").alias("product_id"), "score")
+    others = asked.join(profiles.select("user_id"), "user_id", "left_anti").join(category_top_rated(products, n), "category")
+    details = products.select("product_id", "name", "brand", "price", "rating")
+    return warm.unionByName(others).join(details, "product_id").select(
+        "user_id", "category", "rank", "product_id", "score", "name", "brand", "price", "rating")
+
+
 def evaluate_content(interactions: DataFrame, products: DataFrame, model: ContentModel,
                      profiles: DataFrame, sample: int = 100, seed: int = 42, n: int = 10) -> DataFrame:
     """Mean similarity, category diversity and sampled coverage of the content recommender."""

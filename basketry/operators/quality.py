@@ -185,3 +185,25 @@ def sample_keys(keys: DataFrame, key: str = "user_id", n: int = 100, seed: int =
     cand = keys.select(key).filter(F.col(key).isNotNull()).distinct().withColumn("_h", sample_order(F.col(key), seed))
     first = cand.orderBy("_h", key).limit(n)  # top-n per task, then merged: bounded by n
     return top_k(first, [], [F.asc("_h"), F.asc(key)], None, "sample_rank").select(key, "sample_rank")
+
+
+KNOWN_TYPES = ("view", "add_to_cart", "purchase", "like", "review")
+
+
+def clean_interactions(interactions: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+    """Every distinct event once, with `reject_reason`: null for a usable one, else the first test it fails.
+
+    The event type loses outer white space and capitals before events are compared,
+    null equal to null; nothing else changes. So cleaning usable events again returns
+    the same events.
+    """
+    kind = F.lower(F.regexp_replace("interaction_type", r"(?U)^\s+|\s+$", ""))
+    events = interactions.withColumn("interaction_type", kind).distinct()
+    ids = lambda df, key, flag: df.select(key).filter(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+    checked = events.join(ids(users, "user_id", "_user"), "user_id", "left").join(ids(products, "product_id", "_product"), "product_id", "left")
+    rating = F.col("rating")
+    reason = (F.when(F.col("user_id").isNull(), "missing_user").when(F.col("product_id").isNull(), "missing_product")
+              .when(F.col("_user").isNull(), "unknown_user").when(F.col("_product").isNull(), "unknown_product")
+              .when(~F.coalesce(F.col("interaction_type").isin(*KNOWN_TYPES), F.lit(False)), "unknown_type")
+              .when(rating.isNotNull() & ~rating.between(1, 5), "invalid_rating"))
+    return checked.select(*interactions.columns, reason.alias("reject_reason"))

@@ -114,7 +114,7 @@ def _block_fn(k: int, dim: int, metric: str, exclude_self: bool, per_group: bool
 
 def top_k_scores(queries: DataFrame, items: DataFrame, k: int, *, dim: int, metric: str = "dot",
                  excluded: DataFrame | None = None, exclude_self: bool = False, per_group: bool = False,
-                 block_rows: int = BLOCK_ROWS) -> DataFrame:
+                 same_group: bool = False, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Top-k items per query (and per item group when `per_group`).
 
     queries: qid string (unique), vec array<double> [, allowed array<string>]
@@ -122,12 +122,15 @@ def top_k_scores(queries: DataFrame, items: DataFrame, k: int, *, dim: int, metr
     items: iid string, vec array<double> [, grp string]
     excluded: qid string, iid string; items the query must not get. Each pair goes only
         to the task where both meet, so a long history is never held in one place.
+    same_group: queries have a grp too and meet only the items of theirs; a qid may stand in several groups.
     Returns qid, grp, rank, iid, score (score rounded to 6 decimals).
     """
     if k <= 0:
         raise ValueError("k must be positive")
+    if same_group and excluded is not None:
+        raise ValueError("excluded items are not supported with same_group")
     none = F.lit(None).cast("array<string>")
-    q = queries.select("qid", "vec", F.col("allowed") if "allowed" in queries.columns else none.alias("allowed"),
+    q = queries.select("qid", "vec", (F.col("grp") if same_group else none.cast("string")).alias("of"), F.col("allowed") if "allowed" in queries.columns else none.alias("allowed"),
                        F.lit("allowed" in queries.columns).alias("restricted"))
     it = items.select("iid", "vec", (F.col("grp") if "grp" in items.columns else F.lit(None)).cast("string").alias("grp"))
     # Both sides are computed once: counted for the number of blocks, then read by the scoring pass.
@@ -138,18 +141,23 @@ def top_k_scores(queries: DataFrame, items: DataFrame, k: int, *, dim: int, metr
         nqb, nib = max(1, tasks, -(-n_q // block_rows)), max(1, -(-n_i // block_rows))
         block = lambda name, n: F.pmod(F.xxhash64(name), F.lit(n)).cast("int")
         each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+        if same_group:
+            it = it.withColumn("of", F.col("grp"))
+            most = q.groupBy("of").count().agg(F.max("count")).first()[0] or 1
+            nqb = max(1, -(-most // block_rows))
         left = q.withColumn("iid", F.lit(None).cast("string")).withColumn("qb", block("qid", nqb)).withColumn("ib", each(nib))
         if excluded is not None:
             pairs = excluded.select("qid", "iid").where("iid is not null").join(q.select("qid"), "qid", "left_semi")
             left = left.unionByName(pairs.withColumn("qb", block("qid", nqb)).withColumn("ib", block("iid", nib)), allowMissingColumns=True)
         right = it.withColumn("ib", block("iid", nib)).withColumn("qb", each(nqb))
-        winners = left.groupBy("qb", "ib").cogroup(right.groupBy("qb", "ib")).applyInPandas(
+        keys = ["of", "qb", "ib"] if same_group else ["qb", "ib"]
+        winners = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(
             _block_fn(k, dim, metric, exclude_self, per_group), "qid string, grp string, iid string, score double")
         scored = written(winners, "scores").withColumn("score", F.round("score", SCORE_DECIMALS))
     finally:
         q.unpersist()
         it.unpersist()
-    return top_k(scored, ["qid", "grp"] if per_group else ["qid"], [F.desc("score"), F.asc("iid")], k).select(
+    return top_k(scored, ["qid", "grp"] if per_group or same_group else ["qid"], [F.desc("score"), F.asc("iid")], k).select(
         "qid", "grp", "rank", "iid", "score")
 
 

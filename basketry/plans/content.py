@@ -134,6 +134,12 @@ def category_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return cb.category_recommend(*_warm(spark, data_dir))
 
 
+def category_page_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten products for every category page that a shopper's events show."""
+    _, inter, prod, model, profiles = _warm(spark, data_dir)
+    return cb.category_page_recommend(inter.select("user_id", F.col("product_category").alias("category")), prod, model, profiles)
+
+
 def category_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten products by rating in each category."""
     return cb.category_top_rated(read_table(spark, data_dir, "products"))

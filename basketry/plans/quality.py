@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.operators import quality as q
+from basketry.session import work_dir
+from basketry.sources import sinks
 from basketry.sources.tables import read_raw, read_table
 
 # Equivalent SQL: rows with a missing key field per table.
@@ -191,3 +194,46 @@ def head_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded sample of at most 100 user ids."""
     return q.sample_keys(read_table(spark, data_dir, "users"))
+
+
+# Equivalent SQL: distinct events with the first test they fail.
+CLEAN_INTERACTIONS_SQL = r"""
+WITH e AS (SELECT DISTINCT user_id, product_id, lower(regexp_replace(interaction_type, '^\s+|\s+$', '', 'g')) AS interaction_type,
+                  rating, "timestamp", product_price, product_category FROM interactions)
+SELECT *, CASE WHEN user_id IS NULL THEN 'missing_user' WHEN product_id IS NULL THEN 'missing_product'
+               WHEN user_id NOT IN (SELECT user_id FROM users WHERE user_id IS NOT NULL) THEN 'unknown_user'
+               WHEN product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL) THEN 'unknown_product'
+               WHEN interaction_type IS NULL OR interaction_type NOT IN ('view', 'add_to_cart', 'purchase', 'like', 'review')
+                    THEN 'unknown_type'
+               WHEN rating IS NOT NULL AND NOT (rating BETWEEN 1 AND 5) THEN 'invalid_rating' END AS reject_reason
+FROM e
+"""
+
+
+def run_cleaning(spark: SparkSession, interactions: DataFrame, users: DataFrame, products: DataFrame, output_dir: str) -> DataFrame:
+    """Write usable events as `interactions` and the others, with their reason, as `quarantine`; returns all of them.
+
+    Both tables come from one pass, and the run is committed with their row counts.
+    """
+    token = sinks.new_run_token()
+    events = q.clean_interactions(interactions, users, products)
+    # One write; each table is a folder of its own within it, so later jobs read only the one they need.
+    path = sinks.dataset_path(output_dir, "events", token)
+    usable = F.col("reject_reason").isNull()
+    events.withColumn("table", F.when(usable, "interactions").otherwise("quarantine")).write.partitionBy("table").parquet(path)
+    out = spark.read.schema(events.withColumn("table", F.lit("")).schema).parquet(path)
+    counts = out.agg(F.count_if(usable).alias("interactions"), F.count_if(~usable).alias("quarantine"))
+    sinks.commit_run(spark.createDataFrame(counts.collect(), counts.schema), output_dir, token)
+    return out.drop("table")
+
+
+def read_clean_events(spark: SparkSession, output_dir: str, table: str = "interactions") -> DataFrame:
+    """The `interactions` or the `quarantine` of the latest committed cleaning run."""
+    events = sinks.read_dataset(spark, output_dir, "events").filter(F.col("table") == table).drop("table")
+    return events.drop("reject_reason") if table == "interactions" else events
+
+
+def clean_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the event log of `data_dir` into a fresh work folder; returns usable and rejected events."""
+    products, users, interactions = read_raw(spark, data_dir)
+    return run_cleaning(spark, interactions, users, products, work_dir(spark, "clean_events"))

@@ -190,3 +190,33 @@ def test_saved_content_model_ranks_the_same(spark, catalogue, scratch):
         i = v.select(F.col("product_id").alias("iid"), F.col("features").alias("vec"))
         return sorted(map(tuple, top_k_scores(q, i, 5, dim=len(names), metric="cosine").collect()), key=str)
     assert ranks(vectors, profiles) == ranks(model.vectors, fresh)
+
+
+@pytest.mark.parametrize("block", [5, 50_000])
+def test_category_pages_match_brute_force(spark, catalogue, monkeypatch, block):
+    """Requests of shoppers with and without a profile, anonymous ones, repeats and an unknown category (made up)."""
+    from basketry.operators import scoring
+    monkeypatch.setattr(scoring.top_k_scores, "__kwdefaults__", scoring.top_k_scores.__kwdefaults__ | {"block_rows": block})
+    products, interactions, _ = catalogue
+    model = cb.build_content_model(products)
+    profiles = cb.user_profiles(interactions, model.vectors, model.dim)
+    rows = products.collect()
+    names = sorted({r.category for r in rows if r.category})
+    some = [r.user_id for r in profiles.orderBy("user_id").limit(12).collect()]
+    asked = [(u, c) for i, u in enumerate(some) for c in names[i % 3::3]] + [(None, names[0]), (None, names[0]), ("new", names[1]),
+                                                                             ("new", "No such"), (some[0], None), (some[0], names[0])]
+    got = cb.category_page_recommend(spark.createDataFrame(asked, "user_id string, category string"), products, model, profiles, 4).collect()
+    lists = {}
+    for r in sorted(got, key=lambda r: r["rank"]):
+        lists.setdefault((r.user_id, r.category), []).append((r.product_id, r.score))
+    vectors = {r.product_id: np.array(r.features) for r in model.vectors.collect()}
+    own = {r.user_id: np.array(r.features) for r in profiles.collect()}
+    for user, category in {a for a in asked if a[1] in names}:
+        inside = [r for r in rows if r.category == category]
+        if user in own:
+            sims = brute.cosine_matrix(own[user][None], np.array([vectors[r.product_id] for r in inside]))
+            want = brute.top_k([user], [r.product_id for r in inside], sims, 4)[user]
+        else:
+            want = sorted(((r.product_id, r.rating / 5) for r in inside if r.rating is not None), key=lambda x: (-x[1], x[0]))[:4]
+        assert lists.pop((user, category)) == want
+    assert not lists
