@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import gc
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +15,6 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def release(df: DataFrame) -> None:
-    """Let Spark remove the shuffle files of finished steps now; it does so only when the JVM collects its garbage."""
-    gc.collect()
-    df.sparkSession.sparkContext._jvm.System.gc()
-
-
 def _stars(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of every node to its smallest one, then do so for the smaller neighbours.
 

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from basketry.llm.bpe import slices
-from basketry.llm.graph import components, release, written
+from basketry.llm.graph import components, written
 from basketry.llm.members import among, bitmap
 from basketry.llm.shingles import combine, combine_all, mix, word_hashes
 
@@ -61,6 +61,11 @@ class Lines:
         sums = np.add.reduceat(mix(self.tokens ^ np.uint64(0x2545F4914F6CDD1D)), first) if len(first) else self.tokens
         self.key = sums.view(np.int64)
 
+    def keep(self, wanted: np.ndarray) -> None:
+        """Leaves the other lines without tokens."""
+        chosen = wanted[self.row]
+        self.tokens, self.row = self.tokens[chosen], self.row[chosen]
+
 
 def _places(docs: DataFrame, width: int) -> DataFrame:
     """doc_id, __text, line and key of every line; the last rows of each task, without an id, hold its token counters (line, key)."""
@@ -102,8 +107,12 @@ def _sorted_sets(lines: Lines, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return row, token, np.arange(len(row)) - np.searchsorted(row, row)
 
 
-#: A token's upper half, the line's key and the size of its set (up to 65,535); rare clashes only widen a family.
-_ENTRY = np.dtype([("token", "<u4"), ("key", "<i8"), ("size", "<u2")])
+#: What a line sends for each prefix token: half the token, and in the first round the part of the line's key that a bitmap
+#: needs, in the second its key, the size of its set and the parities of its tokens over 256 hashed places.
+_FIRST = np.dtype([("token", "<u4"), ("key", "<u4")])
+_SECOND = np.dtype([("token", "<u4"), ("key", "<i8"), ("size", "<u4"), ("parity", "<u8", 4)])
+#: Lines with one token that are compared in step with all others; those of more common tokens are taken one by one.
+NEXT = 8
 
 
 def _roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,45 +128,96 @@ def _roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[root != np.arange(len(keys))], keys[root][root != np.arange(len(keys))]
 
 
+def _parities(row: np.ndarray, token: np.ndarray, lines: int) -> np.ndarray:
+    """256 bits per line: whether an odd number of its distinct tokens falls on each place.
+
+    Two sets of d differing tokens have at most d differing bits.
+    """
+    odd = np.bincount(row * 256 + (token >> np.uint64(56)).astype(np.int64), minlength=lines * 256) & 1
+    return np.packbits(odd.astype(np.uint8).reshape(lines, 256), axis=1).view("<u8")
+
+
+def _may_match(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """False only where sizes or parities rule out that two lines reach the similarity."""
+    m, n = a["size"].astype(np.int64), b["size"].astype(np.int64)
+    near = (100 * np.minimum(m, n) >= percent * np.maximum(m, n)) & (a["key"] != b["key"])
+    differing = np.bitwise_count(a["parity"] ^ b["parity"]).sum(axis=-1, dtype=np.int64)
+    return near & (differing * (100 + percent) <= (100 - percent) * (m + n))
+
+
+def links(entries: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of lines that share a token and may match. Lines already linked over others are not compared again."""
+    entries = entries[np.lexsort((entries["key"], entries["token"]))]
+    token, found = entries["token"], [(np.zeros(0, np.int64),) * 2]
+    for d in range(1, NEXT + 1):
+        at = np.flatnonzero(token[d:] == token[:-d])
+        at = at[_may_match(entries[at], entries[at + d], percent)]
+        found.append((entries["key"][at], entries["key"][at + d]))
+    _, first, count = np.unique(token, return_index=True, return_counts=True)
+    for begin, size in zip(first[count > NEXT + 1], count[count > NEXT + 1]):
+        group = entries[begin:begin + size]
+        root = np.arange(size)
+        for i in range(size):
+            others = np.flatnonzero(root != root[i])
+            near = others[_may_match(group[i], group[others], percent)]
+            if len(near):
+                found.append((np.full(len(near), group["key"][i]), group["key"][near]))
+                root[np.isin(root, root[near])] = root[i]
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def _families(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -> DataFrame:
-    """(node, component) of the lines that share a rare token with a line of fitting length."""
-    buckets = max(1, -(-docs.count() // DOCS_PER_BUCKET))
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
+    """(node, component) of the lines that may match another one, directly or over others.
 
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = []
-            for _, texts in slices(batch, "text", SLICE):
-                lines = Lines(texts, width)
-                row, token, place = _sorted_sets(lines, shared.value)
-                size = np.bincount(row, minlength=len(lines.key))[row]
-                keep = place <= size - -(-size * percent // 100)
-                entries = np.zeros(keep.sum(), _ENTRY)
-                entries["token"], entries["key"] = token[keep] >> np.uint64(32), lines.key[row[keep]]
-                entries["size"] = np.minimum(size[keep], 65535)
-                held.append(entries)
-            entries = np.concatenate(held) if held else np.zeros(0, _ENTRY)
-            entries = entries[np.unique(mix(entries["token"].astype(np.uint64)) ^ entries["key"].astype(np.uint64), return_index=True)[1]]
-            bucket = entries["token"] % np.uint32(buckets)
-            order = np.argsort(bucket, kind="stable")
-            names, first = np.unique(bucket[order], return_index=True)
-            parts = np.split(entries[order], first[1:]) if len(names) else []
-            yield pa.RecordBatch.from_arrays([pa.array(names.astype(np.int64)), pa.array([p.tobytes() for p in parts], pa.binary())],
-                                             ["bucket", "entries"])
+    Two rounds over the prefix tokens. The first finds the lines that share one at
+    all, with eight bytes a token. The second compares these lines by size and parity.
+    """
+    buckets = max(1, -(-docs.count() // DOCS_PER_BUCKET))
+    context = docs.sparkSession.sparkContext
+
+    def sent(kind: np.dtype, shared) -> DataFrame:
+        def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own_counts, wanted = shared.value
+            for batch in batches:
+                held = [np.zeros(0, kind)]
+                for _, texts in slices(batch, "text", SLICE):
+                    lines = Lines(texts, width)
+                    if wanted is not None:
+                        lines.keep(among(lines.key, wanted))
+                    row, token, place = _sorted_sets(lines, own_counts)
+                    size = np.bincount(row, minlength=len(lines.key))
+                    keep = place <= (size - -(-size * percent // 100))[row]
+                    entries = np.zeros(keep.sum(), kind)
+                    entries["token"] = token[keep] >> np.uint64(32)
+                    entries["key"] = lines.key[row[keep]] if wanted is not None else lines.key[row[keep]].astype(np.uint32)
+                    if wanted is not None:
+                        entries["size"], entries["parity"] = size[row[keep]], _parities(row, token, len(lines.key))[row[keep]]
+                    held.append(entries)
+                entries = np.concatenate(held)
+                entries = entries[np.unique(mix(entries["token"].astype(np.uint64)) ^ entries["key"].astype(np.uint64), return_index=True)[1]]
+                bucket = entries["token"] % np.uint32(buckets)
+                order = np.argsort(bucket, kind="stable")
+                names, first = np.unique(bucket[order], return_index=True)
+                parts = np.split(entries[order], first[1:]) if len(names) else []
+                yield pa.RecordBatch.from_arrays([pa.array(names.astype(np.int64)), pa.array([p.tobytes() for p in parts], pa.binary())],
+                                                 ["bucket", "entries"])
+        return docs.select("text").mapInArrow(prefixes, "bucket long, entries binary")
+
+    def company(table: pa.Table) -> pa.Table:
+        pairs = np.unique(np.frombuffer(b"".join(table.column("entries").to_pylist()), "<u8"))  # the token is the lower half
+        token = pairs.astype(np.uint32)
+        pairs = pairs[np.argsort(token, kind="stable")]
+        token = pairs.astype(np.uint32)
+        same = np.concatenate([[False], token[1:] == token[:-1], [False]])
+        return pa.table({"key": np.unique(pairs[same[1:] | same[:-1]] >> np.uint64(32)).astype(np.int64)})
 
     def meet(table: pa.Table) -> pa.Table:
-        entries = np.frombuffer(b"".join(table.column("entries").to_pylist()), _ENTRY)
-        entries = entries[np.argsort(entries["token"])]
-        same = np.concatenate([[False], entries["token"][1:] == entries["token"][:-1], [False]])
-        entries = entries[same[1:] | same[:-1]]  # a token of one line alone joins nothing
-        entries = entries[np.lexsort((entries["key"], entries["size"], entries["token"]))]
-        a, b = entries[:-1], entries[1:]
-        near = (a["token"] == b["token"]) & (a["key"] != b["key"]) & (100 * a["size"].astype(np.int64) >= percent * b["size"].astype(np.int64))
-        keys, roots = _roots(a["key"][near], b["key"][near])
+        keys, roots = _roots(*links(np.frombuffer(b"".join(table.column("entries").to_pylist()), _SECOND), percent))
         return pa.table({"a": keys, "b": roots})
 
-    blobs = docs.select("text").mapInArrow(prefixes, "bucket long, entries binary")
-    return components(blobs.groupBy("bucket").applyInArrow(meet, "a long, b long"))
+    together = sent(_FIRST, context.broadcast((counts, None))).groupBy("bucket").applyInArrow(company, "key long")
+    wanted = bitmap(together, F.col("key"))
+    return components(sent(_SECOND, context.broadcast((counts, wanted))).groupBy("bucket").applyInArrow(meet, "a long, b long"))
 
 
 def later_matches(first: list[tuple], sets: list[np.ndarray], percent: int, later_only: np.ndarray | None = None) -> np.ndarray:
@@ -200,9 +260,9 @@ def _similar(docs: DataFrame, families: DataFrame, counts: np.ndarray, width: in
             for _, texts in slices(batch, "text", SLICE):
                 lines = Lines(texts, width)
                 keys, one = np.unique(lines.key, return_index=True)
-                one = one[among(keys, wanted)]
-                chosen = np.isin(lines.row, one)
-                lines.tokens, lines.row = lines.tokens[chosen], lines.row[chosen]
+                once = np.zeros(len(lines.key), bool)
+                once[one[among(keys, wanted)]] = True
+                lines.keep(once)
                 row, token, _ = _sorted_sets(lines, own_counts)
                 ends = np.append(np.flatnonzero(np.diff(row, prepend=-1)), len(row)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([pa.array(lines.key[row[ends[:-1]]]), pa.ListArray.from_arrays(
@@ -253,15 +313,12 @@ def remove_repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80) ->
     at = F.struct("doc_id", "line")
     firsts = written(rows.groupBy("key").agg(F.min(at).alias("first"), F.count("*").alias("times")), "first_lines")
     families = _families(known, counts, width, percent).withColumnRenamed("node", "key").join(firsts.drop("times"), "key")
-    # Each step ends in a small table, so that its shuffle files can go before the next one needs the disk.
     families = written(families, "line_families")
-    release(docs)
     late = written(_similar(known, families, counts, width, percent), "late_lines")
     goes = firsts.join(late, "key", "left").where("late or times > 1").select("key", "first", "late")
     removed = (rows.join(goes, "key").where(F.col("late").isNotNull() | (at != F.col("first"))).groupBy("doc_id", "__text")
                .agg(F.collect_set(F.col("line").cast("int")).alias("removed_lines")))
     removed = written(removed, "removed_lines")
-    release(docs)
     stays = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("removed_lines", i))
     text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n"))
     names = [c for c in docs.columns if c != "__text"]
