@@ -52,13 +52,21 @@ def _best_fit(sizes: np.ndarray, capacity: int) -> list[list[int]]:
 
 
 def _choices(members: list[int], sizes: np.ndarray) -> tuple[np.ndarray, list[tuple[int, ...]]]:
-    """Every one and every two of `members`, with their summed sizes, smallest first."""
-    ones = [(i,) for i in members]
-    twos = [(a, b) for k, a in enumerate(members) for b in members[k + 1:]]
-    sums = np.array([sizes[list(c)].sum() for c in ones + twos], np.int64)
-    order = np.argsort(sums, kind="stable")
-    both = ones + twos
-    return sums[order], [both[i] for i in order]
+    """One and two of `members` for every sum of sizes they can have, smallest first.
+
+    Pieces of one size do equally well, so two of each are enough. A sequence holds
+    few different sizes, however many pieces.
+    """
+    alike: dict[int, list[int]] = {}
+    for i in members:
+        alike.setdefault(int(sizes[i]), []).append(i)
+    some = [i for same in alike.values() for i in same[:2]]
+    sums = {int(sizes[i]): (i,) for i in some}
+    for k, a in enumerate(some):
+        for b in some[k + 1:]:
+            sums.setdefault(int(sizes[a] + sizes[b]), (a, b))
+    order = sorted(sums)
+    return np.array(order, np.int64), [sums[x] for x in order]
 
 
 def _exchange(giver: list[int], taker: list[int], gap: int, sizes: np.ndarray) -> bool:
@@ -81,7 +89,8 @@ def _exchange(giver: list[int], taker: list[int], gap: int, sizes: np.ndarray) -
 def pack(sizes: np.ndarray, capacity: int) -> list[list[int]]:
     """Indexes of `sizes` by sequence; no sequence holds more than `capacity`."""
     bins = _best_fit(sizes, capacity)
-    fewest = -(-int(sizes.sum()) // capacity)
+    most = int(np.searchsorted(np.cumsum(np.sort(sizes)), capacity, "right"))  # pieces that one sequence can hold at all
+    fewest = max(-(-int(sizes.sum()) // capacity), -(-len(sizes) // max(most, 1)))
     fill = lambda members: int(sizes[members].sum())
     changed = True
     while changed and len(bins) > fewest:

@@ -70,6 +70,34 @@ def test_packing_is_gapless_and_whole(spark, config, rnd):
     assert pack_documents(docs.limit(0), config).count() == 0
 
 
+def test_many_equal_short_texts_pack_at_once():
+    """819 pieces of five tokens fill a sequence of 4096, so 16,384 take 21; one longer piece among them changes nothing."""
+    assert len(pack(np.full(16384, 5), 4096)) == 21
+    assert len(pack(np.append(np.full(16384, 5), 6), 4096)) == 21
+    assert pack(np.zeros(0, np.int64), 4096) == []
+
+
+def test_small_cases_reach_the_optimum():
+    """Against the fewest sequences that any order of first fit needs, which is the optimum."""
+    from itertools import permutations
+    g = np.random.default_rng(6)
+    extra = 0
+    for _ in range(40):
+        sizes = g.integers(20, 70, 6)
+        best = 6
+        for order in permutations(sizes.tolist()):
+            left = []
+            for size in order:
+                at = next((i for i, gap in enumerate(left) if gap >= size), None)
+                if at is None:
+                    left.append(100 - size)
+                else:
+                    left[at] -= size
+            best = min(best, len(left))
+        extra += len(pack(sizes, 100)) - best
+    assert extra == 0
+
+
 def test_local_search_empties_sequences():
     g, saved = np.random.default_rng(2), 0
     for _ in range(300):
@@ -109,7 +137,7 @@ def test_language_shares(spark):
     docs = spark.createDataFrame(rows + odd_rows(), DOCS)
     names, model = learn_languages(docs.where("doc_id < 150"))
     assert names == ["aa", "bb"]
-    tests = spark.createDataFrame([(1, speak(one, 30)), (2, speak(two, 30)), (3, speak(one, 60) + " " + speak(two, 30)), (4, None), (5, "12 !"), (6, "")],
+    tests = spark.createDataFrame([(1, speak(one, 30)), (2, speak(two, 30)), (3, speak(one, 60) + " " + speak(two, 30)), (4, None), (5, "12 ! ² ½ ①"), (6, "")],
                                   "doc_id long, text string")
     got = {r.doc_id: r for r in identify_languages(tests, names, model).collect()}
     assert (got[1].lang_pred, got[2].lang_pred, got[3].lang_pred) == ("aa", "bb", "aa")
