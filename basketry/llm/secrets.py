@@ -29,6 +29,10 @@ CANDIDATE = (rf"(?<![\w+/-])(?:(?:(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{{12,}}+|[\w+/-]
 ASSIGNED = CREDENTIAL + r"\w*[\"']?\s*(=|:|=>)\s*[\"']?$"
 SAMPLE_PATH = r"(?i)(test|example|sample|fixture|mock|doc)"
 PLACEHOLDER = r"(?i)(example|changeme|placeholder|dummy|your|x{4}|0{6}|1234567)"
+#: Keys that their own form gives away, wherever they stand: access keys of clouds, code hosts, payment, chat and map
+#: services, and signed web tokens.
+KNOWN_KEY = (r"^(AKIA[0-9A-Z]{16}|ASIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|github_pat_\w{60,}|glpat-[\w-]{20,}|[sr]k_live_[0-9A-Za-z]{20,}"
+             r"|xox[abprs]-[0-9A-Za-z-]{20,}|AIza[\w-]{35}|eyJ[\w-]{10,})$")
 NEAR = 40
 #: Credentials from this length on are also replaced where the same text repeats them.
 LONG = 12
@@ -58,9 +62,11 @@ def candidates(docs: DataFrame) -> DataFrame:
     def places(r):
         """One struct per candidate; `r` holds both arrays, so each pattern runs once per text."""
         sizes = F.zip_with(F.slice(r["g"], 1, F.size(r["f"])), r["f"], lambda g, f: F.length(g) + F.length(f))
-        start = lambda i: F.aggregate(F.slice(sizes, 1, i), F.lit(0), lambda n, s: n + s) + F.length(F.get(r["g"], i))
-        return F.transform(r["f"], lambda f, i: F.struct(
-            start(i).alias("start"), f.alias("candidate"), F.right(F.concat(
+        ends = F.aggregate(sizes, F.array(F.lit(0)), lambda ends, s: F.concat(ends, F.array(F.element_at(ends, -1) + s)))
+        starts = F.zip_with(F.slice(ends, 1, F.size(r["f"])), r["g"], lambda end, g: end + F.length(g))
+        placed = F.arrays_zip(r["f"].alias("f"), F.slice(starts, 1, F.size(r["f"])).alias("start"))
+        return F.transform(placed, lambda p, i: F.struct(
+            p["start"].alias("start"), p["f"].alias("candidate"), F.right(F.concat(
                 F.coalesce(F.right(F.get(r["f"], i - 1), F.lit(NEAR)), F.lit("")), F.right(F.get(r["g"], i), F.lit(NEAR))), F.lit(NEAR)).alias("before"),
             F.left(F.get(r["g"], i + 1), F.lit(NEAR)).alias("after")))
 
@@ -85,9 +91,9 @@ def describe(found: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def label_findings(found: DataFrame) -> DataFrame:
-    """`found` with label 1.0 for mixed strings assigned to a credential's name, 0.0 for plain words, numbers and placeholders away from one, else null."""
+    """`found` with label 1.0 for known keys and mixed strings assigned to a credential's name, 0.0 for plain words, numbers and placeholders away from one, else null."""
     plain = (F.col("digits") == 1) | (F.col("digits") == 0) | F.col("candidate").rlike(PLACEHOLDER)
-    return found.withColumn("label", F.when((F.col("assigned") == 1) & ~plain, 1.0).when((F.col("assigned") == 0) & plain, 0.0))
+    return found.withColumn("label", F.when(((F.col("assigned") == 1) | F.col("candidate").rlike(KNOWN_KEY)) & ~plain, 1.0).when((F.col("assigned") == 0) & plain, 0.0))
 
 
 def train_forest(labelled: DataFrame, per_label: int = TRAIN_PER_LABEL, trees: int = 30) -> Model | None:
@@ -107,6 +113,8 @@ def find_secrets(docs: DataFrame, least: float = 0.5) -> DataFrame:
     (probability >= `least`). Null and empty texts have no candidates; a row that
     occurs twice has its findings twice. Where the corpus cannot supply both kinds
     of labels, candidates assigned to a credential's name count as credentials.
+    Keys of a known form always do, and placeholders of such a form never: the form is
+    proof, and the corpus may hold none to learn from.
     """
     found = written(describe(written(candidates(docs), "candidates"), dictionary(docs)), "findings")
     forest = train_forest(label_findings(found))
@@ -115,17 +123,20 @@ def find_secrets(docs: DataFrame, least: float = 0.5) -> DataFrame:
     else:
         ready = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found)
         scored = forest.transform(ready).withColumn("p", vector_to_array("probability")[1])
+    proof = F.when(F.col("candidate").rlike(PLACEHOLDER), 0.0).otherwise(1.0)
+    scored = scored.withColumn("p", F.when(F.col("candidate").rlike(KNOWN_KEY), proof).otherwise(F.col("p")))
     return scored.select("doc_id", "text_hash", "start", "candidate", F.col("p").alias("probability"), (F.col("p") >= least).alias("is_secret"))
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """`docs` with every credential in `text` replaced by REPLACEMENT; other rows and columns stay as they are."""
-    secrets = (find_secrets(docs).where("is_secret and doc_id is not null").groupBy("doc_id", "text_hash")
-               .agg(F.collect_set(F.struct("start", "candidate")).alias("__secrets")).withColumnRenamed("text_hash", "__text"))
+    secrets = (find_secrets(docs).where("is_secret").groupBy(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"))
+               .agg(F.collect_set(F.struct("start", "candidate")).alias("__secrets")))
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("__hash"))
     text = F.aggregate(F.sort_array("__secrets", asc=False), F.col("text"), lambda text, s: F.overlay(
         text, F.lit(REPLACEMENT), s["start"] + 1, F.length(s["candidate"])))
     long = F.array_distinct(F.filter(F.col("__secrets")["candidate"], lambda s: F.length(s) >= LONG))
     text = F.aggregate(F.array_sort(long, lambda a, b: F.length(b) - F.length(a)), text,
                        lambda text, secret: F.replace(text, secret, F.lit(REPLACEMENT)))
-    return (docs.withColumn("__text", F.xxhash64("text")).join(secrets, ["doc_id", "__text"], "left")
+    return (docs.withColumn("__text", F.xxhash64("text")).join(secrets, same, "left")
             .withColumn("text", F.when(F.col("__secrets").isNull(), F.col("text")).otherwise(text)).select(*docs.columns))
