@@ -8,7 +8,6 @@ penalty for each language kept, does not fall.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +24,6 @@ TRAIN_PER_LANGUAGE = 5000
 #: Neighbouring 4-grams overlap, so a text of n of them counts as n / OVERLAP observations.
 OVERLAP, STEPS = 4, 12
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _CLEAN = np.where([chr(c).isalpha() or c > 127 for c in range(256)], np.arange(256), 32).astype(np.uint32)
 
 
@@ -108,7 +106,7 @@ def identify_languages(docs: DataFrame, names: list[str], table: np.ndarray) ->
 
     def one(text: str | None) -> tuple[str, float, list[tuple[str, float]]]:
         own_names, own_table = shared.value
-        if not own_names or not text or not _LETTER.search(text):
+        if not own_names or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, []
         codes, counts = grams(text)
         found, part = mixture(own_table[codes], counts)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,8 +99,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with surrogates for its personal data, drawn with the key in `basketry.surrogate.key`."""
-    key = spark.conf.get("basketry.surrogate.key", "set a key of your own").encode()
+    """Every document with surrogates for its personal data, drawn with the key in `basketry.surrogate.key`.
+
+    Without that setting the key is drawn for this run alone, so surrogates differ from run to run and nobody can work them out.
+    """
+    key = spark.conf.get("basketry.surrogate.key", token_hex(32)).encode()
     return replace_personal_data(table(spark, data_dir, "documents").select("doc_id", "text"), key)
 
 
