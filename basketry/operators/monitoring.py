@@ -11,6 +11,7 @@ row_number top-k, which Spark cuts per task before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,7 @@ RECENT = 20
 DASHBOARD_MINUTES = 5
 DASHBOARD_FALLBACK_ROWS = 10
 FEED = 20
+INCIDENT_GAP = dt.timedelta(minutes=5)
 RULE_ORDER = ("response_time", "error_rate", "throughput", "conversion_rate")
 GRADED_MODELS = ("cf", "cb", "hybrid")
 GRADES = ((100.0, "C"), (50.0, "B"))  # mean latency above -> grade; else "A"
@@ -181,6 +183,36 @@ def threshold_alerts(metrics: DataFrame, rules: DataFrame) -> DataFrame:
                     F.lit(None).cast("string").alias("model_name"))
 
 
+def _joined_incidents(spans: DataFrame, by: list[str], gap_us: int) -> DataFrame:
+    """Spans of alerts joined where no more than the gap lies between one and the next within `by`."""
+    order = Window.partitionBy(*by).orderBy("started_at")
+    quiet = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(order))
+    opens = spans.withColumn("_opens", F.coalesce((quiet > gap_us).cast("int"), F.lit(1)))
+    numbered = opens.withColumn("_incident", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*by, "_incident").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("alerts").alias("alerts"),
+        F.bool_or("_critical").alias("_critical"), F.max("_highest").alias("_highest"),
+        F.min("_lowest").alias("_lowest")).drop("_incident")
+
+
+def alert_incidents(alerts: DataFrame, rules: DataFrame, gap: dt.timedelta = INCIDENT_GAP) -> DataFrame:
+    """Alerts of one metric merged into incidents; more than `gap` without an alert ends an incident.
+
+    Alerts shrink to one row per instant, then to the incidents of each day. Only
+    these meet in one window per metric: at most one for every gap of the time
+    covered, however many alerts there are.
+    """
+    gap_us = gap // dt.timedelta(microseconds=1)
+    instants = alerts.groupBy("metric_type", F.col("timestamp").alias("started_at")).agg(
+        F.count(F.lit(1)).alias("alerts"), F.bool_or(F.col("severity") == "critical").alias("_critical"),
+        F.max("current_value").alias("_highest"), F.min("current_value").alias("_lowest"))
+    days = instants.withColumn("ended_at", F.col("started_at")).withColumn("_day", F.to_date("started_at"))
+    incidents = _joined_incidents(_joined_incidents(days, ["metric_type", "_day"], gap_us).drop("_day"), ["metric_type"], gap_us)
+    return incidents.join(F.broadcast(rules.select("metric_type", "direction")), "metric_type").select(
+        "metric_type", "started_at", "ended_at", "alerts", F.when(F.col("_critical"), "critical").otherwise("warning").alias("severity"),
+        F.when(F.col("direction") == "above", F.col("_highest")).otherwise(F.col("_lowest")).alias("worst_value"))
+
+
 def dashboard_window(facts: DataFrame, as_of) -> DataFrame:
     """Rows of the last five minutes up to as_of, or the ten latest rows when that is empty."""
     rows = up_to(facts, as_of)

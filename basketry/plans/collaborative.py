@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import collaborative as cf
+from basketry.operators import copurchase
 from basketry.operators.features import user_item_matrix
 from basketry.operators.svd import SVDModel, fit_svd
 from basketry.session import work_dir
@@ -213,3 +214,23 @@ def cf_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def cf_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating fallback list for users without scored pairs."""
     return cf.cf_cold_start(*_tables(spark, data_dir))
+
+
+# Equivalent SQL: the ten products that share most of a product's buyers.
+ALSO_BOUGHT_PRODUCTS_SQL = """
+WITH b AS (SELECT DISTINCT user_id, product_id FROM interactions
+           WHERE interaction_type = 'purchase' AND user_id IS NOT NULL AND product_id IN (SELECT product_id FROM products)),
+n AS (SELECT product_id, count(*) AS buyers FROM b GROUP BY product_id),
+c AS (SELECT x.product_id, y.product_id AS other_product_id, count(*) AS common_buyers
+      FROM b x JOIN b y ON x.user_id = y.user_id AND x.product_id <> y.product_id GROUP BY ALL HAVING count(*) >= 2),
+s AS (SELECT c.*, round(common_buyers / sqrt(n.buyers::DOUBLE * m.buyers), 6) AS similarity
+      FROM c JOIN n ON n.product_id = c.product_id JOIN n m ON m.product_id = c.other_product_id)
+SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, other_product_id) AS INTEGER) AS rank,
+       other_product_id, common_buyers, similarity
+FROM s QUALIFY rank <= 10
+"""
+
+
+def also_bought_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product, the others that its buyers also bought."""
+    return copurchase.also_bought_products(read_table(spark, data_dir, "interactions"), read_table(spark, data_dir, "products"))

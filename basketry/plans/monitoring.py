@@ -114,6 +114,28 @@ def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
                         f"{work_dir(spark, 'alert_log')}/alerts")
 
 
+# Equivalent SQL: alerts merged into incidents that a quiet spell of more than five minutes ends.
+ALERT_INCIDENTS_SQL = f"""
+WITH m AS ({TRAILING_METRICS_SQL}),
+v AS (SELECT m.metric_type, m."timestamp" AS t, m.value, r.direction,
+             CASE WHEN direction = 'above' THEN value >= critical_threshold ELSE value <= critical_threshold END AS critical,
+             CASE WHEN direction = 'above' THEN value >= warning_threshold ELSE value <= warning_threshold END AS warning
+      FROM m JOIN alert_rules r USING (metric_type) WHERE value IS NOT NULL),
+a AS (SELECT * FROM v WHERE critical OR warning),
+o AS (SELECT *, coalesce(t - lag(t) OVER w > INTERVAL 5 MINUTE, true)::INT AS opens FROM a WINDOW w AS (PARTITION BY metric_type ORDER BY t)),
+i AS (SELECT *, sum(opens) OVER (PARTITION BY metric_type ORDER BY t) AS incident FROM o)
+SELECT metric_type, min(t) AS started_at, max(t) AS ended_at, count(*) AS alerts,
+       CASE WHEN bool_or(critical) THEN 'critical' ELSE 'warning' END AS severity,
+       CASE WHEN any_value(direction) = 'above' THEN max(value) ELSE min(value) END AS worst_value
+FROM i GROUP BY metric_type, incident
+"""
+
+
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request log's alerts merged into incidents."""
+    return mo.alert_incidents(_alerts(spark, data_dir), read_table(spark, data_dir, "alert_rules"))
+
+
 def write_alerts(spark: SparkSession, requests: DataFrame, rules: DataFrame, alert_log: str) -> DataFrame:
     """Append the alerts of a request batch to the append-only alert log."""
     alerts = mo.threshold_alerts(mo.trailing_metrics(mo.request_facts(requests), rules), rules)

@@ -17,6 +17,7 @@ from tests.oracle import assert_same
 SQL_CASES = [
     ("request_facts", pm.request_facts, pm.REQUEST_FACTS_SQL),
     ("trailing_metrics", pm.trailing_metrics, pm.TRAILING_METRICS_SQL),
+    ("alert_incidents", pm.alert_incidents, pm.ALERT_INCIDENTS_SQL),
     ("cost_analysis", pm.cost_analysis, pm.COST_ANALYSIS_SQL),
     ("cost_advice", pm.cost_advice, pm.COST_ADVICE_SQL),
     ("model_metrics", pm.model_metrics, pm.MODEL_METRICS_SQL),
@@ -125,3 +126,16 @@ def test_alert_feed_order_and_counts(spark):
     feed = mo.alert_feed(alerts, n=3).first()
     assert [a.metric_type for a in feed.recent_alerts] == ["conversion_rate", "response_time", "error_rate"]
     assert (feed.critical_count, feed.warning_count, feed.total_alerts) == (1, 2, 4)
+
+
+def test_incidents_end_after_a_quiet_spell(spark):
+    # Made-up alerts around midnight: exactly the gap apart still joins, a moment more does not.
+    night = dt.datetime(2026, 6, 20, 23, 57, tzinfo=dt.timezone.utc)
+    rows = [("error_rate", 0, "warning", 0.06), ("error_rate", 300, "critical", 0.2), ("error_rate", 300, "warning", 0.07),
+            ("error_rate", 601, "warning", 0.08), ("throughput", 601, "warning", 2.0), ("throughput", 700, "warning", 1.5)]
+    alerts = spark.createDataFrame([(m, night + dt.timedelta(seconds=s), sev, v) for m, s, sev, v in rows],
+                                   "metric_type string, timestamp timestamp, severity string, current_value double")
+    rules = spark.createDataFrame([("error_rate", "above"), ("throughput", "below")], "metric_type string, direction string")
+    got = mo.alert_incidents(alerts, rules).orderBy("metric_type", "started_at").collect()
+    assert [(r.metric_type, r.alerts, r.severity, r.worst_value, (r.ended_at - r.started_at).total_seconds()) for r in got] == [
+        ("error_rate", 3, "critical", 0.2, 300.0), ("error_rate", 1, "warning", 0.08, 0.0), ("throughput", 2, "warning", 1.5, 99.0)]
