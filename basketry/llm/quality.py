@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +24,11 @@ from basketry.llm.shingles import word_hashes
 
 WIDTH, STRIDE, DIM, FILTERS, HIDDEN = 12, 4, 8, 32, 16
 CHUNK = 1024
-#: Labelled texts used for training, per class, and bytes used of each.
+#: Labelled texts used for training, per class.
 TRAIN_PER_CLASS = 1500
-TRAIN_BYTES = 16384
+#: Chunks that meet the filters at once, and characters scored at once unless one text has more.
+CHUNKS_AT_ONCE = 256
+CHARS_AT_ONCE = 4_000_000
 
 
 def symbols(data: bytes) -> np.ndarray:
@@ -72,11 +75,16 @@ class ByteConvNet:
                             "hidden_bias": np.zeros(HIDDEN, np.float32),
                             "out": draw(HIDDEN, scale=HIDDEN ** -0.5), "out_bias": np.zeros(1, np.float32)}
 
-    def _responses(self, rows: np.ndarray) -> np.ndarray:
-        """Every filter at every position of every chunk: (chunks, positions, filters)."""
-        embedded = self.weights["embed"][rows].reshape(len(rows), -1)
-        windows = np.lib.stride_tricks.sliding_window_view(embedded, WIDTH * DIM, axis=1)[:, ::STRIDE * DIM]
-        return windows @ self.weights["filters"]
+    def _responses(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every filter's largest response in each chunk and its position there, a few chunks at a time."""
+        largest, places = [], []
+        for at in range(0, len(rows), CHUNKS_AT_ONCE):
+            embedded = self.weights["embed"][rows[at:at + CHUNKS_AT_ONCE]].reshape(-1, rows.shape[1] * DIM)
+            windows = np.lib.stride_tricks.sliding_window_view(embedded, WIDTH * DIM, axis=1)[:, ::STRIDE * DIM]
+            responses = windows @ self.weights["filters"]
+            places.append(responses.argmax(1))
+            largest.append(np.take_along_axis(responses, places[-1][:, None], 1)[:, 0])
+        return np.concatenate(largest), np.concatenate(places)
 
     def _head(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         w = self.weights
@@ -84,19 +92,15 @@ class ByteConvNet:
         hidden = np.maximum(active @ w["hidden"] + w["hidden_bias"], 0)
         return active, hidden, hidden @ w["out"] + w["out_bias"]
 
-    def score(self, texts: list[str | None], rows_at_once: int = 256) -> np.ndarray:
+    def score(self, texts: list[str | None]) -> np.ndarray:
         """Probability of the good class for each whole text; an empty text has a score like any other."""
         rows, first = chunks(texts)
-        pooled = np.concatenate([self._responses(rows[i:i + rows_at_once]).max(1)
-                                 for i in range(0, len(rows), rows_at_once)])
-        logit = self._head(np.maximum.reduceat(pooled, first))[2] + self.shift
+        logit = self._head(np.maximum.reduceat(self._responses(rows)[0], first))[2] + self.shift
         return 1 / (1 + np.exp(-np.clip(logit.astype(np.float64), -30, 30)))
 
     def _gradients(self, rows: np.ndarray, first: np.ndarray, label: np.ndarray) -> dict[str, np.ndarray]:
         w = self.weights
-        responses = self._responses(rows)
-        places = responses.argmax(1)
-        per_chunk = responses.max(1)
+        per_chunk, places = self._responses(rows)
         pooled = np.maximum.reduceat(per_chunk, first)
         active, hidden, logit = self._head(pooled)
         d_logit = ((1 / (1 + np.exp(-logit)) - label) / len(label)).astype(np.float32)
@@ -115,7 +119,8 @@ class ByteConvNet:
                 "out_bias": d_logit.sum(keepdims=True)}
 
     def fit(self, texts: list[str], labels: np.ndarray, steps: int = 900, batch: int = 32, rate: float = 4e-3) -> ByteConvNet:
-        """Adam on cross-entropy; each batch holds whole chunks of `batch` texts."""
+        """Adam on cross-entropy; each batch holds all chunks of `batch` whole texts."""
+        cut = [chunks([t])[0] for t in texts]
         g = np.random.default_rng(self.seed)
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         var = {k: np.zeros_like(v) for k, v in self.weights.items()}
@@ -124,7 +129,8 @@ class ByteConvNet:
             if not len(left):
                 left = g.permutation(len(texts))
             pick, left = left[:batch], left[batch:]
-            grads = self._gradients(*chunks([texts[j] for j in pick]), labels[pick])
+            first = np.cumsum([0] + [len(cut[j]) for j in pick[:-1]])
+            grads = self._gradients(np.concatenate([cut[j] for j in pick]), first, labels[pick])
             pace = rate * (1 - step / (steps + 1)) * (1 - 0.999 ** step) ** 0.5 / (1 - 0.9 ** step)
             for k, d in grads.items():
                 mean[k] += 0.1 * (d - mean[k])
@@ -138,9 +144,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = TRA
 
     `docs` has doc_id and text, `labels` doc_id and quality (0 or 1). Rows with
     a null id, text or label are left out; of repeated ids the largest label
-    counts. The sample is the rows with the smallest hashes of their ids, and of
-    each sampled text the first, middle and last bytes up to TRAIN_BYTES. The
-    balanced sample's scores are shifted back to the class shares of all labels.
+    counts. The sample is the whole texts of the rows with the smallest hashes of
+    their ids. The balanced sample's scores are shifted back to the class shares
+    of all labels.
     With fewer than two classes every text scores the share of good labels.
     """
     known = (labels.where("doc_id is not null and quality in (0, 1)")
@@ -151,12 +157,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = TRA
     for value in (0, 1):
         part = known.where(F.col("quality") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
         picked = part if picked is None else picked.union(part)
-    third = TRAIN_BYTES // 3
-    part = lambda at: F.substring("text", at, F.lit(third))
-    size = F.length("text")
-    text = (F.when(size <= TRAIN_BYTES, F.col("text"))
-            .otherwise(F.concat(part(F.lit(1)), part((size / 2).cast("int")), part(size - third))))
-    sample = (docs.where("doc_id is not null and text is not null").select("doc_id", text.alias("text"))
+    sample = (docs.where("doc_id is not null and text is not null").select("doc_id", "text")
               .join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect())
     net = ByteConvNet()
     y = np.array([r.quality for r in sample], np.float32)
@@ -177,8 +178,11 @@ def score_quality(docs: DataFrame, net: ByteConvNet, column: str = "quality_scor
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
+            sizes = np.cumsum(pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+            steps = np.flatnonzero(np.diff(sizes // CHARS_AT_ONCE, prepend=0)) if len(sizes) else []
+            edges = sorted({0, *(int(i) for i in steps), *range(0, batch.num_rows, 512), batch.num_rows})
+            for at, end in zip(edges, edges[1:]):
+                part = batch.slice(at, end - at)
                 scores = model.value.score(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores)], [*part.schema.names, column])
 

@@ -128,6 +128,17 @@ def test_quality_separates_junk(spark, rnd):
     assert {r.quality_score for r in score_quality(docs, no_labels).collect()} == {0.5}
 
 
+def test_quality_learns_from_whole_texts(spark, rnd):
+    """Made-up long texts that differ only in a passage far from their start, middle and end."""
+    def text(good: bool) -> str:
+        parts = [prose(rnd, 700), prose(rnd, 60) if good else " ".join(w.upper() + "!!" for w in prose(rnd, 60).split()), prose(rnd, 2300)]
+        return " ".join(parts)
+    docs = spark.createDataFrame([(i, text(i % 2 > 0), "en", "s") for i in range(120)], DOCS)
+    net = train_quality_model(docs, spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, quality int"))
+    scored = [r for r in score_quality(docs, net).collect() if r.doc_id >= 80]
+    assert len(scored) == 40 and sum((r.quality_score >= 0.5) == (r.doc_id % 2 > 0) for r in scored) >= 38
+
+
 def test_language_shares(spark):
     rnd = random.Random(3)
     # Two made-up languages with syllables of their own.
