@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,7 +26,7 @@ from pyspark.sql import types as T
 from basketry.llm.bpe import slices
 from basketry.llm.graph import written
 
-_TITLES = {"f": "Mrs|Ms|Miss|Madame|Mme|Frau|Señora|Sra|Госпожа|Κυρία", "m": "Mr|Monsieur|Herr|Señor|Sr|Господин|Κύριος"}
+_TITLES = {"f": "Mrs|Ms|Miss|Madame|Mme|Frau|Señora|Sra|Госпожа|Κυρία|السيدة|גברת", "m": "Mr|Monsieur|Herr|Señor|Sr|Господин|Κύριος|السيد|מר"}
 _NAMES = tuple(f"{kind}name" for kind in _TITLES)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: What counts as personal data; earlier kinds win where two would match.
@@ -35,14 +37,23 @@ PATTERN = re.compile("|".join((
     r"(?P<phone>(?<!\w)(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})|\(\d{2,4}\)|\d{3}(?=[ .-]))[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w))",
     *(rf"(?<!\w)(?:{titles})\.? (?P<{kind}name>[^\W\d_a-zà-ÿа-яα-ω][^\W\d_]+(?: [^\W\d_a-zà-ÿа-яα-ω][^\W\d_]+)?)" for kind, titles in _TITLES.items()))))
 _WORD = re.compile(r"(?<!\w)[^\W\d_]+(?!\w)")
-#: Vowels and consonants of the scripts in which names are replaced letter by letter.
+#: Vowels and consonants of the scripts whose names keep the place of their vowels; other scripts need none.
 _LETTERS = ("aeiou", "bcdfghjklmnprstvwz", "аеиоу", "бвгдзклмнпрст", "αεηιου", "βγδζκλμνπρστ")
 _VOWELS = dict.fromkeys("aàáâãäåæeèéêëiìíîïoòóôõöøuùúûüyýÿ", 0) | dict.fromkeys("аеёиоуыэюя", 2) | dict.fromkeys("αάεέηήιίοόυύωώ", 4)
 
 
+@lru_cache(maxsize=None)
 def _group(char: str) -> str:
-    at = _VOWELS.get(char)
-    return _LETTERS[at if at is not None else 3 if "а" <= char <= "ё" else 5 if "α" <= char <= "ω" else 1]
+    """Letters that may replace a small letter: other vowels or consonants, or in further scripts its neighbours in Unicode."""
+    script = lambda c: unicodedata.name(c, "").partition(" ")[0]
+    near = range(ord(char) & ~127, (ord(char) & ~127) + 128)
+    if char in _VOWELS:
+        return _LETTERS[_VOWELS[char]]
+    if "а" <= char <= "ё" or "α" <= char <= "ω":
+        return _LETTERS[3 if "а" <= char <= "ё" else 5]
+    if script(char) == "LATIN":
+        return _LETTERS[1]
+    return "".join(c for c in map(chr, near) if c == char or unicodedata.category(c) in ("Ll", "Lo") and script(c) == script(char))
 
 
 def normal(kind: str, value: str) -> str:
