@@ -19,7 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +39,7 @@ DOCS_PER_BUCKET = 4000
 #: Prefix entries that a task sends on together, about 6 MB.
 SENT = 1 << 18
 _ENTRY = np.dtype([("shingle", "<u8"), ("key", "<i8"), ("size", "<i4"), ("place", "<i4")])
+_SKETCH = {"doc_id": "id", "n_shingles": "n", "parity": "parity"}
 _DRAW = np.random.default_rng(42).integers(0, 1 << 32, (2, TREES * DEPTHS[-1]), np.uint64).astype(np.uint32)
 
 
@@ -57,26 +58,39 @@ def _key(shingles: np.ndarray) -> np.uint64:
     return mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the set's hashes falls in each of many places, as bits.
+
+    Shared shingles cancel out, so two sets differ in at least as many shingles as their parities do in bits.
+    There are about as many places as shingles, 64 times a power of two.
+    """
+    places = 64 << ((len(shingles) - 1) // 64).bit_length()
+    odd = np.bincount((shingles % np.uint64(places)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def signatures(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles, a fingerprint and a key equal for equal sets, and the labels; empty sets have no fingerprint."""
+    """doc_id, n_shingles, a fingerprint and a key equal for equal sets, their parity and labels; empty sets have no fingerprint."""
     id_type = docs.schema["doc_id"].dataType
     schema = T.StructType([T.StructField("doc_id", id_type), T.StructField("n_shingles", T.LongType()),
-                           T.StructField("fingerprint", T.BinaryType()), T.StructField("key", T.LongType()),
+                           T.StructField("fingerprint", T.BinaryType()), T.StructField("key", T.LongType()), T.StructField("parity", T.ArrayType(T.LongType())),
                            T.StructField("labels", T.ArrayType(T.BinaryType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in slices(batch, "text"):
-                sizes, prints, keys, labels = [], [], [], []
+                sizes, prints, keys, parities, labels = [], [], [], [], []
                 for s in shingle_sets(texts, width):
                     sums = np.array([len(s), s.sum(dtype=np.uint64), _key(s)], np.uint64)
                     sizes.append(len(s))
                     prints.append(sums.tobytes() if len(s) else None)
                     keys.append(sums[2])
+                    parities.append(_parity(s) if len(s) else None)
                     labels.append(_labels(s) if len(s) else None)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
-                     pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(labels, pa.list_(pa.binary()))], schema.names)
+                     pa.array(np.array(keys, np.uint64).view(np.int64)),
+                     pa.array(parities, pa.list_(pa.int64())), pa.array(labels, pa.list_(pa.binary()))], schema.names)
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
@@ -129,6 +143,20 @@ def forest_candidates(texts: DataFrame, percent: int) -> DataFrame:
             .agg(F.count("*").alias("votes")))
 
 
+def similar_parities(percent: int) -> Column:
+    """False where the sets a and b (n_a, parity_a and so on) surely differ too much to reach the similarity."""
+    def like(own: str, other: str) -> Column:
+        """The parity over half as many places, if the other set has fewer."""
+        half = (F.size(own) / 2).cast("int")
+        folded = F.zip_with(F.slice(own, F.lit(1), half), F.slice(own, half + 1, half), lambda a, b: a.bitwiseXOR(b))
+        return F.when(F.size(own) > F.size(other), folded).otherwise(F.col(own))
+
+    differing = F.zip_with(like("parity_a", "parity_b"), like("parity_b", "parity_a"), lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    bits = F.aggregate(differing, F.lit(0), lambda total, n: total + n)
+    # Sizes further apart give null here and stay.
+    return F.coalesce((100 + percent) * bits <= (100 - percent) * (F.col("n_a") + F.col("n_b")), F.lit(True))
+
+
 def _commonness(docs: DataFrame, width: int) -> np.ndarray:
     """The binary logarithm of how often shingles occur in a sample of `docs`, by hashed counter."""
     step = max(1, docs.count() // COUNTED)
@@ -200,7 +228,7 @@ def rare_meetings(docs: DataFrame, width: int, percent: int) -> DataFrame:
 def missed_candidates(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
     """All pairs (a, b) of texts in different groups that can still reach the similarity.
 
-    `groups` has one row per distinct set: key, doc_id and component.
+    `groups` has one row per distinct set: key, doc_id, component, n_shingles and parity.
     """
     buckets = max(1, -(-docs.count() // DOCS_PER_BUCKET))
 
@@ -230,8 +258,8 @@ def missed_candidates(docs: DataFrame, groups: DataFrame, width: int, percent: i
 
     rows = rare_meetings(docs, width, percent).join(groups.select("key", "component"), "key")
     pairs = (rows.groupBy(F.pmod("shingle", F.lit(buckets)).alias("bucket")).applyInArrow(across, "a long, b long").distinct())
-    named = lambda end: groups.select(F.col("key").alias(end), F.col("doc_id").alias(f"id_{end}"))
-    return pairs.join(named("a"), "a").join(named("b"), "b").select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    named = lambda end: groups.select(F.col("key").alias(end), *(F.col(c).alias(f"{short}_{end}") for c, short in _SKETCH.items()))
+    return pairs.join(named("a"), "a").join(named("b"), "b").where(similar_parities(percent)).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -253,9 +281,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     are compared as texts of their own. Other columns are left out.
     """
     signed = written(signatures(docs, width), "signatures")
-    texts = (signed.where("fingerprint is not null and doc_id is not null").groupBy("fingerprint")
-             .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("key").alias("key"), F.first("labels").alias("labels")))
-    pairs = written(forest_candidates(texts.withColumnRenamed("first_id", "doc_id"), percent), "candidates")
+    first = lambda *names: [F.first(n).alias(n) for n in names]
+    texts = written(signed.where("fingerprint is not null and doc_id is not null").groupBy("fingerprint")
+                    .agg(F.min("doc_id").alias("first_id"), *first("n_shingles", "key", "parity", "labels")), "distinct_sets")
+    sketch = lambda end: texts.select(F.col("first_id").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("parity").alias(f"parity_{end}"))
+    pairs = forest_candidates(texts.withColumnRenamed("first_id", "doc_id"), percent)
+    pairs = written(pairs.join(sketch("a"), "a").join(sketch("b"), "b").where(similar_parities(percent)).select("a", "b", "votes"), "candidates")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = written(shingle_rows(docs, ends, width), "shingle_sets")
     strongest = (pairs.select("a", "b", "votes", F.explode(F.array("a", "b")).alias("end"))
@@ -268,14 +299,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     more = confirmed(apart, sets, percent)
     edges = lambda groups: groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
     linked = components(edges(linked).union(more))
-    sole = texts.select("fingerprint", "key", F.col("first_id").alias("node"))
-    groups = sole.join(linked, "node", "left").select("key", F.col("node").alias("doc_id"), F.coalesce("component", "node").alias("component"))
+    sole = texts.select("fingerprint", "key", "n_shingles", "parity", F.col("first_id").alias("node"))
+    groups = sole.join(linked, "node", "left").select("key", F.col("node").alias("doc_id"), F.coalesce("component", "node").alias("component"), "n_shingles", "parity")
     known = docs.where("doc_id is not null and text is not null")
     missed = written(missed_candidates(known, written(groups, "groups"), width, percent), "missed_candidates")
     ends = missed.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     final = components(edges(linked).union(confirmed(missed, shingle_rows(docs, ends, width), percent)))
     members = sole.join(final, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("found"))
-    whole = signed.drop("labels", "key").join(members, "fingerprint", "left")
+    whole = signed.drop("labels", "key", "parity").join(members, "fingerprint", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("found", "doc_id"))
     return whole.select("doc_id", "n_shingles", component.alias("component_id"),
                         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))

@@ -79,6 +79,18 @@ def test_near_duplicates_equal_brute_force(spark, rnd, monkeypatch, forest):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_only_plausible_pairs_are_compared_in_full(spark, rnd, monkeypatch):
+    """Texts that share three quarters of their words meet in the forest, but their parities tell them apart."""
+    rows = []
+    for i in range(20):
+        base = prose(rnd, 900 if i % 2 else 120).split()
+        rows += [(2 * i, " ".join(base), "en", "s"), (2 * i + 1, " ".join(base[:len(base) * 3 // 4]) + " " + prose(rnd, len(base) // 4), "en", "s")]
+    compared, confirm = [], minhash.confirmed
+    monkeypatch.setattr(minhash, "confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirm(pairs, *rest))
+    assert all(r.kept for r in near_duplicates(spark.createDataFrame(rows, DOCS), width=3, percent=85).collect())
+    assert sum(compared) <= 2
+
+
 def test_repeated_lines_equal_brute_force(spark, rnd):
     shared = [prose(rnd, n) for n in (5, 30, 90, 90)]
     rows = odd_rows()
