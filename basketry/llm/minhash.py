@@ -32,8 +32,8 @@ from basketry.llm.shingles import mix, shingle_sets
 TREES, DEPTHS = 20, (4, 8, 12)
 #: Regions with more documents than this are cut by a longer prefix.
 CROWDED = 1000
-#: Hashed counters that rank shingles by rarity, and about how many documents they count. Any ranking gives the same links.
-COUNTERS, COUNTED = 1 << 22, 100_000
+#: Hashed counters that rank shingles by rarity, and how many a task sends on together. Any ranking gives the same links.
+COUNTERS, COUNTERS_SENT = 1 << 22, 1 << 18
 #: Documents whose rare shingles are matched in one task.
 DOCS_PER_BUCKET = 4000
 #: Prefix entries that a task sends on together, about 6 MB.
@@ -158,22 +158,22 @@ def similar_parities(percent: int) -> Column:
 
 
 def _commonness(docs: DataFrame, width: int) -> np.ndarray:
-    """The binary logarithm of how often shingles occur in a sample of `docs`, by hashed counter."""
-    step = max(1, docs.count() // COUNTED)
-
+    """The binary logarithm of how many of `docs` hold a shingle, by hashed counter."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for _, texts in slices(batch, "text"):
                 for s in shingle_sets(texts, width):
                     np.add.at(total, (s % np.uint64(COUNTERS)).astype(np.int64), 1)
-        at = np.flatnonzero(total > 1)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at].astype(np.int64))], ["at", "n"])
+        for start in range(0, COUNTERS, COUNTERS_SENT):
+            part = total[start:start + COUNTERS_SENT]
+            at = np.flatnonzero(part)
+            yield pa.RecordBatch.from_arrays([pa.array((at + start).astype(np.int32)), pa.array(part[at].astype(np.int64))], ["at", "n"])
 
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0).select("text")
-    found = sample.mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    counts = docs.select("text").mapInArrow(run, "at int, n long").groupBy("at").agg(F.sum("n").alias("n"))
+    found = counts.select("at", F.floor(F.log2("n")).cast("byte").alias("log")).where("log > 0").toArrow()
     out = np.zeros(COUNTERS, np.uint8)
-    out[found.column("at").to_numpy()] = np.log2(found.column("n").to_numpy())
+    out[found.column("at").to_numpy()] = found.column("log").to_numpy()
     return out
 
 

@@ -91,6 +91,11 @@ def test_only_plausible_pairs_are_compared_in_full(spark, rnd, monkeypatch):
     assert sum(compared) <= 2
 
 
+def test_rarity_counts_every_document(spark, rnd):
+    docs = spark.createDataFrame([(i, "one two three", "en", "s") for i in range(300)], DOCS)
+    assert minhash._commonness(docs, 3).max() == 8
+
+
 def test_repeated_lines_equal_brute_force(spark, rnd):
     shared = [prose(rnd, n) for n in (5, 30, 90, 90)]
     rows = odd_rows()
