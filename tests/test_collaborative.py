@@ -162,3 +162,20 @@ def test_dense_index_across_many_ranges(spark, scratch):
     assert got == want
     assert counter["n"] == 1
     assert ids.select(F.countDistinct("id")).first()[0] == len(got)
+
+
+def test_item_vectors_go_to_few_blocks(spark, monkeypatch):
+    """However many pieces the cells fill, a product's vector goes to each block once, and the product is the same."""
+    from basketry.operators import svd
+    monkeypatch.setattr(svd, "PIECE_CELLS", 20)
+    g = np.random.default_rng(5)
+    x = g.integers(0, 4, (90, 12)).astype(float)
+    cells = spark.createDataFrame([(f"u{u}", f"p{p}", float(x[u, p])) for u, p in zip(*np.nonzero(x))], "user_id string, product_id string, x double")
+    blocks = svd.pack(cells, cells.count())
+    needs = blocks.needs.collect()
+    assert blocks.cells.count() > svd.BLOCKS >= len({r["at"] for r in needs})
+    assert len(needs) == len(set(needs))
+    z = g.normal(size=(12, 3))
+    vectors = spark.createDataFrame([(f"p{p}", [float(v) for v in z[p]]) for p in range(12)], "id string, vec array<double>")
+    got = {r["id"]: r["vec"] for r in svd.multiply(blocks, vectors, np.eye(3), back=True).collect()}
+    np.testing.assert_allclose([got[f"p{p}"] for p in range(12)], x.T @ (x @ z))
