@@ -220,3 +220,18 @@ def test_category_pages_match_brute_force(spark, catalogue, monkeypatch, block):
             want = sorted(((r.product_id, r.rating / 5) for r in inside if r.rating is not None), key=lambda x: (-x[1], x[0]))[:4]
         assert lists.pop((user, category)) == want
     assert not lists
+
+
+def test_profiles_send_each_product_once_per_block(spark, monkeypatch):
+    """Profiles over many pieces: unknown and null products weigh as zeros, and no vector is sent per event."""
+    from basketry.operators import svd
+    monkeypatch.setattr(svd, "PIECE_CELLS", 10)
+    sent, multiply = [], cb.multiply_sparse
+    monkeypatch.setattr(cb, "multiply_sparse", lambda blocks, *rest: sent.append(blocks.needs.count()) or multiply(blocks, *rest))
+    vectors = spark.createDataFrame([("a", [1.0, 0.0, 2.0]), ("b", [0.0, 0.0, 0.0]), ("c", [0.0, -4.0, 0.0])], "product_id string, features array<double>")
+    events = spark.createDataFrame([(f"u{u}", p, "view") for u in range(200) for p in ("a", "b", "c", "gone", None)] + [("none", None, "purchase")],
+                                   "user_id string, product_id string, interaction_type string")
+    got = {r["user_id"]: r for r in cb.user_profiles(events, vectors, 3).collect()}
+    assert len(got) == 201 and got["none"]["features"] == [0.0] * 3 and got["none"]["total_weight"] == 5.0
+    assert all(got[f"u{u}"]["features"] == pytest.approx([0.2, -0.8, 0.4]) and got[f"u{u}"]["total_interactions"] == 5 for u in range(200))
+    assert sent[0] <= 4 * svd.BLOCKS
