@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.operators import monitoring as mo
+from basketry.session import start_stream
 from basketry.sources import schemas
 
 DEFAULT_DELAY = "10 minutes"
@@ -75,7 +76,7 @@ def run_stream_alerts(spark: SparkSession, source: str, rules: DataFrame, sink:
     writer = (alerts.writeStream.outputMode("append").format("parquet").option("path", sink)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_stream(spark, writer)
 
 
 def read_alerts(spark: SparkSession, sink: str) -> DataFrame:

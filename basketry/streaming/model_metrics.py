@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from basketry.operators import monitoring as mo
+from basketry.session import start_stream
 from basketry.streaming.alerts import read_request_stream
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -95,7 +96,7 @@ def run_stream_model_metrics(spark: SparkSession, source: str, sink: str, checkp
     writer = (model_metric_updates(facts, last).writeStream.outputMode("append").format("parquet")
               .option("path", sink).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_stream(spark, writer)
 
 
 def read_model_metrics(spark: SparkSession, sink: str) -> DataFrame:

@@ -194,3 +194,17 @@ def test_model_metric_stream_restarts_from_checkpoint(spark, scratch):
     for m in want:
         assert got[m].total_requests == want[m].total_requests
         assert got[m].avg_response_time_ms == pytest.approx(want[m].avg_response_time_ms)
+
+
+def test_stream_state_is_not_split_like_a_large_batch(spark, scratch):
+    _write(_requests(100), schemas.REQUEST_LOG, f"{scratch}/src", 1)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        query = smm.run_stream_model_metrics(spark, f"{scratch}/src", f"{scratch}/sink", f"{scratch}/ckpt")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    query.awaitTermination()
+    parts = {state["numShufflePartitions"] for p in query.recentProgress for state in p["stateOperators"]}
+    assert parts == {max(8, spark.sparkContext.defaultParallelism)}
