@@ -179,3 +179,24 @@ def test_item_vectors_go_to_few_blocks(spark, monkeypatch):
     vectors = spark.createDataFrame([(f"p{p}", [float(v) for v in z[p]]) for p in range(12)], "id string, vec array<double>")
     got = {r["id"]: r["vec"] for r in svd.multiply(blocks, vectors, np.eye(3), back=True).collect()}
     np.testing.assert_allclose([got[f"p{p}"] for p in range(12)], x.T @ (x @ z))
+
+
+def test_each_block_of_cells_has_its_own_task(spark):
+    """Two blocks in one task would double the time of every step of the fit."""
+    from pyspark.sql import functions as F
+
+    from basketry.operators import svd
+    cells = spark.range(400_000).select(F.concat(F.lit("u"), F.col("id") % 5000).alias("user_id"), F.concat(F.lit("p"), F.col("id") % 77).alias("product_id"),
+                                        F.lit(1.0).alias("x"))
+    blocks = svd.pack(cells, 400_000).cells.select("block", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len({r["task"] for r in blocks}) == len({r["block"] for r in blocks}) == len(blocks) == svd.BLOCKS
+
+
+def test_sums_over_short_and_long_rows():
+    from basketry.operators import svd
+    g = np.random.default_rng(3)
+    row, col = np.minimum(g.integers(0, 900, 12_000), 700).astype(np.int32), g.integers(0, 40, 12_000).astype(np.int32)
+    x, vectors, dense = g.normal(size=12_000), g.normal(size=(40, 5)), np.zeros((950, 40))
+    np.add.at(dense, (row, col), x)
+    np.testing.assert_allclose(svd._row_sums(row, col, x, vectors, 950), dense @ vectors, atol=1e-9)
+    assert not svd._row_sums(row[:0], col[:0], x[:0], vectors, 3).any()
